@@ -65,3 +65,34 @@ def firings_model(seqs, times, keys, wms, statuses, size):
         if fired_at.get(w) != c:
             out.append((w[0], w[1], c, None))
     return sorted(out, key=lambda r: (r[0], r[1], r[2], -1 if r[3] is None else r[3]))
+
+
+def top_n_fast_model(times, n):
+    """Same rule as top_n_model, with a heap of the k largest distinct values."""
+    import heapq
+
+    k = max(n - 1, 1)
+    heap, members, out = [], set(), []
+    for t in times:
+        if t not in members:
+            if len(heap) < k:
+                heapq.heappush(heap, t)
+                members.add(t)
+            elif t > heap[0]:
+                members.discard(heapq.heapreplace(heap, t))
+                members.add(t)
+        kth = heap[0] if len(heap) >= k else None
+        out.append(times[0] if kth is None else max(times[0], kth))
+    return out
+
+
+def delta_model(rows, threshold):
+    """rows: (seq, value) of one key and window. Returns [(seq, count)] firings."""
+    anchor, out = None, []
+    for i, (seq, v) in enumerate(sorted(rows), start=1):
+        if anchor is None:
+            anchor = v
+        elif abs(v - anchor) > threshold:
+            out.append((seq, i))
+            anchor = v
+    return out
