@@ -294,8 +294,9 @@ def top_n_state(
 ) -> DataFrame:
     """State of the count-based watermark after all rows, per sequence.
 
-    Columns: ``keys``, ``top`` (k largest distinct times, microseconds,
-    descending), ``first`` (first time, microseconds) and ``watermark``.
+    Columns: ``keys``, ``k``, ``top`` (k largest distinct times,
+    microseconds, descending), ``first`` (first time, microseconds) and
+    ``watermark``. ``initial`` is an earlier state in the same layout.
     Seeds the next run of :func:`top_n_watermark` on later input. Per
     sequence the work is a partial aggregate of the k largest values per
     task, so it never gathers a sequence's rows.
@@ -316,11 +317,13 @@ def top_n_state(
         F.flatten(F.collect_list("_top")).alias("_all"),
     )
     if initial is not None:
-        init = initial.select(*keys, F.col("top").alias("_it"), F.col("first").alias("_if"))
+        init = initial.select(
+            *keys, F.col("top").alias("_it"), F.col("first").alias("_if"), F.col("k").alias("_ik")
+        )
         merged = merged.join(init, on=list(keys), how="full")
         merged = merged.select(
             *keys,
-            F.coalesce("_k", F.lit(1)).alias("_k"),
+            F.coalesce("_k", "_ik").alias("_k"),
             F.coalesce(F.col("_if"), F.col("_f.t")).alias("first"),
             F.concat(F.coalesce("_all", F.array().cast("array<long>")), F.coalesce("_it", F.array().cast("array<long>"))).alias("_all"),
         )
@@ -330,6 +333,7 @@ def top_n_state(
     kth = F.when(F.size(top) >= F.col("_k"), F.element_at(top, F.col("_k")))
     return merged.select(
         *keys,
+        F.col("_k").cast("int").alias("k"),
         top.alias("top"),
         "first",
         F.timestamp_micros(F.greatest("first", kth)).alias("watermark"),
