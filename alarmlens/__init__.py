@@ -17,3 +17,22 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Serialise this package's functions by value when Spark ships them.
+
+    The grouped pandas functions run in Python workers on the executors.
+    Pickling them by value means the workers need pyspark, pandas and numpy,
+    but not this package installed or on their path.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -62,7 +62,10 @@ def plan_buckets(
         return Bucketing(0, 1 if width is None else width)
     if width is None:
         span = hi - lo + 1
-        buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
+        # Enough buckets to bound each one's rows, and at least two per core
+        # so that the per-bucket work keeps the cluster busy.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        buckets = max(math.ceil(n / max(1, rows_per_bucket)), 2 * cores, 1)
         width = max(1, math.ceil(span / buckets))
     return Bucketing(int(lo), int(width))
 
