@@ -299,3 +299,47 @@ FROM (
 WHERE route IS NOT NULL
 GROUP BY ALL
 """
+
+
+def late_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late output as it is published: too-late records as alarm JSON messages."""
+    late = late_events_of(statused_records(routed_records(spark, data_dir)))
+    return late.select("arrival_seq", "route", to_alarm_json().alias("payload"))
+
+
+def equipment_count_bounded(records: DataFrame, delay: str | int = 0) -> DataFrame:
+    """Equipment counts under the bounded out-of-orderness watermark.
+
+    The engine-style alternative to the count-based watermark: the greatest
+    event time so far minus ``delay``, with the same 15 minutes of lateness.
+    """
+    routed = route_records(records).where(F.col("route") == EQUIPMENT.route)
+    st = lateness.with_status(routed, mode="bounded", delay=delay)
+    return lateness.accepted_counts(st, keys=()).select(
+        "window_start", "window_end", *KEY_COLUMNS, "alarm_count"
+    )
+
+
+def equipment_failed_count_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment-failure counts under the bounded watermark with no delay."""
+    return equipment_count_bounded(tables.alarm_records(spark, data_dir))
+
+
+# Reference SQL for the equipment counts under the bounded watermark.
+EQUIPMENT_FAILED_COUNT_BOUNDED_SQL = """
+WITH e AS (
+  SELECT *, (epoch_us(event_time) // 600000000) * 600000000 + 600000000 AS end_us
+  FROM alarm_records
+  WHERE (alarm_id = 303 OR datapoint_id = 303) AND event_time IS NOT NULL
+),
+r AS (
+  SELECT *, max(epoch_us(event_time)) OVER (ORDER BY arrival_seq
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm_before
+  FROM e
+)
+SELECT to_timestamp((end_us - 600000000) // 1000000) AS window_start, to_timestamp(end_us // 1000000) AS window_end,
+       datapoint_id, station_id, alarm_id, count(*) AS alarm_count
+FROM r
+WHERE wm_before IS NULL OR wm_before < end_us + 900000000
+GROUP BY ALL
+"""

@@ -296,3 +296,41 @@ UNION ALL
 SELECT station_id, datapoint_id, event_time AS alert_time, 'ten_minutes' AS rule, n_10min::BIGINT AS alert_count
 FROM w WHERE n_10min > 5
 """
+
+
+def arrival_delay_profile_of(records: DataFrame, late_after_seconds: int = 25 * 60, accuracy: int = 10000) -> DataFrame:
+    """Per route, how late records arrive: delay = ingest time minus event time.
+
+    Quantiles come from a mergeable sketch (``percentile_approx``), so a route
+    holding most of the traffic is summarised without sorting its rows; with
+    the default accuracy the rank error is at most 1/10000 of the rows.
+    ``late_share`` is the share of records delayed by more than
+    ``late_after_seconds`` (by default a 10-minute window plus 15 minutes of
+    lateness).
+    """
+    from alarmlens.operators.routing import route_records
+
+    routed = route_records(records).where(F.col("event_time").isNotNull())
+    delay = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) / 1e6
+    timed = routed.select("route", delay.alias("delay"))
+    quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
+    agg = timed.groupBy("route").agg(
+        F.count(F.lit(1)).alias("records"),
+        quantiles.alias("_q"),
+        F.max("delay").alias("max_delay_s"),
+        F.avg((F.col("delay") > late_after_seconds).cast("double")).alias("late_share"),
+    )
+    return agg.select(
+        "route",
+        "records",
+        F.col("_q")[0].alias("p50_delay_s"),
+        F.col("_q")[1].alias("p90_delay_s"),
+        F.col("_q")[2].alias("p99_delay_s"),
+        "max_delay_s",
+        "late_share",
+    )
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, quantiles of arrival delay, to choose watermark sizes and lateness."""
+    return arrival_delay_profile_of(tables.alarm_records(spark, data_dir))
