@@ -22,6 +22,10 @@ from alarmlens.schema import (
 )
 
 
+# Most bound keys turned into a scan filter; larger bindings only join.
+_PREFILTER_MAX_KEYS = 1000
+
+
 def routing_key(alarm_id: Column | str = "alarm_id", datapoint_id: Column | str = "datapoint_id") -> Column:
     """``"303"`` when the alarm is equipment-failed, else the sensor id as text."""
     a = F.col(alarm_id) if isinstance(alarm_id, str) else alarm_id
@@ -54,15 +58,60 @@ def route_of(
     return fallback if expr is None else expr.otherwise(fallback)
 
 
+def key_matches(key: str) -> Column:
+    """Rows whose routing key equals ``key``, tested on the numeric ids.
+
+    Equivalent to ``routing_key() == key`` but without turning every sensor
+    id into text, and simple enough to be pushed into the Parquet scan.
+    """
+    alarm, sensor = F.col("alarm_id"), F.col("datapoint_id")
+    if not key.isdigit() or str(int(key)) != key:
+        return F.lit(False)
+    if int(key) == ALARM_EQUIPMENT_FAILED:
+        return (alarm == ALARM_EQUIPMENT_FAILED) | (sensor == ALARM_EQUIPMENT_FAILED)
+    not_failed = alarm.isNull() | (alarm != ALARM_EQUIPMENT_FAILED)
+    return not_failed & (sensor == int(key))
+
+
+def route_by_ids(
+    bindings: Mapping[str, str] = DEFAULT_BINDINGS, default: str | None = None
+) -> Column:
+    """Route under a fixed binding map, decided on the numeric ids."""
+    expr = None
+    for bound_key, route in bindings.items():
+        expr = (F.when if expr is None else expr.when)(key_matches(bound_key), F.lit(route))
+    fallback = F.lit(default).cast("string")
+    return fallback if expr is None else expr.otherwise(fallback)
+
+
+def routed_predicate(
+    bindings: Mapping[str, str] = DEFAULT_BINDINGS, routes: tuple[str, ...] | None = None
+) -> Column:
+    """Rows that land on one of ``routes`` (default: any bound route)."""
+    cond = F.lit(False)
+    for bound_key, route in bindings.items():
+        if routes is None or route in routes:
+            cond = cond | key_matches(bound_key)
+    return cond
+
+
 def route_records(
     df: DataFrame,
     bindings: Mapping[str, str] = DEFAULT_BINDINGS,
     default: str | None = None,
     keep_unrouted: bool = False,
+    routes: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Add ``route`` from a fixed binding map; drop unrouted rows unless asked."""
-    out = df.withColumn("route", route_of(routing_key(), bindings, default))
-    return out if keep_unrouted else out.where(F.col("route").isNotNull())
+    """Add ``route`` from a fixed binding map; drop unrouted rows unless asked.
+
+    With ``routes``, only rows of those routes are kept; the filter is on the
+    ids, so it reaches the scan.
+    """
+    if routes is not None:
+        df = df.where(routed_predicate(bindings, routes))
+    elif not keep_unrouted and default is None:
+        df = df.where(routed_predicate(bindings))
+    return df.withColumn("route", route_by_ids(bindings, default))
 
 
 def route_alarms(
@@ -81,9 +130,16 @@ def route_alarms(
     lookup = bindings.select(
         F.col("routing_key").alias("_bound_key"), F.col("route"), *[F.col(c) for c in extra_columns]
     )
-    keyed = df.withColumn("_bound_key", routing_key())
     if default is None:
+        # The bound keys of a small bindings table become a filter on the
+        # numeric ids ahead of the join, which the scan can apply.
+        bound = bindings.select("routing_key").where(F.col("routing_key").isNotNull()).distinct()
+        keys = [r[0] for r in bound.limit(_PREFILTER_MAX_KEYS + 1).collect()]
+        if len(keys) <= _PREFILTER_MAX_KEYS:
+            df = df.where(routed_predicate({k: k for k in keys}))
+        keyed = df.withColumn("_bound_key", routing_key())
         return lookup_join(keyed, lookup, "_bound_key", "inner").drop("_bound_key")
+    keyed = df.withColumn("_bound_key", routing_key())
     joined = lookup_join(keyed, lookup, "_bound_key", "left")
     return joined.withColumn("route", F.coalesce(F.col("route"), F.lit(default))).drop("_bound_key")
 

@@ -26,7 +26,7 @@ _ROUTE_CASE_SQL = """CASE WHEN alarm_id = 303 OR datapoint_id = 303 THEN 'equipm
 
 def route_count(records: DataFrame, preset: RoutePreset, size: str = "10 minutes") -> DataFrame:
     """Count one route's records per key in tumbling event-time windows."""
-    routed = route_records(records).where(F.col("route") == preset.route)
+    routed = route_records(records, routes=(preset.route,))
     return windowed_count(routed, size).select(*RESULT_COLUMNS)
 
 

@@ -29,11 +29,23 @@ from alarmlens.plans.records import PARSE_ALARM_JSON_SQL
 log = logging.getLogger(__name__)
 
 
-def routed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alarm records with their route and the route's watermark size."""
-    return route_alarms(
-        tables.alarm_records(spark, data_dir), tables.bindings(spark, data_dir), extra_columns=("watermark_n",)
-    )
+# Columns each kind of replay output needs. The watermark step runs Python
+# code the optimizer cannot see through, so columns are pruned before it.
+_SEQUENCE_COLUMNS = ("arrival_seq", "alarm_id", "datapoint_id", "event_time")
+_COUNT_COLUMNS = (*_SEQUENCE_COLUMNS, "station_id")
+_RECORD_COLUMNS = ("arrival_seq", *ALARM_COLUMNS)
+
+
+def routed_records(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Alarm records with their route and the route's watermark size.
+
+    ``columns`` limits the record columns read (the routing ids are always
+    read).
+    """
+    records = tables.alarm_records(spark, data_dir)
+    if columns is not None:
+        records = records.select(*columns)
+    return route_alarms(records, tables.bindings(spark, data_dir), extra_columns=("watermark_n",))
 
 
 def statused_records(routed: DataFrame, mode: str = "top_n", **options) -> DataFrame:
@@ -43,31 +55,31 @@ def statused_records(routed: DataFrame, mode: str = "top_n", **options) -> DataF
 
 def last_n_watermark_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, the count-based watermark after each record."""
-    marked = watermarks(routed_records(spark, data_dir), "top_n", n="watermark_n")
+    marked = watermarks(routed_records(spark, data_dir, _SEQUENCE_COLUMNS), "top_n", n="watermark_n")
     return marked.select("arrival_seq", "route", "watermark")
 
 
 def last_n_watermark_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, the running maximum of the oldest time among the last N records."""
-    marked = watermarks(routed_records(spark, data_dir), "last_n", n="watermark_n")
+    marked = watermarks(routed_records(spark, data_dir, _SEQUENCE_COLUMNS), "last_n", n="watermark_n")
     return marked.select("arrival_seq", "route", "watermark")
 
 
 def bounded_watermark(spark: SparkSession, data_dir: str, delay: str | int = 0) -> DataFrame:
     """Per route, the greatest event time so far minus a fixed delay."""
-    marked = watermarks(routed_records(spark, data_dir), "bounded", delay=delay)
+    marked = watermarks(routed_records(spark, data_dir, _SEQUENCE_COLUMNS), "bounded", delay=delay)
     return marked.select("arrival_seq", "route", "watermark")
 
 
 def assign_event_time(spark: SparkSession, data_dir: str, on_null: str = "previous") -> DataFrame:
     """Routed records with missing event times taken from the route's previous record."""
-    assigned, _ = lateness.fill_event_time(routed_records(spark, data_dir), on_null=on_null)
+    assigned, _ = lateness.fill_event_time(routed_records(spark, data_dir, _SEQUENCE_COLUMNS), on_null=on_null)
     return assigned.select("arrival_seq", "route", "event_time", "filled")
 
 
 def record_lateness_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """On time, late but counted, or too late: the status of every timed routed record."""
-    st = statused_records(routed_records(spark, data_dir))
+    st = statused_records(routed_records(spark, data_dir, _SEQUENCE_COLUMNS))
     return st.select("arrival_seq", "route", "window_start", "status")
 
 
@@ -78,12 +90,12 @@ def late_events_of(statused: DataFrame) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that arrived after their window expired: the late output."""
-    return late_events_of(statused_records(routed_records(spark, data_dir)))
+    return late_events_of(statused_records(routed_records(spark, data_dir, _RECORD_COLUMNS)))
 
 
 def window_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every emission of every route's window counts, in the order they happen."""
-    st = statused_records(routed_records(spark, data_dir))
+    st = statused_records(routed_records(spark, data_dir, _COUNT_COLUMNS))
     fired = lateness.window_firings(st)
     return fired.select(*ROUTED_RESULT_COLUMNS, "trigger_seq")
 
@@ -106,7 +118,7 @@ def late_event_stats_of(routed: DataFrame, statused: DataFrame) -> DataFrame:
 
 def late_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records seen, counted on time, counted late and dropped, per route and sensor."""
-    routed = routed_records(spark, data_dir)
+    routed = routed_records(spark, data_dir, _SEQUENCE_COLUMNS)
     return late_event_stats_of(routed, statused_records(routed))
 
 
@@ -117,7 +129,7 @@ def replay_counts(statused: DataFrame) -> DataFrame:
 
 def late_data_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stream replayed through all three counting jobs: final counts."""
-    return replay_counts(statused_records(routed_records(spark, data_dir)))
+    return replay_counts(statused_records(routed_records(spark, data_dir, _COUNT_COLUMNS)))
 
 
 def run_late_data_replay(records: DataFrame, bindings: DataFrame, output_dir: str) -> dict[str, str]:
@@ -148,7 +160,7 @@ def run_late_data_replay(records: DataFrame, bindings: DataFrame, output_dir: st
 
 def equipment_count_last_n(records: DataFrame, n: int = EQUIPMENT.watermark_n) -> DataFrame:
     """Equipment counts under the last-N watermark, too-late records left out."""
-    routed = route_records(records).where(F.col("route") == EQUIPMENT.route)
+    routed = route_records(records.select(*_COUNT_COLUMNS), routes=(EQUIPMENT.route,))
     st = lateness.with_status(routed, mode="last_n", n=n)
     return lateness.accepted_counts(st, keys=()).select(
         "window_start", "window_end", *KEY_COLUMNS, "alarm_count"
@@ -303,7 +315,7 @@ GROUP BY ALL
 
 def late_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late output as it is published: too-late records as alarm JSON messages."""
-    late = late_events_of(statused_records(routed_records(spark, data_dir)))
+    late = late_events_of(statused_records(routed_records(spark, data_dir, _RECORD_COLUMNS)))
     return late.select("arrival_seq", "route", to_alarm_json().alias("payload"))
 
 
@@ -313,7 +325,7 @@ def equipment_count_bounded(records: DataFrame, delay: str | int = 0) -> DataFra
     The engine-style alternative to the count-based watermark: the greatest
     event time so far minus ``delay``, with the same 15 minutes of lateness.
     """
-    routed = route_records(records).where(F.col("route") == EQUIPMENT.route)
+    routed = route_records(records.select(*_COUNT_COLUMNS), routes=(EQUIPMENT.route,))
     st = lateness.with_status(routed, mode="bounded", delay=delay)
     return lateness.accepted_counts(st, keys=()).select(
         "window_start", "window_end", *KEY_COLUMNS, "alarm_count"
