@@ -145,12 +145,12 @@ def route_alarms(
 
 
 def extended_bindings(bindings: DataFrame) -> DataFrame:
-    """The shipped bindings plus the humidity route (key ``"115"``)."""
+    """The given bindings plus the humidity route (key ``"115"``) if unbound."""
     spark = bindings.sparkSession
     extra = [(k, r) for k, r in EXTENDED_BINDINGS.items() if k not in DEFAULT_BINDINGS]
     added = spark.createDataFrame(extra, "routing_key string, route string")
-    shipped = bindings.select("routing_key", "route")
-    return shipped.unionByName(added.join(shipped, "routing_key", "left_anti"))
+    given = bindings.select("routing_key", "route")
+    return given.unionByName(added.join(given, "routing_key", "left_anti"))
 
 
 def route_alarms_extended(df: DataFrame, bindings: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ Three definitions, each computed per sequence (by default per ``route``) over
 the rows that have an event time, in order of ``arrival_seq``:
 
 - ``bounded``: the greatest event time so far minus a fixed delay.
-- ``top_n`` (count-based, as the shipped watermark computes it): with
-  ``k = max(N - 1, 1)``, the greater of the sequence's first event time and
-  the k-th largest *distinct* event time so far.
-- ``last_n`` (as described for the same watermark): the running maximum of
-  the oldest event time among the last N records.
+- ``top_n`` (count-based): with ``k = max(N - 1, 1)``, the greater of the
+  sequence's first event time and the k-th largest *distinct* event time so
+  far.
+- ``last_n`` (count-based, window form): the running maximum of the oldest
+  event time among the last N records.
 
 Each function returns its input rows that have an event time, with two more
 columns: ``watermark`` (after the row) and ``wm_before`` (after the previous

@@ -118,7 +118,7 @@ class RoutePreset:
     count_field: str
 
 
-# The three shipped counting jobs. Routing keys, queue names, last-N watermark
+# The three counting jobs. Routing keys, queue names, last-N watermark
 # sizes and wire count names are fixed by the message protocol.
 EQUIPMENT = RoutePreset("equipment", "303", "equipment.failed.queue", 10, "nrOfTimesEquipmentFailed")
 POWER_GRID = RoutePreset(
@@ -130,7 +130,7 @@ BATTERY = RoutePreset(
 PRESETS = (EQUIPMENT, POWER_GRID, BATTERY)
 PRESET_BY_ROUTE = {p.route: p for p in PRESETS}
 
-# Shipped bindings: routing key -> route.
+# Default bindings: routing key -> route.
 DEFAULT_BINDINGS = {p.routing_key: p.route for p in PRESETS}
 
 # Extra bindings for the extended layout: a humidity route and a catch-all.
