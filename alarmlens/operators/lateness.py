@@ -171,13 +171,10 @@ def fill_event_time(
     if on_null not in ("previous", "quarantine", "fail"):
         raise ValueError("on_null must be 'previous', 'quarantine' or 'fail'")
     if on_null == "fail":
-        checked = df.withColumn(
-            "_check",
-            F.when(
-                F.col(time_col).isNull(),
-                F.raise_error(F.concat(F.lit("missing event time at "), F.col(order_col).cast("string"))),
-            ),
-        ).drop("_check")
+        # The check sits in a filter so that it is evaluated for every row;
+        # a column that nothing reads would be pruned away.
+        failure = F.raise_error(F.concat(F.lit("missing event time at "), F.col(order_col).cast("string")))
+        checked = df.where(F.when(F.col(time_col).isNull(), failure.isNull()).otherwise(F.lit(True)))
         return checked.withColumn("filled", F.lit(False)), df.limit(0)
     if on_null == "quarantine":
         return (

@@ -68,8 +68,6 @@ def quarantined(messages: DataFrame, on_error: str = "quarantine") -> DataFrame:
 def check_no_bad_messages(messages: DataFrame) -> DataFrame:
     """Typed ok records; the job fails on the first message that is not ok."""
     parsed = with_parsed(messages)
-    failed = F.when(
-        F.col("status") != "ok",
-        F.raise_error(F.concat(F.lit("bad alarm message at offset "), F.col("msg_offset").cast("string"))),
-    )
-    return parsed.withColumn("_check", failed).drop("_check").where(F.col("status") == "ok")
+    failure = F.raise_error(F.concat(F.lit("bad alarm message at offset "), F.col("msg_offset").cast("string")))
+    # The check sits in the filter so that every row is tested.
+    return parsed.where(F.when(F.col("status") != "ok", failure.isNull()).otherwise(F.lit(True)))
