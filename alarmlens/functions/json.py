@@ -88,10 +88,69 @@ def parse_alarm_payload(payload: Column | str) -> Column:
     )
 
 
+def parse_alarm_frame(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add ``status`` and the typed alarm columns to a frame of messages.
+
+    Same rules as :func:`parse_alarm_payload`, in three projections: the JSON
+    is parsed once, each field is cast once, and the status masks the typed
+    values. The optimizer keeps the stages apart rather than repeating the
+    parse for every field, so this is the form to use on large inputs.
+    """
+    keep = list(df.columns)
+    p = F.col(payload_col)
+    staged = df.select(
+        *keep,
+        F.from_json(p, _RAW_SCHEMA, _JSON_OPTIONS).alias("_raw"),
+        p.rlike(r"^\s*\{").alias("_obj"),
+    )
+    casts = []
+    bad = [F.col("_raw._corrupt").isNotNull()]
+    for name, type_name in _NUMERIC.items():
+        text = F.col(f"_raw.{name}")
+        casts.append(text.try_cast(type_name).alias(f"_c_{name}"))
+    active_text = F.coalesce(F.col("_raw.active"), F.col("_raw.isActive"))
+    typed = staged.select(
+        *keep,
+        "_raw",
+        "_obj",
+        *casts,
+        _boolean(active_text).alias("_c_active"),
+        parse_event_time(F.col("_raw.eventTime")).alias("_c_time"),
+    )
+    for name in _NUMERIC:
+        bad.append(F.col(f"_raw.{name}").isNotNull() & F.col(f"_c_{name}").isNull())
+    bad.append(F.coalesce(F.col("_raw.active"), F.col("_raw.isActive")).isNotNull() & F.col("_c_active").isNull())
+    bad.append(F.col("_raw.eventTime").isNotNull() & F.col("_c_time").isNull())
+    any_bad = F.lit(False)
+    for part in bad:
+        any_bad = any_bad | F.coalesce(part, F.lit(False))
+    malformed = ~F.coalesce(F.col("_obj"), F.lit(False)) | F.col("_raw").isNull() | any_bad
+    flagged = typed.select("*", malformed.alias("_bad"))
+
+    def keep_ok(c, name):
+        return F.when(~F.col("_bad"), c).alias(name)
+
+    return flagged.select(
+        *keep,
+        F.when(F.col("_bad"), F.lit("malformed"))
+        .when(F.col("_c_time").isNull(), F.lit("null_time"))
+        .otherwise(F.lit("ok"))
+        .alias("status"),
+        keep_ok(F.coalesce(F.col("_c_stationId"), F.lit(0).cast("bigint")), "station_id"),
+        keep_ok(F.coalesce(F.col("_c_dataPointId"), F.lit(0)), "datapoint_id"),
+        keep_ok(F.coalesce(F.col("_c_alarmId"), F.lit(0)), "alarm_id"),
+        keep_ok(F.col("_c_time"), "event_time"),
+        keep_ok(F.coalesce(F.col("_c_value"), F.lit(0.0)), "value"),
+        keep_ok(F.coalesce(F.col("_c_valueThreshold"), F.lit(0.0)), "value_threshold"),
+        keep_ok(F.coalesce(F.col("_c_active"), F.lit(False)), "is_active"),
+    )
+
+
 def parse_alarm_json(df: DataFrame, col: str = "payload", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """One typed alarm record with a parse status per message."""
-    parsed = parse_alarm_payload(col).alias("_parsed")
-    return df.select(*keep, parsed).select(*keep, "_parsed.*")
+    return parse_alarm_frame(df.select(*keep, col), col).drop(col) if col not in keep else parse_alarm_frame(
+        df.select(*keep), col
+    )
 
 
 def alarm_struct(df: DataFrame | None = None) -> Column:

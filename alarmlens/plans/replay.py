@@ -61,7 +61,11 @@ def last_n_watermark_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_n_watermark_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, the running maximum of the oldest time among the last N records."""
-    marked = watermarks(routed_records(spark, data_dir, _SEQUENCE_COLUMNS), "last_n", n="watermark_n")
+    # The largest N bounds the sliding frame; it comes from the small
+    # bindings table rather than from a pass over the records.
+    max_n = tables.bindings(spark, data_dir).agg(F.max("watermark_n")).first()[0] or 1
+    routed = routed_records(spark, data_dir, _SEQUENCE_COLUMNS)
+    marked = watermarks(routed, "last_n", n="watermark_n", max_n=int(max_n))
     return marked.select("arrival_seq", "route", "watermark")
 
 

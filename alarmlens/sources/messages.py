@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmlens.functions.json import parse_alarm_payload
+from alarmlens.functions.json import parse_alarm_frame
 from alarmlens.schema import ALARM_COLUMNS, ALARM_MESSAGES_SCHEMA
 
 TYPED_COLUMNS = ("msg_offset", *ALARM_COLUMNS)
@@ -32,10 +32,7 @@ def read_alarm_stream(
 
 def with_parsed(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Messages with their parse ``status`` and typed alarm columns added."""
-    parsed = parse_alarm_payload(payload_col).alias("_parsed")
-    return messages.select("*", parsed).select(
-        *[c for c in messages.columns], "_parsed.*"
-    )
+    return parse_alarm_frame(messages, payload_col)
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:

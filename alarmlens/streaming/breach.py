@@ -16,6 +16,7 @@ from alarmlens.functions.time import add_seconds, duration_seconds, window_start
 from alarmlens.schema import ALARM_MESSAGES_SCHEMA, SENSOR_GRID_VOLTAGE, THRESHOLD_PLACEHOLDER
 from alarmlens.session import work_dir
 from alarmlens.sources.messages import with_parsed
+from alarmlens.sources.tables import spread
 from alarmlens.streaming.batches import read_batches, run_available, table_stream, write_batch
 
 PARTIAL_SCHEMA = T.StructType(
@@ -73,7 +74,7 @@ def run_breach_stream(messages: DataFrame, output_dir: str, checkpoint: str | No
     partials = f"{output_dir.rstrip('/')}/partials"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(breach_partials(with_parsed(batch)), partials, batch_id)
+        write_batch(breach_partials(with_parsed(spread(batch, "msg_offset"))), partials, batch_id)
 
     run_available(messages, checkpoint or f"{output_dir.rstrip('/')}/checkpoint", batch_fn=each)
     return partials

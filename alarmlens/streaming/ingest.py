@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from alarmlens.schema import ALARM_MESSAGES_SCHEMA, ALARM_SCHEMA
 from alarmlens.session import work_dir
 from alarmlens.sources.messages import TYPED_COLUMNS, with_parsed
+from alarmlens.sources.tables import spread
 from alarmlens.streaming.batches import read_batches, run_available, table_stream, write_batch
 from alarmlens.streaming.counts import QUARANTINE_SCHEMA
 
@@ -25,7 +26,7 @@ TYPED_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType())] + list(A
 
 def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     """Write one micro-batch's typed rows and quarantined messages."""
-    parsed = with_parsed(batch).persist()
+    parsed = with_parsed(spread(batch, "msg_offset")).persist()
     try:
         write_batch(parsed.where(F.col("status") == "ok").select(*TYPED_COLUMNS), f"{output_dir}/typed", batch_id)
         bad = parsed.where(F.col("status") != "ok").select(
