@@ -24,7 +24,7 @@ def absolute_change(anchor: Column, current: Column) -> Column:
     return F.abs(current - anchor)
 
 
-def delta_firings(
+def delta_fold(
     df: DataFrame,
     threshold: float = 50.0,
     size: str | int = WINDOW_SIZE,
@@ -33,13 +33,18 @@ def delta_firings(
     value_col: str = "value",
     time_col: str = "event_time",
     delta: Callable[[Column, Column], Column] = absolute_change,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per firing: the key, window bounds, ``alarm_count`` and
-    ``trigger_seq`` (the order value of the firing record).
+    """Fold each key and window's records in arrival order.
+
+    Output per key and window: ``window_start``, ``fires`` (array of
+    ``seq``, ``cnt``), and the final ``anchor`` and ``seen`` count. An
+    ``initial`` frame (``keys``, ``window_start``, ``anchor``, ``seen``)
+    continues windows from earlier input, so a stream can fold micro-batch
+    by micro-batch and fire exactly as one pass over all records would.
 
-    Each window's records are folded in arrival order with a JVM-side array
-    ``aggregate``, so the rule runs inside the engine. A window holds the
-    records of one key over ``size``, which bounds the array.
+    The fold is a JVM-side array ``aggregate``. A window holds the records
+    of one key over ``size``, which bounds the array.
     """
     secs = duration_seconds(size)
     timed = df.where(F.col(time_col).isNotNull())
@@ -48,10 +53,18 @@ def delta_firings(
             F.collect_list(F.struct(F.col(order_col).alias("seq"), F.col(value_col).cast("double").alias("v")))
         ).alias("_rows")
     )
+    if initial is not None:
+        grouped = grouped.join(
+            initial.select(*keys, "window_start", F.col("anchor").alias("_a0"), F.col("seen").alias("_n0")),
+            on=[*keys, "window_start"],
+            how="left",
+        )
+    else:
+        grouped = grouped.withColumn("_a0", F.lit(None).cast("double")).withColumn("_n0", F.lit(None).cast("long"))
     fire_type = "array<struct<seq:bigint,cnt:bigint>>"
     start = F.struct(
-        F.lit(None).cast("double").alias("anchor"),
-        F.lit(0).cast("long").alias("n"),
+        F.col("_a0").alias("anchor"),
+        F.coalesce(F.col("_n0"), F.lit(0).cast("long")).alias("n"),
         F.array().cast(fire_type).alias("fires"),
     )
 
@@ -69,10 +82,20 @@ def delta_firings(
             .alias("fires"),
         )
 
-    folded = grouped.select(
-        *keys, "window_start", F.aggregate("_rows", start, step)["fires"].alias("_fires")
+    folded = grouped.select(*keys, "window_start", F.aggregate("_rows", start, step).alias("_f"))
+    return folded.select(
+        *keys,
+        "window_start",
+        F.col("_f.fires").alias("fires"),
+        F.col("_f.anchor").alias("anchor"),
+        F.col("_f.n").alias("seen"),
     )
-    fired = folded.select(*keys, "window_start", F.explode("_fires").alias("_f"))
+
+
+def firings_of(folded: DataFrame, size: str | int = WINDOW_SIZE, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """One row per firing of a folded frame."""
+    secs = duration_seconds(size)
+    fired = folded.select(*keys, "window_start", F.explode("fires").alias("_f"))
     return fired.select(
         "window_start",
         add_seconds("window_start", secs).alias("window_end"),
@@ -80,3 +103,19 @@ def delta_firings(
         F.col("_f.cnt").alias("alarm_count"),
         F.col("_f.seq").alias("trigger_seq"),
     )
+
+
+def delta_firings(
+    df: DataFrame,
+    threshold: float = 50.0,
+    size: str | int = WINDOW_SIZE,
+    keys: Sequence[str] = KEY_COLUMNS,
+    order_col: str = "arrival_seq",
+    value_col: str = "value",
+    time_col: str = "event_time",
+    delta: Callable[[Column, Column], Column] = absolute_change,
+) -> DataFrame:
+    """One row per firing: the key, window bounds, ``alarm_count`` and
+    ``trigger_seq`` (the order value of the firing record)."""
+    folded = delta_fold(df, threshold, size, keys, order_col, value_col, time_col, delta)
+    return firings_of(folded, size, keys)

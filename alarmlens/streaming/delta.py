@@ -1,28 +1,31 @@
-"""Streaming form of the delta trigger, as a custom stateful operator.
+"""Streaming form of the delta trigger.
 
 State per key and window is the anchor value and the number of records seen.
-Each micro-batch hands a group's new records to the function, which sorts
-them by offset and applies the anchor rule, so the firings do not depend on
-how the stream is split. The state of a window is cleared by an event-time
-timeout once the stream's watermark passes the window's end by the
-retention period; records older than the watermark are not processed.
+Each micro-batch folds its records per key and window in offset order, seeded
+with the state of earlier batches, so the firings are those of one pass over
+the whole stream, whatever the split. The fold runs inside the engine (an
+array ``aggregate``), and the state is a small table written under the batch
+id next to the firings, so a restart replays an unfinished batch into the
+same folders.
+
+A window's state is cleared once the greatest event time seen passes the
+window's end by the retention period. Records of a cleared window are left
+out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from alarmlens.functions.time import duration_seconds, window_start
+from alarmlens.functions.time import duration_seconds
+from alarmlens.operators.triggers import delta_fold, firings_of
 from alarmlens.schema import ALARM_MESSAGES_SCHEMA, KEY_COLUMNS, WINDOW_SIZE
 from alarmlens.session import work_dir
 from alarmlens.sources.messages import with_parsed
-from alarmlens.streaming.batches import read_batches, run_available, table_stream, write_batch
+from alarmlens.sources.tables import spread
+from alarmlens.streaming.batches import read_batch, read_batches, run_available, table_stream, write_batch
 
 FIRING_SCHEMA = T.StructType(
     [
@@ -35,76 +38,78 @@ FIRING_SCHEMA = T.StructType(
         T.StructField("trigger_seq", T.LongType()),
     ]
 )
-_STATE_SCHEMA = "anchor double, seen long"
-
-
-def _delta_rule(threshold: float, size_seconds: int, retention_seconds: int):
-    def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches)).sort_values("msg_offset", kind="stable")
-        anchor, seen = (state.get if state.exists else (None, 0))
-        fired_seq, fired_count = [], []
-        for seq, value in zip(rows["msg_offset"].tolist(), rows["value"].tolist()):
-            seen += 1
-            if anchor is None:
-                anchor = value
-            elif abs(value - anchor) > threshold:
-                fired_seq.append(seq)
-                fired_count.append(seen)
-                anchor = value
-        state.update((anchor, seen))
-        start = key[3]
-        state.setTimeoutTimestamp(int(rows["_end_ms"].iloc[0]) + retention_seconds * 1000)
-        if fired_seq:
-            yield pd.DataFrame(
-                {
-                    "window_start": [pd.Timestamp(start)] * len(fired_seq),
-                    "window_end": [pd.Timestamp(start) + pd.Timedelta(seconds=size_seconds)] * len(fired_seq),
-                    "datapoint_id": [key[0]] * len(fired_seq),
-                    "station_id": [key[1]] * len(fired_seq),
-                    "alarm_id": [key[2]] * len(fired_seq),
-                    "alarm_count": fired_count,
-                    "trigger_seq": fired_seq,
-                }
-            )
-
-    return apply
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("datapoint_id", T.IntegerType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("alarm_id", T.IntegerType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("anchor", T.DoubleType()),
+        T.StructField("seen", T.LongType()),
+    ]
+)
+CLOCK_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])
+_US = 1_000_000
 
 
-def delta_firing_stream(
-    parsed: DataFrame,
+def delta_batch(
+    batch: DataFrame,
+    batch_id: int,
+    output_dir: str,
     threshold: float = 50.0,
     size: str | int = WINDOW_SIZE,
     retention: str | int = "3 days",
-) -> DataFrame:
-    """Firings of the delta trigger over a stream of parsed messages."""
-    secs = duration_seconds(size)
-    keep = duration_seconds(retention)
-    ok = parsed.where(F.col("status") == "ok").select(
-        *KEY_COLUMNS, "msg_offset", F.col("value").cast("double").alias("value"), "event_time",
-        window_start("event_time", secs).alias("window_start"),
-    ).withColumn("_end_ms", F.unix_millis("window_start") + F.lit(secs * 1000))
-    watermarked = ok.withWatermark("event_time", f"{keep} seconds")
-    return watermarked.groupBy(*KEY_COLUMNS, "window_start").applyInPandasWithState(
-        _delta_rule(threshold, secs, keep),
-        FIRING_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+) -> None:
+    """Fold one micro-batch of raw messages and write firings and state."""
+    spark = batch.sparkSession
+    out = output_dir.rstrip("/")
+    secs, keep_us = duration_seconds(size), duration_seconds(retention) * _US
+    ok = with_parsed(spread(batch, "msg_offset")).where(F.col("status") == "ok")
+    if batch_id > 0:
+        state = read_batch(spark, f"{out}/state", batch_id - 1, STATE_SCHEMA)
+        clock = read_batch(spark, f"{out}/clock", batch_id - 1, CLOCK_SCHEMA)
+    else:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+        clock = spark.createDataFrame([], CLOCK_SCHEMA)
+    before = clock.agg(F.max("max_time").alias("t")).first()["t"]
+    if before is not None:
+        # Records of windows already cleared take no part.
+        limit = F.lit(before).cast("timestamp")
+        window_end_us = F.unix_micros(F.col("event_time")) - F.pmod(F.unix_micros("event_time"), F.lit(secs * _US)) + secs * _US
+        ok = ok.where(window_end_us + F.lit(keep_us) > F.unix_micros(limit))
+    ok = ok.persist()
+    folded = delta_fold(ok, threshold, size, order_col="msg_offset", initial=state).persist()
+    try:
+        _write_outputs(spark, ok, folded, state, before, batch_id, out, secs, keep_us, size)
+    finally:
+        folded.unpersist()
+        ok.unpersist()
+
+
+def _write_outputs(spark, ok, folded, state, before, batch_id, out, secs, keep_us, size) -> None:
+    write_batch(firings_of(folded, size).select(*FIRING_SCHEMA.names), f"{out}/firings", batch_id)
+    now = ok.agg(F.max("event_time").alias("t")).first()["t"]
+    latest = max(t for t in (before, now) if t is not None) if (before or now) else None
+    write_batch(spark.createDataFrame([(latest,)], CLOCK_SCHEMA), f"{out}/clock", batch_id)
+    group = [*KEY_COLUMNS, "window_start"]
+    touched = folded.select(*group, "anchor", "seen")
+    carried = state.join(touched.select(*group), on=group, how="left_anti")
+    merged = carried.unionByName(touched)
+    if latest is not None:
+        end_us = F.unix_micros("window_start") + F.lit(secs * _US)
+        merged = merged.where(end_us + F.lit(keep_us) > F.unix_micros(F.lit(latest).cast("timestamp")))
+    write_batch(merged.select(*STATE_SCHEMA.names), f"{out}/state", batch_id)
 
 
 def run_delta_stream(messages: DataFrame, output_dir: str, checkpoint: str | None = None, **options) -> str:
     """Write the firings of the messages available now; call again to resume."""
-    firings = f"{output_dir.rstrip('/')}/firings"
+    out = output_dir.rstrip("/")
     run_available(
-        delta_firing_stream(with_parsed(messages), **options),
-        checkpoint or f"{output_dir.rstrip('/')}/checkpoint",
-        batch_fn=lambda b, i: write_batch(b, firings, i),
+        messages,
+        checkpoint or f"{out}/checkpoint",
+        batch_fn=lambda b, i: delta_batch(b, i, out, **options),
     )
-    return firings
+    return f"{out}/firings"
 
 
 def delta_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +117,3 @@ def delta_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "delta-stream")
     firings = run_delta_stream(table_stream(spark, data_dir, "alarm_messages", ALARM_MESSAGES_SCHEMA), out)
     return read_batches(spark, firings, FIRING_SCHEMA).select(*FIRING_SCHEMA.names)
-
-
