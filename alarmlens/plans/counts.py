@@ -9,7 +9,6 @@ the shuffle and aggregate partially on the map side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from alarmlens.functions.json import to_result_json
 from alarmlens.operators.routing import route_records

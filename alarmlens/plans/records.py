@@ -4,7 +4,6 @@ quarantine of bad messages, typed CSV and error injection."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from alarmlens.functions.json import to_alarm_json
 from alarmlens.operators.errors import null_event_times as blank_event_times
