@@ -1,11 +1,21 @@
-"""Run one job from the command line.
+"""Run a job from the command line.
 
-    python -m alarmlens plans.counts.all_alarm_counts --data /data/alarms --out /out/counts
-    python -m alarmlens plans.replay.late_data_replay --data /data/alarms --show 20
+Batch jobs and one-shot queries, by module path:
+
+    python -m alarmlens run plans.counts.all_alarm_counts --data /data/alarms --out /out/counts
+    python -m alarmlens run plans.replay.late_data_replay --data /data/alarms --show 20
 
 The job is any function ``(spark, data_dir) -> DataFrame`` in ``plans`` or
-``streaming``, named by its module path. With ``--out`` the result is written
-as Parquet (overwriting that folder); otherwise ``--show`` rows are printed.
+``streaming``. With ``--out`` the result is written as Parquet (overwriting
+that folder); otherwise ``--show`` rows are printed.
+
+The counting streams, over JSON alarm messages landing in a folder:
+
+    python -m alarmlens stream --route equipment --messages /landing --bindings /data/alarms --out /out/eq
+
+Event time with the count-based watermark and late output by default;
+``--processing-time`` counts in windows of the wall clock instead, and
+``--available-now`` processes what has landed and stops.
 """
 
 from __future__ import annotations
@@ -24,17 +34,12 @@ def _job(path: str):
     return getattr(module, func_name)
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m alarmlens", description=__doc__.split("\n")[0])
-    parser.add_argument("job", help="module path of the job, such as plans.counts.all_alarm_counts")
-    parser.add_argument("--data", required=True, help="folder holding the alarm tables")
-    parser.add_argument("--out", help="write the result here as Parquet")
-    parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--master", help="Spark master, such as local[8]; default from spark-submit")
-    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables, if the cluster sets none")
-    args = parser.parse_args(argv)
+def _session(args):
+    return build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
+
 
-    spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
+def _run(args) -> None:
+    spark = _session(args)
     result = _job(args.job)(spark, args.data)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
@@ -42,5 +47,55 @@ def main(argv: list[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
+def _stream(args) -> None:
+    from alarmlens.sources import tables
+    from alarmlens.sources.messages import read_alarm_stream
+    from alarmlens.streaming import counts
+
+    spark = _session(args)
+    options = {"maxFilesPerTrigger": str(args.max_files)} if args.max_files else {}
+    messages = read_alarm_stream(spark, args.messages, **options)
+    routes = None if args.route == "all" else (args.route,)
+    if args.processing_time:
+        counts.run_processing_time_stream(messages, args.out, routes=routes)
+        return
+    bindings = tables.bindings(spark, args.bindings)
+    if args.available_now:
+        counts.run_exact_count_stream(messages, bindings, args.out, routes)
+        return
+    query = counts.start_exact_count_stream(messages, bindings, args.out, routes, every=args.every)
+    query.awaitTermination()
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="python -m alarmlens", description="Alarm analytics jobs on Spark")
+    parser.add_argument("--master", help="Spark master, such as local[8]; default from spark-submit")
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables, if the cluster sets none")
+    sub = parser.add_subparsers(dest="command", required=True)
+
+    run = sub.add_parser("run", help="run one batch job or one-shot query")
+    run.add_argument("job", help="module path of the job, such as plans.counts.all_alarm_counts")
+    run.add_argument("--data", required=True, help="folder holding the alarm tables")
+    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.set_defaults(handler=_run)
+
+    stream = sub.add_parser("stream", help="run a counting stream over landing JSON messages")
+    stream.add_argument("--route", choices=("equipment", "power_grid", "battery", "all"), default="all")
+    stream.add_argument("--messages", required=True, help="folder where message files land")
+    stream.add_argument("--bindings", help="folder holding the bindings table")
+    stream.add_argument("--out", required=True, help="folder for results, late output, quarantine and state")
+    stream.add_argument("--every", default="10 seconds", help="trigger interval")
+    stream.add_argument("--max-files", type=int, help="files per micro-batch")
+    stream.add_argument("--processing-time", action="store_true", help="windows of the wall clock")
+    stream.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
+    stream.set_defaults(handler=_stream)
+
+    args = parser.parse_args(argv)
+    if args.command == "stream" and not args.processing_time and not args.bindings:
+        parser.error("--bindings is required for event-time streams")
+    args.handler(args)
+
+
 if __name__ == "__main__":
     main()
