@@ -20,6 +20,7 @@ from alarmlens.functions.time import add_seconds, duration_seconds, window_start
 from alarmlens.operators.prefix_scan import BUCKET, ROWS_PER_BUCKET, partition_keys, plan_buckets, with_bucket
 from alarmlens.operators.watermarks import watermarks
 from alarmlens.schema import ALLOWED_LATENESS_SECONDS, KEY_COLUMNS, WINDOW_SIZE
+from alarmlens.session import materialize
 
 ON_TIME, LATE_OK, TOO_LATE, NO_TIME = "on_time", "late_ok", "too_late", "no_time"
 _US = 1_000_000
@@ -93,6 +94,8 @@ def window_firings(
     """
     secs = duration_seconds(size)
     size_us = secs * _US
+    # Four branches read the statuses; compute them once.
+    statused = materialize(statused)
     wm_after = F.unix_micros("watermark")
     wm_prev = F.unix_micros("wm_before")
     # Ends passed by a record: the aligned instants in (wm_before, watermark].

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alarmlens.functions.time import duration_seconds
+from alarmlens.session import materialize
 from alarmlens.operators.prefix_scan import (
     BUCKET,
     ROWS_PER_BUCKET,
@@ -60,12 +61,7 @@ def _small(df: DataFrame) -> DataFrame:
     it neither recompute the summary scan nor depend on executors that held
     it.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df
+    return materialize(df)
 
 
 def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:

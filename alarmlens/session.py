@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Event times are instants; reports that cut
 # days and hours do so in UTC, so the session zone is pinned to UTC.
@@ -59,20 +60,46 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the session's checkpoint dir.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared folder for checkpoints and intermediate tables.
 
-    Streaming checkpoints, state snapshots and intermediate tables must live
-    on storage every executor and the driver can reach, which on a cluster is
-    what ``spark.checkpoint.dir`` names. The folder is new for each call so
-    that runs never clean up after one another.
+    This is ``spark.checkpoint.dir``, which on a cluster must name storage
+    that every executor and the driver can reach. Only a local session with
+    none set gets a fresh folder of its own, since there the driver's disk
+    is every executor's disk; a cluster session without one is an error.
     """
     base = _configured_checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(for example with build_session(checkpoint_dir=...))"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(for example with build_session(checkpoint_dir=...))"
+            )
+        base = tempfile.mkdtemp(prefix="alarmlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, under the session's checkpoint root.
+
+    Streaming checkpoints, state snapshots and intermediate tables live
+    there. The folder is new for each call so that runs never clean up
+    after one another.
+    """
+    base = checkpoint_root(spark)
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint root and cut its lineage.
+
+    For an intermediate result read by several later branches: each branch
+    then reads the stored rows instead of recomputing them, and losing an
+    executor does not send the work back to the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
