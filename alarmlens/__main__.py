@@ -6,8 +6,8 @@ Batch jobs and one-shot queries, by module path:
     python -m alarmlens run plans.replay.late_data_replay --data /data/alarms --show 20
 
 The job is any function ``(spark, data_dir) -> DataFrame`` in ``plans`` or
-``streaming``. With ``--out`` the result is written as Parquet (overwriting
-that folder); otherwise ``--show`` rows are printed.
+``streaming``. With ``--out`` the result is written as Parquet to that new
+folder (an existing one is an error); otherwise ``--show`` rows are printed.
 
 The counting streams, over JSON alarm messages landing in a folder:
 
@@ -42,7 +42,7 @@ def _run(args) -> None:
     spark = _session(args)
     result = _job(args.job)(spark, args.data)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one batch job or one-shot query")
     run.add_argument("job", help="module path of the job, such as plans.counts.all_alarm_counts")
     run.add_argument("--data", required=True, help="folder holding the alarm tables")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.set_defaults(handler=_run)
 

@@ -41,7 +41,7 @@ def csv_equipment_failed_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_csv_equipment_failed_count(cells: DataFrame, output_path: str, bad_cell_path: str) -> DataFrame:
     """Count equipment failures from CSV cells, log bad cells and write results."""
     write_bad_cell_log(cells, bad_cell_path)
-    equipment_failures_from_cells(cells).write.mode("overwrite").parquet(output_path)
+    equipment_failures_from_cells(cells).write.mode("errorifexists").parquet(output_path)
     return cells.sparkSession.read.parquet(output_path)
 
 
@@ -64,7 +64,7 @@ def alarm_csv_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_alarm_csv_replay(cells: DataFrame, bindings: DataFrame, output_path: str, bad_cell_path: str) -> None:
     """Publish the replayed messages partitioned by route and log bad cells."""
     write_bad_cell_log(cells, bad_cell_path)
-    routed_messages(cells, bindings).write.mode("overwrite").partitionBy("route").parquet(output_path)
+    routed_messages(cells, bindings).write.mode("errorifexists").partitionBy("route").parquet(output_path)
 
 
 def replay_with_errors(cells: DataFrame, bindings: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:

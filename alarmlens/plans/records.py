@@ -31,7 +31,7 @@ def route_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_routed_records(records: DataFrame, bindings: DataFrame, path: str) -> None:
     """Store routed records partitioned by route, so each job reads only its own."""
-    route_with_bindings(records, bindings).write.mode("overwrite").partitionBy("route").parquet(path)
+    route_with_bindings(records, bindings).write.mode("errorifexists").partitionBy("route").parquet(path)
 
 
 def route_alarms_extended(spark: SparkSession, data_dir: str) -> DataFrame:

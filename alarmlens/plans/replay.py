@@ -148,16 +148,16 @@ def run_late_data_replay(records: DataFrame, bindings: DataFrame, output_dir: st
     spark = records.sparkSession
     paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("statuses", "counts", "late", "firings", "quarantine")}
     routed = route_alarms(records, bindings, extra_columns=("watermark_n",))
-    statused_records(routed).write.mode("overwrite").parquet(paths["statuses"])
+    statused_records(routed).write.mode("errorifexists").parquet(paths["statuses"])
     statused = spark.read.parquet(paths["statuses"])
-    replay_counts(statused).write.mode("overwrite").parquet(paths["counts"])
+    replay_counts(statused).write.mode("errorifexists").parquet(paths["counts"])
     late = late_events_of(statused)
-    late.select("route", "arrival_seq", to_alarm_json().alias("payload")).write.mode("overwrite").partitionBy(
+    late.select("route", "arrival_seq", to_alarm_json().alias("payload")).write.mode("errorifexists").partitionBy(
         "route"
     ).parquet(paths["late"])
-    lateness.window_firings(statused).write.mode("overwrite").parquet(paths["firings"])
+    lateness.window_firings(statused).write.mode("errorifexists").parquet(paths["firings"])
     quarantine = routed.where(F.col("event_time").isNull())
-    quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
     log.info("late data replay written to %s", output_dir)
     return paths
 

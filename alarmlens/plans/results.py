@@ -118,9 +118,9 @@ def write_first_per_window(results: DataFrame, main_path: str, side_path: str) -
     The rows are computed once: the main output is written, then read back and
     copied to the side output, so both hold exactly the same rows.
     """
-    first_per_window_of(results).write.mode("overwrite").parquet(main_path)
+    first_per_window_of(results).write.mode("errorifexists").parquet(main_path)
     written = results.sparkSession.read.parquet(main_path)
-    written.write.mode("overwrite").parquet(side_path)
+    written.write.mode("errorifexists").parquet(side_path)
     return written
 
 

@@ -98,7 +98,7 @@ def bad_cells(cells: DataFrame) -> DataFrame:
 def write_bad_cell_log(cells: DataFrame, path: str) -> None:
     """Write every bad cell to a log table and log the totals per column."""
     log_rows = bad_cells(cells)
-    log_rows.write.mode("overwrite").parquet(path)
+    log_rows.write.mode("errorifexists").parquet(path)
     written = cells.sparkSession.read.parquet(path)
     for row in written.groupBy("column").count().collect():
         log.warning("alarm CSV: %d bad cells in column %s", row["count"], row["column"])
