@@ -147,10 +147,10 @@ def parse_alarm_frame(df: DataFrame, payload_col: str = "payload") -> DataFrame:
 
 
 def parse_alarm_json(df: DataFrame, col: str = "payload", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
-    """One typed alarm record with a parse status per message."""
-    return parse_alarm_frame(df.select(*keep, col), col).drop(col) if col not in keep else parse_alarm_frame(
-        df.select(*keep), col
-    )
+    """One typed alarm record with a parse status per message, with ``keep`` columns."""
+    columns = list(dict.fromkeys([*keep, col]))
+    parsed = parse_alarm_frame(df.select(*columns), col)
+    return parsed if col in keep else parsed.drop(col)
 
 
 def alarm_struct(df: DataFrame | None = None) -> Column:

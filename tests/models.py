@@ -96,3 +96,20 @@ def delta_model(rows, threshold):
             out.append((seq, i))
             anchor = v
     return out
+
+
+def firings_fast_model(seqs, times, keys, wms, statuses, size):
+    """firings_model with a set of windows whose count changed since they last fired."""
+    counts, dirty, out = {}, set(), []
+    for seq, t, key, wm, st in zip(seqs, times, keys, wms, statuses):
+        if st in ("on_time", "late_ok"):
+            w = (key, t - t % size)
+            counts[w] = counts.get(w, 0) + 1
+            dirty.add(w)
+        due = [w for w in dirty if w[1] + size <= wm]
+        for w in due:
+            out.append((w[0], w[1], counts[w], seq))
+            dirty.discard(w)
+    for w in dirty:
+        out.append((w[0], w[1], counts[w], None))
+    return sorted(out, key=lambda r: (r[0], r[1], r[2], -1 if r[3] is None else r[3]))

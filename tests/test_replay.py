@@ -80,3 +80,28 @@ def test_run_late_data_replay_writes_outputs(spark, sf_small, scratch_dir):
     late = spark.read.parquet(paths["late"])
     assert late.count() == replay.late_events(spark, sf_small).count()
     assert spark.read.parquet(paths["firings"]).count() > 0
+
+
+def test_firings_match_model_on_table(spark, sf_mid):
+    from tests.models import firings_fast_model
+
+    routed = replay.routed_records(spark, sf_mid).where(F.col("event_time").isNotNull())
+    rows = routed.select(
+        "route", "arrival_seq", F.unix_seconds("event_time").alias("t"), "watermark_n",
+        "datapoint_id", "station_id", "alarm_id",
+    ).collect()
+    want = []
+    for route in {r["route"] for r in rows}:
+        items = sorted((r for r in rows if r["route"] == route), key=lambda r: r["arrival_seq"])
+        times = [r["t"] for r in items]
+        keys = [(r["datapoint_id"], r["station_id"], r["alarm_id"]) for r in items]
+        wms = top_n_fast_model(times, items[0]["watermark_n"])
+        sts = statuses_model(times, wms, 600, 900)
+        for key, start, count, trig in firings_fast_model([r["arrival_seq"] for r in items], times, keys, wms, sts, 600):
+            want.append((route, *key, start, count, trig))
+    got = [
+        (r["route"], r["datapoint_id"], r["station_id"], r["alarm_id"], int(r["window_start"].timestamp()),
+         r["alarm_count"], r["trigger_seq"])
+        for r in replay.window_firings(spark, sf_mid).collect()
+    ]
+    assert sorted(got, key=str) == sorted(want, key=str)
