@@ -102,3 +102,13 @@ def write_bad_cell_log(cells: DataFrame, path: str) -> None:
     written = cells.sparkSession.read.parquet(path)
     for row in written.groupBy("column").count().collect():
         log.warning("alarm CSV: %d bad cells in column %s", row["count"], row["column"])
+
+
+def write_typed_alarm_csv(cells: DataFrame, typed_path: str, bad_cell_path: str) -> DataFrame:
+    """Write the typed alarm table and the bad-cell log, each to a new folder.
+
+    Returns the typed table as written.
+    """
+    write_bad_cell_log(cells, bad_cell_path)
+    type_alarm_cells(cells).write.mode("errorifexists").parquet(typed_path)
+    return cells.sparkSession.read.parquet(typed_path)

@@ -84,3 +84,20 @@ def test_fail_on_first_bad_message(spark, sf_small):
 
     with pytest.raises(Exception, match="bad alarm message"):
         check_no_bad_messages(tables.alarm_messages(spark, sf_small)).count()
+
+
+def test_typed_csv_table_and_routed_store(spark, sf_small, scratch_dir):
+    from alarmlens.sources.csv import write_typed_alarm_csv
+
+    typed = write_typed_alarm_csv(
+        tables.alarm_csv_cells(spark, sf_small), os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "bad")
+    )
+    assert typed.exceptAll(records.read_alarm_csv(spark, sf_small)).count() == 0
+    store = os.path.join(scratch_dir, "routed")
+    records.write_routed_records(tables.alarm_records(spark, sf_small), tables.bindings(spark, sf_small), store)
+    assert sorted(d for d in os.listdir(store) if d.startswith("route=")) == [
+        "route=battery", "route=equipment", "route=power_grid"
+    ]
+    stored = spark.read.parquet(store).select("arrival_seq", "route")
+    assert stored.exceptAll(records.route_alarms(spark, sf_small)).count() == 0
+    assert stored.count() == records.route_alarms(spark, sf_small).count()
