@@ -114,9 +114,8 @@ def window_firings(
     )
     firsts = statused.groupBy(*keys).agg(
         F.min_by(F.struct(F.col(order_col).alias("seq"), wm_after.alias("wm")), order_col).alias("_f"),
-        F.max(wm_after).alias("_final_wm"),
     )
-    firsts = firsts.select(*keys, "_f.seq", "_f.wm", "_final_wm")
+    firsts = firsts.select(*keys, "_f.seq", "_f.wm")
 
     accepted = statused.where(F.col("status").isin(ON_TIME, LATE_OK))
     group = [*keys, "window_start", "window_end", *KEY_COLUMNS]

@@ -155,7 +155,7 @@ def _top_n_values(times: np.ndarray, carried: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def _top_n_bucket(order_col: str, passthrough_ts: Sequence[str]):
+def _top_n_bucket(order_col: str):
     absent = np.iinfo(np.int64).min
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -269,7 +269,7 @@ def top_n_watermark(
         + [T.StructField("_after", T.LongType()), T.StructField("_before", T.LongType())]
     )
     done = as_micros.groupBy(*partition_keys(keys)).applyInPandas(
-        _top_n_bucket(order_col, ts_cols), out_schema
+        _top_n_bucket(order_col), out_schema
     )
     restored = done.select(
         *[

@@ -86,3 +86,15 @@ def test_delta_stream_equals_table(spark, sf_small, scratch_dir, parts):
     want = delta_firings(ok, 50.0, order_col="msg_offset")
     assert got.count() > 0
     assert _same(got.select(*want.columns), want)
+
+
+def test_compacted_store_equals_merged_store(spark, sf_small, scratch_dir):
+    src = os.path.join(scratch_dir, "emissions")
+    tables.window_results(spark, sf_small).write.parquet(os.path.join(src, "a"))
+    store = os.path.join(scratch_dir, "store")
+    stream = spark.readStream.schema(WINDOW_RESULTS_SCHEMA).parquet(os.path.join(src, "*"))
+    result_streams.run_results_merge(stream, store, os.path.join(scratch_dir, "ck"))
+    snapshot = result_streams.compact_store(spark, store, os.path.join(scratch_dir, "snapshot"))
+    merged = result_streams.stored_results(spark, store)
+    assert snapshot.count() == merged.count()
+    assert _same(results.latest_results_of(snapshot), merged)
