@@ -9,6 +9,7 @@ the shuffle and aggregate partially on the map side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alarmlens.functions.json import to_result_json
 from alarmlens.operators.routing import route_records
@@ -168,3 +169,84 @@ SELECT route,
        || '":' || alarm_count || '}}' AS message
 FROM ({ALL_ALARM_COUNTS_SQL})
 """
+
+
+# Fields that identify one alarm; a redelivered copy repeats all of them.
+_ALARM_IDENTITY = ("station_id", "datapoint_id", "alarm_id", "event_time", "value", "value_threshold", "is_active")
+
+
+def redelivery_rate_of(records: DataFrame) -> DataFrame:
+    """Per route: records, distinct alarms, redelivered copies and their share.
+
+    A copy repeats every alarm field of an earlier record under a new arrival
+    position. The first aggregate is partial on the map side, so a heavily
+    repeated alarm costs one partial row per task.
+    """
+    routed = route_records(records)
+    per_alarm = routed.groupBy("route", *_ALARM_IDENTITY).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = per_alarm.groupBy("route").agg(
+        F.sum("_copies").alias("records"), F.count(F.lit(1)).alias("distinct_alarms")
+    )
+    redelivered = F.col("records") - F.col("distinct_alarms")
+    return totals.select(
+        "route",
+        "records",
+        "distinct_alarms",
+        redelivered.alias("redelivered"),
+        (redelivered / F.col("records")).cast("double").alias("redelivered_share"),
+    )
+
+
+def redelivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of redelivered alarm copies per route."""
+    return redelivery_rate_of(tables.alarm_records(spark, data_dir))
+
+
+def distinct_alarm_counts_of(records: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Routed 10-minute counts with redelivered copies counted once.
+
+    The count an idempotent consumer would report, next to the at-least-once
+    counts of :func:`all_routes_count`.
+    """
+    distinct = route_records(records).dropDuplicates(list(_ALARM_IDENTITY))
+    return windowed_count(distinct, size, leading=("route",))
+
+
+def distinct_alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed 10-minute counts of distinct alarms, redeliveries removed."""
+    return distinct_alarm_counts_of(tables.alarm_records(spark, data_dir))
+
+
+# Reference SQL for the redelivery rate per route.
+REDELIVERY_RATE_SQL = f"""
+WITH r AS (
+  SELECT *, {_ROUTE_CASE_SQL} AS route FROM alarm_records
+),
+g AS (
+  SELECT route, count(*) AS copies
+  FROM r
+  WHERE route IS NOT NULL
+  GROUP BY route, station_id, datapoint_id, alarm_id, event_time, "value", value_threshold, is_active
+)
+SELECT route, sum(copies)::BIGINT AS records, count(*) AS distinct_alarms,
+       (sum(copies) - count(*))::BIGINT AS redelivered,
+       (sum(copies) - count(*)) / sum(copies) AS redelivered_share
+FROM g
+GROUP BY route
+"""
+
+# Reference SQL for the routed counts of distinct alarms.
+DISTINCT_ALARM_COUNTS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT station_id, datapoint_id, alarm_id, event_time, "value", value_threshold, is_active,
+         {_ROUTE_CASE_SQL} AS route
+  FROM alarm_records
+)
+SELECT route,
+       to_timestamp((epoch_us(event_time) // 600000000) * 600) AS window_start,
+       to_timestamp((epoch_us(event_time) // 600000000) * 600 + 600) AS window_end,
+       datapoint_id, station_id, alarm_id, count(*) AS alarm_count
+FROM d
+WHERE route IS NOT NULL AND event_time IS NOT NULL
+GROUP BY ALL
+"""

@@ -42,3 +42,13 @@ def test_arrival_delay_profile_against_exact_quantiles(spark, sf_mid):
             lo, hi = d[max(0, int(np.floor(q * n)) - 2)], d[min(n - 1, int(np.ceil(q * n)) + 2)]
             assert lo <= prof[route][col] <= hi
         assert abs(prof[route]["late_share"] - float(np.mean(d > 1500))) < 1e-9
+
+
+def test_redelivery_queries_match_sql(spark, sf_mid, odd_dir):
+    from alarmlens.plans import counts
+
+    for d in (sf_mid, odd_dir):
+        assert assert_same_rows(counts.redelivery_rate(spark, d), d, counts.REDELIVERY_RATE_SQL) == 3
+        assert assert_same_rows(counts.distinct_alarm_counts(spark, d), d, counts.DISTINCT_ALARM_COUNTS_SQL) > 0
+    rate = counts.redelivery_rate(spark, sf_mid).agg(F.sum("redelivered")).first()[0]
+    assert rate > 0
