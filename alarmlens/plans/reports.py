@@ -334,3 +334,55 @@ def arrival_delay_profile_of(records: DataFrame, late_after_seconds: int = 25 *
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, quantiles of arrival delay, to choose watermark sizes and lateness."""
     return arrival_delay_profile_of(tables.alarm_records(spark, data_dir))
+
+
+def alarm_bursts_of(records: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Bursts of alarms per station, sensor and alarm type.
+
+    A burst ends when more than ``gap`` passes without an alarm on its key.
+    One row per burst: the key, ``burst_start``, ``burst_end`` and
+    ``alarms`` (records in it, redelivered copies included).
+    """
+    from alarmlens.operators.sessions import sessions
+
+    keys = ("station_id", "datapoint_id", "alarm_id")
+    bursts = sessions(records, keys, gap)
+    return bursts.select(
+        *keys,
+        F.col("session_start").alias("burst_start"),
+        F.col("session_end").alias("burst_end"),
+        F.col("records").alias("alarms"),
+    )
+
+
+def alarm_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of alarms per key, split by gaps of more than 10 minutes."""
+    return alarm_bursts_of(tables.alarm_records(spark, data_dir))
+
+
+# Reference SQL for alarm bursts with a 10-minute gap.
+ALARM_BURSTS_SQL = """
+WITH t AS (
+  SELECT station_id, datapoint_id, alarm_id, event_time, count(*) AS n
+  FROM alarm_records
+  WHERE event_time IS NOT NULL
+  GROUP BY ALL
+),
+f AS (
+  SELECT *,
+         CASE WHEN lag(event_time) OVER w IS NULL
+                OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 600000000
+              THEN 1 ELSE 0 END AS new_burst
+  FROM t
+  WINDOW w AS (PARTITION BY station_id, datapoint_id, alarm_id ORDER BY event_time)
+),
+s AS (
+  SELECT *, sum(new_burst) OVER (PARTITION BY station_id, datapoint_id, alarm_id ORDER BY event_time
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM f
+)
+SELECT station_id, datapoint_id, alarm_id, min(event_time) AS burst_start, max(event_time) AS burst_end,
+       sum(n)::BIGINT AS alarms
+FROM s
+GROUP BY station_id, datapoint_id, alarm_id, burst
+"""

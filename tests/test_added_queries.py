@@ -52,3 +52,16 @@ def test_redelivery_queries_match_sql(spark, sf_mid, odd_dir):
         assert assert_same_rows(counts.distinct_alarm_counts(spark, d), d, counts.DISTINCT_ALARM_COUNTS_SQL) > 0
     rate = counts.redelivery_rate(spark, sf_mid).agg(F.sum("redelivered")).first()[0]
     assert rate > 0
+
+
+def test_alarm_bursts_match_sql_at_any_bucket(spark, sf_mid, odd_dir):
+    from alarmlens.operators.sessions import sessions
+
+    for d in (sf_mid, odd_dir):
+        assert assert_same_rows(reports.alarm_bursts(spark, d), d, reports.ALARM_BURSTS_SQL) > 0
+    records = spark.read.parquet(f"{sf_mid}/alarm_records.parquet")
+    keys = ("station_id", "datapoint_id", "alarm_id")
+    whole = sessions(records, keys, "10 minutes")
+    for bucket_seconds in (600, 3600):
+        cut = sessions(records, keys, "10 minutes", bucket_seconds=bucket_seconds)
+        assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
