@@ -359,3 +359,32 @@ FROM r
 WHERE wm_before IS NULL OR wm_before < end_us + 900000000
 GROUP BY ALL
 """
+
+# Reference SQL for the delta trigger (threshold 50): the anchor rule as a
+# recursive fold over each key and window's records in arrival order.
+DELTA_FIRINGS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT datapoint_id, station_id, alarm_id, epoch_us(event_time) // 600000000 AS slot,
+         arrival_seq, "value",
+         row_number() OVER (PARTITION BY datapoint_id, station_id, alarm_id, epoch_us(event_time) // 600000000
+                            ORDER BY arrival_seq) AS rn
+  FROM alarm_records
+  WHERE event_time IS NOT NULL
+),
+fold AS (
+  SELECT datapoint_id, station_id, alarm_id, slot, rn, arrival_seq, "value" AS anchor, false AS fired
+  FROM r
+  WHERE rn = 1
+  UNION ALL
+  SELECT r.datapoint_id, r.station_id, r.alarm_id, r.slot, r.rn, r.arrival_seq,
+         CASE WHEN abs(r."value" - f.anchor) > 50 THEN r."value" ELSE f.anchor END,
+         abs(r."value" - f.anchor) > 50
+  FROM fold f
+  JOIN r ON r.datapoint_id = f.datapoint_id AND r.station_id = f.station_id AND r.alarm_id = f.alarm_id
+        AND r.slot = f.slot AND r.rn = f.rn + 1
+)
+SELECT to_timestamp(slot * 600) AS window_start, to_timestamp(slot * 600 + 600) AS window_end,
+       datapoint_id, station_id, alarm_id, rn AS alarm_count, arrival_seq AS trigger_seq
+FROM fold
+WHERE fired
+"""

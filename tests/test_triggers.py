@@ -39,3 +39,10 @@ def test_matches_model_on_table(spark, sf_mid):
         for r in replay.delta_firings(spark, sf_mid).collect()
     )
     assert got == want and len(got) > 0
+
+
+def test_matches_recursive_sql(spark, sf_mid, odd_dir):
+    from tests.oracle import assert_same_rows
+
+    for d in (sf_mid, odd_dir):
+        assert assert_same_rows(replay.delta_firings(spark, d), d, replay.DELTA_FIRINGS_SQL) > 0
