@@ -29,6 +29,8 @@ BUCKET = "_bucket"
 
 # Default target number of rows per bucket.
 ROWS_PER_BUCKET = 1_000_000
+# Fewest rows worth a bucket of their own when cutting for parallelism.
+MIN_ROWS_PER_BUCKET = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,13 @@ def plan_buckets(
         return Bucketing(0, 1 if width is None else width)
     if width is None:
         span = hi - lo + 1
-        # Enough buckets to bound each one's rows, and at least two per core
-        # so that the per-bucket work keeps the cluster busy.
+        # Enough buckets to bound each one's rows, and up to two per core so
+        # that the per-bucket work keeps the cluster busy, but none so small
+        # that per-group overhead outweighs its rows (a small micro-batch on
+        # a large cluster).
         cores = df.sparkSession.sparkContext.defaultParallelism
-        buckets = max(math.ceil(n / max(1, rows_per_bucket)), 2 * cores, 1)
+        for_cores = min(2 * cores, math.ceil(n / MIN_ROWS_PER_BUCKET))
+        buckets = max(math.ceil(n / max(1, rows_per_bucket)), for_cores, 1)
         width = max(1, math.ceil(span / buckets))
     return Bucketing(int(lo), int(width))
 
