@@ -386,3 +386,53 @@ SELECT station_id, datapoint_id, alarm_id, min(event_time) AS burst_start, max(e
 FROM s
 GROUP BY station_id, datapoint_id, alarm_id, burst
 """
+
+
+def station_daily_summary_of(records: DataFrame) -> DataFrame:
+    """Per station and UTC day: alarms, failures, grid and battery alarms,
+    grid threshold breaches and the number of distinct sensors alarming.
+
+    Counts follow the routes: an equipment-failed alarm counts as a failure
+    and not as a grid or battery alarm. One grouped pass.
+    """
+    from alarmlens.schema import SENSOR_BATTERY_VOLTAGE
+
+    timed = records.where(F.col("event_time").isNotNull())
+    failed = F.col("alarm_id") == ALARM_EQUIPMENT_FAILED
+    not_failed = ~failed & (F.col("datapoint_id") != ALARM_EQUIPMENT_FAILED)
+    grid = not_failed & (F.col("datapoint_id") == SENSOR_GRID_VOLTAGE)
+    battery = not_failed & (F.col("datapoint_id") == SENSOR_BATTERY_VOLTAGE)
+    breach = (
+        (F.col("datapoint_id") == SENSOR_GRID_VOLTAGE)
+        & (F.col("value_threshold") != THRESHOLD_PLACEHOLDER)
+        & (F.col("value") != F.col("value_threshold"))
+    )
+    return timed.groupBy(utc_date("event_time").alias("day"), "station_id").agg(
+        F.count(F.lit(1)).alias("alarms"),
+        F.count_if(failed).alias("failures"),
+        F.count_if(grid).alias("grid_alarms"),
+        F.count_if(battery).alias("battery_alarms"),
+        F.count_if(breach).alias("grid_breaches"),
+        F.countDistinct("datapoint_id").alias("sensors"),
+    )
+
+
+def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily overview per station of its alarm traffic."""
+    return station_daily_summary_of(tables.alarm_records(spark, data_dir))
+
+
+# Reference SQL for the daily station overview.
+STATION_DAILY_SUMMARY_SQL = """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, station_id,
+       count(*) AS alarms,
+       count(*) FILTER (WHERE alarm_id = 303) AS failures,
+       count(*) FILTER (WHERE alarm_id <> 303 AND datapoint_id <> 303 AND datapoint_id = 121) AS grid_alarms,
+       count(*) FILTER (WHERE alarm_id <> 303 AND datapoint_id <> 303 AND datapoint_id = 141) AS battery_alarms,
+       count(*) FILTER (WHERE datapoint_id = 121 AND value_threshold <> 999999 AND "value" <> value_threshold)
+         AS grid_breaches,
+       count(DISTINCT datapoint_id) AS sensors
+FROM alarm_records
+WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""

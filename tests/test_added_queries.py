@@ -65,3 +65,8 @@ def test_alarm_bursts_match_sql_at_any_bucket(spark, sf_mid, odd_dir):
     for bucket_seconds in (600, 3600):
         cut = sessions(records, keys, "10 minutes", bucket_seconds=bucket_seconds)
         assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
+
+
+def test_station_daily_summary_matches_sql(spark, sf_mid, odd_dir):
+    for d in (sf_mid, odd_dir):
+        assert assert_same_rows(reports.station_daily_summary(spark, d), d, reports.STATION_DAILY_SUMMARY_SQL) > 0
