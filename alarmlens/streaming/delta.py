@@ -25,7 +25,14 @@ from alarmlens.schema import ALARM_MESSAGES_SCHEMA, KEY_COLUMNS, WINDOW_SIZE
 from alarmlens.session import work_dir
 from alarmlens.sources.messages import with_parsed
 from alarmlens.sources.tables import spread
-from alarmlens.streaming.batches import read_batch, read_batches, run_available, table_stream, write_batch
+from alarmlens.streaming.batches import (
+    read_batches,
+    read_state,
+    run_available,
+    table_stream,
+    write_batch,
+    write_state,
+)
 
 FIRING_SCHEMA = T.StructType(
     [
@@ -65,12 +72,8 @@ def delta_batch(
     out = output_dir.rstrip("/")
     secs, keep_us = duration_seconds(size), duration_seconds(retention) * _US
     ok = with_parsed(spread(batch, "msg_offset")).where(F.col("status") == "ok")
-    if batch_id > 0:
-        state = read_batch(spark, f"{out}/state", batch_id - 1, STATE_SCHEMA)
-        clock = read_batch(spark, f"{out}/clock", batch_id - 1, CLOCK_SCHEMA)
-    else:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-        clock = spark.createDataFrame([], CLOCK_SCHEMA)
+    state = read_state(spark, f"{out}/state", batch_id - 1, STATE_SCHEMA)
+    clock = read_state(spark, f"{out}/clock", batch_id - 1, CLOCK_SCHEMA)
     before = clock.agg(F.max("max_time").alias("t")).first()["t"]
     if before is not None:
         # Records of windows already cleared take no part.
@@ -90,7 +93,7 @@ def _write_outputs(spark, ok, folded, state, before, batch_id, out, secs, keep_u
     write_batch(firings_of(folded, size).select(*FIRING_SCHEMA.names), f"{out}/firings", batch_id)
     now = ok.agg(F.max("event_time").alias("t")).first()["t"]
     latest = max(t for t in (before, now) if t is not None) if (before or now) else None
-    write_batch(spark.createDataFrame([(latest,)], CLOCK_SCHEMA), f"{out}/clock", batch_id)
+    write_state(spark.createDataFrame([(latest,)], CLOCK_SCHEMA), f"{out}/clock", batch_id)
     group = [*KEY_COLUMNS, "window_start"]
     touched = folded.select(*group, "anchor", "seen")
     carried = state.join(touched.select(*group), on=group, how="left_anti")
@@ -98,7 +101,7 @@ def _write_outputs(spark, ok, folded, state, before, batch_id, out, secs, keep_u
     if latest is not None:
         end_us = F.unix_micros("window_start") + F.lit(secs * _US)
         merged = merged.where(end_us + F.lit(keep_us) > F.unix_micros(F.lit(latest).cast("timestamp")))
-    write_batch(merged.select(*STATE_SCHEMA.names), f"{out}/state", batch_id)
+    write_state(merged.select(*STATE_SCHEMA.names), f"{out}/state", batch_id)
 
 
 def run_delta_stream(messages: DataFrame, output_dir: str, checkpoint: str | None = None, **options) -> str:
