@@ -49,3 +49,18 @@ def test_replay_reads_only_needed_columns(spark, sf_small):
     plan = _plan(replay.late_data_replay(spark, sf_small))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "ingest_time" not in schema and "value" not in schema
+
+
+def test_spread_only_single_split_inputs(spark, sf_small, scratch_dir):
+    import os
+
+    from alarmlens.sources.tables import spread
+
+    single = spark.read.parquet(f"{sf_small}/alarm_messages.parquet")
+    assert single.rdd.getNumPartitions() == 1
+    assert "Exchange" in _plan(spread(single, "msg_offset"))
+    many_path = os.path.join(scratch_dir, "many")
+    single.repartition(16).write.parquet(many_path)
+    many = spark.read.parquet(many_path)
+    assert many.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism // 2
+    assert "Exchange" not in _plan(spread(many, "msg_offset"))
