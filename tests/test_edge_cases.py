@@ -47,3 +47,24 @@ def test_no_event_times(spark):
     assigned, quarantine = fill_event_time(df)
     assert assigned.count() == 0 and quarantine.count() == 5
     assert with_status(df, n=3).where(F.col("status").isNotNull()).count() == 0
+
+
+def test_sliding_alert_boundaries(spark):
+    from alarmlens.plans.reports import sliding_alerts_of
+
+    # Made-up failures of one sensor: five within the hour ending at 11:00,
+    # where the first sits exactly one hour earlier and so falls outside.
+    minutes = [0, 10, 20, 30, 40, 60]
+    rows = [(i, 1, 114, 303, T0 + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(
+        rows, "arrival_seq long, station_id long, datapoint_id int, alarm_id int, event_time timestamp"
+    )
+    got = {(r["alert_time"], r["rule"]): r["alert_count"] for r in sliding_alerts_of(df).collect()}
+    assert got == {(T0 + dt.timedelta(minutes=40), "hour"): 5, (T0 + dt.timedelta(minutes=60), "hour"): 5}
+    burst = [(i, 1, 114, 303, T0 + dt.timedelta(seconds=s)) for i, s in enumerate([0, 60, 120, 180, 240, 300, 600])]
+    df = spark.createDataFrame(
+        burst, "arrival_seq long, station_id long, datapoint_id int, alarm_id int, event_time timestamp"
+    )
+    ten = {r["alert_time"]: r["alert_count"] for r in sliding_alerts_of(df).collect() if r["rule"] == "ten_minutes"}
+    # At 10:10 the failure at 10:00 is exactly ten minutes back and falls out, leaving six.
+    assert ten == {T0 + dt.timedelta(seconds=300): 6, T0 + dt.timedelta(seconds=600): 6}
