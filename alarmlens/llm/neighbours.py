@@ -25,7 +25,7 @@ from alarmlens.session import materialize
 
 NEIGHBOURS = 20
 # Vectors that the index is fitted to, at most, and how many of them share a list.
-FIT_VECTORS = 50_000
+FIT_VECTORS = 20_000
 LIST_VECTORS = 400
 # A vector joins up to so many lists, if they are hardly farther than its nearest.
 MOST_LISTS = 3
@@ -89,18 +89,17 @@ def fit_index(vectors: np.ndarray, longest: float, neighbours: int = NEIGHBOURS)
     points = extended(vectors, longest)
     count = max(1, len(points) // LIST_VECTORS)
     centroids = points[pick.choice(len(points), count, replace=False)].copy()
-    burden = np.zeros(count)
+    burden, parts = np.zeros(count), 1 + len(points) // 2_000
     for _ in range(10):
-        gaps = np.concatenate(
-            [(centroids**2).sum(axis=1) - 2 * part @ centroids.T for part in np.array_split(points, 1 + len(points) // 10_000)]
+        own = np.concatenate(
+            [((centroids**2).sum(axis=1) - 2 * part @ centroids.T + burden).argmin(axis=1) for part in np.array_split(points, parts)]
         )
-        own = (gaps + burden).argmin(axis=1)
         sizes = np.bincount(own, minlength=count)
         burden += 0.02 * longest**2 * np.clip(sizes / (len(points) / count) - 1, -1, 1)
         sums = np.zeros_like(centroids)
         np.add.at(sums, own, points)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
-    gaps = ((centroids[:, None, :] - centroids[None]) ** 2).sum(axis=2) if count <= 2000 else None
+    gaps = ((centroids[:, None, :] - centroids[None]) ** 2).sum(axis=2)
     graph = np.argsort(gaps, axis=1)[:, :16]
     # A ring keeps every centroid within reach of every other.
     graph = np.concatenate((graph, (np.arange(count)[:, None] + [1, count - 1]) % count), axis=1)
@@ -111,15 +110,17 @@ def fit_index(vectors: np.ndarray, longest: float, neighbours: int = NEIGHBOURS)
     inside = np.zeros((len(points), count), dtype=bool)
     inside[member, of] = True
     queries = pick.choice(len(points), min(len(points), 300), replace=False)
-    nearness = vectors[queries] @ vectors.T
-    nearness[np.arange(len(queries)), queries] = -np.inf
     k = min(neighbours, len(points) - 1)
     if k < 1:
         return index
-    best = np.argpartition(-nearness, k - 1, axis=1)[:, :k]
+    best = []
+    for query in queries:
+        nearness = vectors @ vectors[query]
+        nearness[query] = -np.inf
+        best.append(np.argpartition(-nearness, k - 1)[:k])
     apart = np.sqrt(((points[queries][:, None, :] - centroids[None]) ** 2).sum(axis=2))
     apart /= np.maximum(apart.min(axis=1, keepdims=True), 1e-12)
-    needed = np.where(inside[best], apart[:, None, :], np.inf).min(axis=2)
+    needed = np.where(inside[np.array(best)], apart[:, None, :], np.inf).min(axis=2)
     return Index(centroids, graph, longest, float(np.quantile(needed, RECALL)) + 1e-6)
 
 
