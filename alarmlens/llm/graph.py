@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmlens.session import materialize
+from alarmlens.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     one array, and the number of steps grows with the logarithm of the size.
     """
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a is not null and b is not null")
-    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         # Larger neighbours of each id move to its smallest neighbour.
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Then each id and its smaller neighbours.
         least = links.groupBy("a").agg(F.min("b").alias("low"))
         moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
-        links = materialize(moved.union(least.select("a", F.col("low").alias("b"))).distinct())
+        links = stored(moved.union(least.select("a", F.col("low").alias("b"))).distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

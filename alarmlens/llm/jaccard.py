@@ -10,7 +10,8 @@ percent of their union. All links count, so the groups are exact:
    shingles. The range of hashes is cut into d + 2 segments, so that linked
    sets agree on at least two whole segments. Sets that agree on a segment are
    candidates, and chains of candidates form a family.
-3. Each family is compared in tiles, pairs of blocks of bounded size. Bitmap
+3. Each family is compared in tiles, pairs of blocks of bounded size from the
+   same or neighbouring size bands. Bitmap
    signatures come first: the bits in which two signatures differ bound the
    overlap from above. Pairs that could still link are compared exactly, on
    sorted arrays. A tile returns at most one link per set, not all its pairs.
@@ -18,26 +19,28 @@ percent of their union. All links count, so the groups are exact:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmlens.llm.graph import connected_components
+from alarmlens.llm.storage import stored
 from alarmlens.llm.words import WordHasher, mixed, shingle_hashes, word_slices
-from alarmlens.session import materialize
+from alarmlens.operators.joins import is_small
 
 SHINGLE_WORDS = 3
 PERCENT = 90
 # Sets of one block of a family; a tile compares two blocks.
-BLOCK_SETS = 512
+BLOCK_SETS = 1024
 SIGNATURE_BITS = 2048
-# Array elements after which a batch of results is handed on.
-OUTPUT_VALUES = 1 << 19
-# Makes the second half of a set's digest independent of the first.
-SECOND = np.uint64(0x5851F42D4C957F2D)
+# Sets after which a batch of results is handed on.
+OUTPUT_SETS = 500
+# Make the two halves of a set's digest independent.
+FIRST, SECOND = np.uint64(0), np.uint64(0x5851F42D4C957F2D)
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -84,38 +87,69 @@ def _segment_keys(own: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
-def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, hashes: bool = False) -> DataFrame:
-    """Set size, digest and segment keys of each document (columns ``doc_id``, ``text``).
+def _digest(own: np.ndarray, salt: np.uint64) -> int:
+    return int(mixed(own ^ salt).sum(dtype=np.uint64).view(np.int64))
 
-    With ``hashes``, the sorted shingle hashes come instead of the keys.
+
+def document_digests(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Set size and a digest in two halves of each document (columns ``doc_id``, ``text``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            rows = [(len(own), _digest(own, FIRST), _digest(own, SECOND)) for own in _sets(batch.column(1), shingle_words, hasher)]
+            columns = [pa.array(column, pa.int64()) for column in (zip(*rows, strict=True) if rows else [[]] * 3)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_shingles", "low", "high"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, low long, high long")
+
+
+def segment_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """A row of ``key`` and ``low`` (the set's digest) for every segment key of every set.
+
+    A task passes each distinct set on once, so large groups of copies shrink
+    before the shuffle.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, ends = WordHasher(), size_bands(percent, 1 << 40)
+        hasher, ends, seen = WordHasher(), size_bands(percent, 1 << 40), set()
+        keys, lows = [], []
+
+        def rows() -> pa.RecordBatch:
+            low = np.repeat(np.array(lows, dtype=np.int64), [len(k) for k in keys])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(low)], names=["key", "low"])
+
         for batch in batches:
-            sizes, digests, values, done, pending = [], [], [], 0, 0
-            for own in _sets(batch.column(1), shingle_words, hasher):
-                sizes.append(len(own))
-                if hashes:
-                    values.append(own.view(np.int64))
-                else:
-                    digests.append([mixed(own).sum(dtype=np.uint64), mixed(own ^ SECOND).sum(dtype=np.uint64)])
-                    values.append(_segment_keys(own, ends, percent).view(np.int64))
-                pending += len(values[-1])
-                if pending < OUTPUT_VALUES and done + len(sizes) < batch.num_rows:
-                    continue
-                columns = [batch.column(0).slice(done, len(sizes)), pa.array(sizes, pa.int64())]
-                if not hashes:
-                    columns += [pa.array(column.copy()) for column in np.array(digests, dtype=np.uint64).view(np.int64).T]
-                offsets = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values))))
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-                done += len(sizes)
-                sizes, digests, values, pending = [], [], [], 0
-
-    names = ["doc_id", "n_shingles", "hashes"] if hashes else ["doc_id", "n_shingles", "low", "high", "keys"]
-    schema = "doc_id long, n_shingles long, " + ("hashes array<long>" if hashes else "low long, high long, keys array<long>")
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+            for own in _sets(batch.column(0), shingle_words, hasher):
+                low = _digest(own, FIRST)
+                if len(own) and low not in seen:
+                    seen.add(low)
+                    keys.append(_segment_keys(own, ends, percent))
+                    lows.append(low)
+                    if len(keys) >= OUTPUT_SETS:
+                        yield rows()
+                        keys.clear()
+                        lows.clear()
+        if keys:
+            yield rows()
+
+    return docs.select("text").mapInArrow(run, "key long, low long")
+
+
+def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Sorted distinct shingle hashes of each document (columns ``doc_id``, ``text``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for start in range(0, batch.num_rows, OUTPUT_SETS):
+                part = batch.slice(start, OUTPUT_SETS)
+                sets = list(_sets(part.column(1), shingle_words, hasher))
+                offsets = np.concatenate(([0], np.cumsum([len(own) for own in sets]))).astype(np.int32)
+                hashes = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column(0), hashes], names=["doc_id", "hashes"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, hashes array<long>")
 
 
 def signatures(sets: list[np.ndarray], bits: int = SIGNATURE_BITS) -> np.ndarray:
@@ -161,11 +195,39 @@ def links_in_tile(sets: list[np.ndarray], block: np.ndarray, percent: int) -> li
     return found
 
 
-def _links(families: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Links inside families (columns ``family``, ``doc_id``, ``blocks``, ``hashes``)."""
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
-    tiles = families.withColumn("block", block).withColumn("other", other)
+def _with_blocks(families: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Give each set (``doc_id``, ``family``, ``n_shingles``) its block and the blocks it is compared with.
+
+    A family that fits one block is a tile of its own. Larger ones are cut by
+    size band, and a band by hash; sets meet those of their own band and of
+    the bands beside it only.
+    """
+    width = math.log(100 / percent) * 1.0001  # linked sets are one band apart at most
+    whole = families.groupBy("family").agg(F.count("*").alias("sets"))
+    families = families.join(whole, "family")
+    band = F.when(F.col("sets") <= block_sets, F.lit(0)).otherwise(F.floor(F.log("n_shingles") / width)).cast("int")
+    families = families.withColumn("band", band)
+    bands = families.groupBy("family", "band").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
+    # A family has fewer than a hundred bands, whatever its number of sets.
+    bands = bands.groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
+    families = families.join(bands, "family")
+
+    def place(band: Column, part: Column) -> Column:
+        return band.cast("long") * (1 << 32) + part
+
+    def beside(step: int) -> Column:
+        other = F.col("band") + step
+        parts = F.sequence(F.lit(0), F.try_element_at("blocks", other) - 1)
+        return F.coalesce(F.transform(parts, lambda part: place(other, part)), F.array().cast("array<long>"))
+
+    own = place(F.col("band"), F.pmod(F.xxhash64("doc_id"), F.element_at("blocks", F.col("band"))))
+    others = F.concat(beside(-1), beside(0), beside(1))
+    return families.select("doc_id", "family", own.alias("block"), others.alias("others"))
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links inside families (columns ``family``, ``doc_id``, ``block``, ``others``, ``hashes``)."""
+    tiles = sets.withColumn("other", F.explode("others"))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def run(table: pa.Table) -> pa.Table:
@@ -197,30 +259,30 @@ def similar_groups(
     share a component; a null id keeps its row, without a component.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    features = materialize(document_sets(docs, shingle_words, percent))
+    features = stored(document_digests(docs, shingle_words))
 
     # Equal sets: one class, led by its smallest id.
     filled = features.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "low", "high"]
-    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("leader"))
-    member = filled.select("doc_id", *same).join(classes, same).select("doc_id", "leader")
-    member = materialize(member)
-    leaders = member.where("doc_id = leader").select("doc_id").distinct()
-
-    # Candidates: each set with the first one that shares a key.
-    keys = filled.join(leaders, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = keys.join(first, "key").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    families = connected_components(pairs).withColumnRenamed("component", "family").withColumnRenamed("id", "doc_id")
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / block_sets).alias("blocks"))
-    families = families.join(sizes, "family")
-
-    texts = docs.where("doc_id is not null").join(families.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = document_sets(texts, shingle_words, percent, hashes=True)
-    links = _links(families.join(sets, "doc_id"), percent, block_sets)
-
-    # Repeated ids belong together whatever their texts.
-    links = links.union(member.where("doc_id <> leader"))
+    classes = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")))
+    copies = classes.where("members > 1").select(*same, "leader")
+
+    # Candidates: sets with a common key, each linked with the one before it.
+    texts = docs.where("doc_id is not null")
+    before = F.lag("low").over(Window.partitionBy("key").orderBy("low"))
+    pairs = segment_keys(texts, shingle_words, percent).withColumn("before", before).where("before < low")
+    families = connected_components(pairs.select(F.col("low").alias("a"), F.col("before").alias("b")))
+    families = classes.join(families, F.col("low") == F.col("id")).select(F.col("leader").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
+    families = stored(_with_blocks(stored(families), percent, block_sets))
+
+    # Texts and sets are large, so they stay where they are while the families are few.
+    if is_small(families):
+        families = F.broadcast(families)
+    sets = document_sets(texts.join(families, "doc_id", "left_semi"), shingle_words)
+    links = _links(sets.join(families, "doc_id"), percent)
+
+    # Copies follow their leader.
+    links = links.union(filled.join(copies, same).where("doc_id <> leader").select("doc_id", "leader"))
     groups = connected_components(links)
     return (
         features.select("doc_id", "n_shingles")

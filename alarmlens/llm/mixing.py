@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alarmlens.llm.storage import stored
 from alarmlens.operators.joins import lookup_join
-from alarmlens.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -73,7 +73,7 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, steps
     scale = F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0))
     state = targets.select("source", ratio.alias("ratio"), scale.alias("scale"), F.col("documents"), F.col("source_size"))
     state = state.withColumns({"a": F.log(F.greatest("ratio", F.lit(1e-12))), "b": F.lit(0.0)})
-    state = materialize(state.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source"))
+    state = stored(state.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source"))
     keyed = sizes.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "size")
     for _ in range(steps):
         rate, x = F.exp(F.col("a") + F.col("b") * F.col("x")), F.col("x")
@@ -89,7 +89,7 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, steps
         step_b = F.when(flat, F.lit(0.0)).otherwise((F.col("r0") * gap1 - F.col("r1") * gap0) / fixed)
         off = F.greatest(F.abs(gap0), F.abs(gap1)) / F.greatest(F.col("r0"), F.col("r1"))
         state = state.withColumns({"off": off, "next_a": F.col("a") - step_a, "next_b": F.col("b") - step_b})
-        state = materialize(state)
+        state = stored(state)
         if (state.agg(F.max("off")).first()[0] or 0.0) <= exact:
             break
         state = state.drop("a", "b", "r0", "r1", "r2", "off").withColumnsRenamed({"next_a": "a", "next_b": "b"})
@@ -129,12 +129,12 @@ def with_copies(
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))
     part = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(HASH_PARTS)).cast("int")
     columns = {"source": F.col(source_col).cast("string"), "key": key, "size": size, "part": part}
-    small = materialize(docs.select(*[c.alias(name) for name, c in columns.items()]))
+    small = stored(docs.select(*[c.alias(name) for name, c in columns.items()]))
 
-    targets = materialize(source_targets(small, weights, most))
+    targets = stored(source_targets(small, weights, most))
     numbers = balance(small, targets, most)
     targets = targets.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source", "documents")
-    numbers = materialize(numbers.join(targets, "key"))
+    numbers = stored(numbers.join(targets, "key"))
 
     size_class = F.floor(F.log2(F.col("size") + F.lit(1.0))).cast("int")
     # Rounding away the last digits keeps a rate of 3 from becoming 2.9999.
@@ -143,7 +143,7 @@ def with_copies(
     rated = lookup_join(small, numbers, "key").withColumns({"size_class": size_class, "extra": extra})
     parts = rated.groupBy("key", "size_class", "part").agg(F.sum("extra").alias("extra"), F.sum("size").alias("words"))
     stops = parts.groupBy("key").applyInPandas(_cuts, "key string, size_class int, stop int")
-    stops = materialize(stops.join(numbers, "key"))
+    stops = stored(stops.join(numbers, "key"))
 
     found = docs.select(row, key.alias("key"), size.alias("size"), part.alias("part")).withColumn("size_class", size_class)
     found = lookup_join(found, stops, ["key", "size_class"])

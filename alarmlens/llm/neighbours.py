@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alarmlens.session import materialize
+from alarmlens.llm.storage import stored
 
 NEIGHBOURS = 20
 # Vectors that the index is fitted to, at most, and how many of them share a list.
@@ -197,8 +197,8 @@ def nearest_neighbours(
     sample = chosen.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).toArrow()
     index = fit_index(_matrix(sample.column("vector")), longest, neighbours)
 
-    postings = materialize(_assigned(chosen.select("id", "vector"), index, BOUNDARY_RATIO, MOST_LISTS))
-    asked = materialize(_assigned(chosen.where("asks").select("id", "vector"), index, index.ratio, len(index.centroids)))
+    postings = stored(_assigned(chosen.select("id", "vector"), index, BOUNDARY_RATIO, MOST_LISTS))
+    asked = stored(_assigned(chosen.where("asks").select("id", "vector"), index, index.ratio, len(index.centroids)))
     # One number for each list: how many blocks it is searched in.
     blocks = [1] * len(index.centroids)
     for row in postings.groupBy("list").count().collect():

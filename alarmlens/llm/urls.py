@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alarmlens.llm.storage import stored
 from alarmlens.operators.joins import lookup_join
-from alarmlens.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Segments of a path that a template tells apart; deeper ones share a wildcard.
@@ -85,7 +85,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     urls = urls.withColumns({"found": matching_rule(F.col("host"), F.col("path"), rules), "shape": _shape(F.col("path"))})
     counts = [F.count("found").alias("labelled"), F.count_if(F.col("found.verdict") == "block").alias("blocked")]
     # One row for each path shape of a host; partial counts come before the shuffle.
-    shapes = materialize(urls.groupBy("host", "shape").agg(*counts)).withColumn("segments", F.split("shape", "/"))
+    shapes = stored(urls.groupBy("host", "shape").agg(*counts)).withColumn("segments", F.split("shape", "/"))
 
     # A place of the tree with many different segments is variable as a whole.
     places = shapes.select("host", F.posexplode("segments").alias("depth", "segment"))
@@ -115,7 +115,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     rejected = (F.col("labelled") > 0) & (purity > REJECT_AT)
     templates = templates.select("host", "template", purity.alias("purity"), rejected.alias("rejected"))
 
-    judged = materialize(shapes.select("host", "shape", "template").join(templates, ["host", "template"]))
+    judged = stored(shapes.select("host", "shape", "template").join(templates, ["host", "template"]))
     own = F.when(F.col("rejected"), F.lit("block")).otherwise(F.lit("allow"))
     return lookup_join(urls, judged, ["host", "shape"]).select(
         "page_id",
