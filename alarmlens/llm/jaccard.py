@@ -11,10 +11,10 @@ percent of their union. All links count, so the groups are exact:
    sets agree on at least two whole segments. Sets that agree on a segment are
    candidates, and chains of candidates form a family.
 3. Each family is compared in tiles, pairs of blocks of bounded size from the
-   same or neighbouring size bands. Bitmap
-   signatures come first: the bits in which two signatures differ bound the
-   overlap from above. Pairs that could still link are compared exactly, on
-   sorted arrays. A tile returns at most one link per set, not all its pairs.
+   same or neighbouring size bands. Bitmap signatures come first: the bits in
+   which two signatures differ bound the overlap from above, and cut a family
+   into smaller ones. Those are compared exactly, on sorted arrays. A tile
+   returns at most one link per set, not all its pairs.
 """
 
 from __future__ import annotations
@@ -136,8 +136,8 @@ def segment_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     return docs.select("text").mapInArrow(run, "key long, low long")
 
 
-def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Sorted distinct shingle hashes of each document (columns ``doc_id``, ``text``)."""
+def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, marks: bool = False) -> DataFrame:
+    """Sorted distinct shingle hashes of each document (columns ``doc_id``, ``text``), or their bitmap with ``marks``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -145,8 +145,9 @@ def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
             for start in range(0, batch.num_rows, OUTPUT_SETS):
                 part = batch.slice(start, OUTPUT_SETS)
                 sets = list(_sets(part.column(1), shingle_words, hasher))
-                offsets = np.concatenate(([0], np.cumsum([len(own) for own in sets]))).astype(np.int32)
-                hashes = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
+                values = list(signatures(sets)) if marks else sets
+                offsets = np.concatenate(([0], np.cumsum([len(own) for own in values]))).astype(np.int32)
+                hashes = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column(0), hashes], names=["doc_id", "hashes"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, hashes array<long>")
@@ -161,37 +162,42 @@ def signatures(sets: list[np.ndarray], bits: int = SIGNATURE_BITS) -> np.ndarray
     return out
 
 
-def links_in_tile(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def links_in_tile(
+    size: np.ndarray, marks: np.ndarray, block: np.ndarray, percent: int, sets: list[np.ndarray] | None = None
+) -> list[tuple[int, int]]:
     """Links that connect the sets of one tile as all its links would.
 
-    ``block`` names each set's block; with two blocks, only pairs across them
-    are compared. The search goes from each set to those not yet reached, so
-    every set is reached at most once.
+    ``size`` and ``marks`` are the sets' sizes and bitmaps. Without ``sets``,
+    every pair that the bitmaps allow counts as linked. ``block`` names each
+    set's block; with two blocks, only pairs across them are compared. The
+    search goes from each set to those not yet reached, so every set is
+    reached at most once.
     """
-    size = np.array([len(s) for s in sets], dtype=np.int64)
-    marks = signatures(sets)
     two = len(np.unique(block)) > 1
     found: list[tuple[int, int]] = []
-    left = np.ones(len(sets), dtype=bool)
-    for seed in range(len(sets)):
+    left = np.ones(len(size), dtype=bool)
+    for seed in range(len(size)):
         if not left[seed]:
             continue
         left[seed], waiting = False, [seed]
         while waiting:
             a = waiting.pop()
-            others = np.flatnonzero(left & (block != block[a]) if two else left)
+            others = left & (block != block[a]) if two else left
+            others = np.flatnonzero(others & (100 * np.minimum(size, size[a]) >= percent * np.maximum(size, size[a])))
             if not len(others):
                 continue
             # |x & y| <= (|x| + |y| - differing bits) / 2, and x | y has the rest.
             apart = np.bitwise_count(marks[others] ^ marks[a]).sum(axis=1, dtype=np.int64)
             both = size[others] + size[a]
             most = np.minimum((both - apart) // 2, np.minimum(size[others], size[a]))
-            for b in others[100 * most >= percent * (both - most)]:
-                shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-                    found.append((a, int(b)))
-                    left[b] = False
-                    waiting.append(int(b))
+            for b in others[100 * most >= percent * (both - most)].tolist():
+                if sets is not None:
+                    shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if 100 * shared < percent * (len(sets[a]) + len(sets[b]) - shared):
+                        continue
+                found.append((a, b))
+                left[b] = False
+                waiting.append(b)
     return found
 
 
@@ -222,23 +228,30 @@ def _with_blocks(families: DataFrame, percent: int, block_sets: int) -> DataFram
 
     own = place(F.col("band"), F.pmod(F.xxhash64("doc_id"), F.element_at("blocks", F.col("band"))))
     others = F.concat(beside(-1), beside(0), beside(1))
-    return families.select("doc_id", "family", own.alias("block"), others.alias("others"))
+    return families.select("doc_id", "family", "n_shingles", own.alias("block"), others.alias("others"))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links inside families (columns ``family``, ``doc_id``, ``block``, ``others``, ``hashes``)."""
-    tiles = sets.withColumn("other", F.explode("others"))
+def _links(families: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_sets: int, exact: bool) -> DataFrame:
+    """Links inside families (``doc_id``, ``family``, ``n_shingles``), by bitmaps alone unless ``exact``."""
+    families = stored(_with_blocks(stored(families), percent, block_sets))
+    # Texts and sets are large, so they stay where they are while the families are few.
+    if is_small(families):
+        families = F.broadcast(families)
+    sets = document_sets(texts.join(families, "doc_id", "left_semi"), shingle_words, marks=not exact)
+    tiles = sets.join(families, "doc_id").withColumn("other", F.explode("others"))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
+        ids, size = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
         hashes = table.column("hashes").combine_chunks()
         flat, offsets = hashes.values.to_numpy(zero_copy_only=False).view(np.uint64), hashes.offsets.to_numpy()
         sets = [flat[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        found = np.array(links_in_tile(sets, table.column("block").to_numpy(), percent), dtype=np.int64).reshape(-1, 2)
+        marks = signatures(sets) if exact else np.stack(sets)
+        found = links_in_tile(size, marks, table.column("block").to_numpy(), percent, sets if exact else None)
+        found = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
-    tiles = tiles.select("family", "low", "high", "doc_id", "block", "hashes")
+    tiles = tiles.select("family", "low", "high", "doc_id", "n_shingles", "block", "hashes")
     return tiles.groupBy("family", "low", "high").applyInArrow(run, "a long, b long")
 
 
@@ -273,13 +286,11 @@ def similar_groups(
     pairs = segment_keys(texts, shingle_words, percent).withColumn("before", before).where("before < low")
     families = connected_components(pairs.select(F.col("low").alias("a"), F.col("before").alias("b")))
     families = classes.join(families, F.col("low") == F.col("id")).select(F.col("leader").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
-    families = stored(_with_blocks(stored(families), percent, block_sets))
 
-    # Texts and sets are large, so they stay where they are while the families are few.
-    if is_small(families):
-        families = F.broadcast(families)
-    sets = document_sets(texts.join(families, "doc_id", "left_semi"), shingle_words)
-    links = _links(sets.join(families, "doc_id"), percent)
+    # Bitmaps are small, so they cut the families down before whole sets are sent.
+    options = (texts, shingle_words, percent, block_sets)
+    near = connected_components(_links(families, *options, exact=False)).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+    links = _links(near.join(families.select("doc_id", "n_shingles"), "doc_id"), *options, exact=True)
 
     # Copies follow their leader.
     links = links.union(filled.join(copies, same).where("doc_id <> leader").select("doc_id", "leader"))
