@@ -22,12 +22,12 @@ def parse_event_time(text: Column | str) -> Column:
     """Zoned text ``yyyy-MM-dd HH:mm:ss z`` (UTC, EET, ...) to an instant.
 
     An all-digit value is read as epoch milliseconds. Anything else that does
-    not parse gives null.
+    not parse, or a number too large for a time, gives null.
     """
     t = _col(text)
     millis = F.when(
         t.rlike(r"^-?[0-9]+$"),
-        F.timestamp_millis(t.try_cast("bigint")),
+        F.timestamp_micros(F.try_multiply(t.try_cast("bigint"), F.lit(1000).cast("bigint"))),
     )
     return F.coalesce(millis, F.try_to_timestamp(t, F.lit(EVENT_TIME_PATTERN)))
 

@@ -8,6 +8,7 @@ dropped, or sent to a catch-all route when one is given.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +66,8 @@ def key_matches(key: str) -> Column:
     id into text, and simple enough to be pushed into the Parquet scan.
     """
     alarm, sensor = F.col("alarm_id"), F.col("datapoint_id")
-    if not key.isdigit() or str(int(key)) != key:
+    # Ids are written without leading zeros, and fit 32 bits.
+    if not re.fullmatch(r"0|-?[1-9][0-9]{0,9}", key):
         return F.lit(False)
     if int(key) == ALARM_EQUIPMENT_FAILED:
         return (alarm == ALARM_EQUIPMENT_FAILED) | (sensor == ALARM_EQUIPMENT_FAILED)
