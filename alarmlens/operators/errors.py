@@ -18,13 +18,11 @@ def null_event_times(
     With ``id_col`` the choice is a seeded hash of the row's identity, so the
     same seed blanks the same rows on any partitioning and any rerun, and the
     choice does not depend on station, sensor, time or value. Without an id
-    column a seeded random draw is used. Rows already null stay null.
+    column the whole row is hashed, so equal rows are blanked together. Rows
+    already null stay null.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    if id_col:
-        draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(one_in))
-        chosen = draw == 0
-    else:
-        chosen = F.rand(seed) * one_in < 1
+    identity = [id_col] if id_col else df.columns
+    chosen = F.pmod(F.xxhash64(*[F.col(c) for c in identity], F.lit(seed)), F.lit(one_in)) == 0
     return df.withColumn(time_col, F.when(~chosen, F.col(time_col)))
