@@ -29,7 +29,12 @@ def parse_event_time(text: Column | str) -> Column:
         t.rlike(r"^-?[0-9]+$"),
         F.timestamp_micros(F.try_multiply(t.try_cast("bigint"), F.lit(1000).cast("bigint"))),
     )
-    return F.coalesce(millis, F.try_to_timestamp(t, F.lit(EVENT_TIME_PATTERN)))
+    return F.coalesce(millis, parse_time_text(t))
+
+
+def parse_time_text(text: Column | str) -> Column:
+    """Zoned text ``yyyy-MM-dd HH:mm:ss z`` to an instant; null for anything else."""
+    return F.try_to_timestamp(_col(text), F.lit(EVENT_TIME_PATTERN))
 
 
 def format_event_time(ts: Column | str) -> Column:

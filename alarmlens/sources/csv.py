@@ -13,11 +13,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmlens.functions.time import parse_event_time
+from alarmlens.functions.time import parse_time_text
 from alarmlens.schema import ALARM_COLUMNS, CSV_COLUMNS
 
 log = logging.getLogger(__name__)
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Typed column -> (Spark type, default for an empty or bad cell).
 _TYPES = {
     "station_id": ("bigint", 0),
@@ -66,14 +68,15 @@ def type_alarm_cells(cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         text = _trimmed(cells, header)
         filled = text.isNotNull() & (text != "")
         if column == "event_time":
-            value = parse_event_time(text)
+            value = parse_time_text(text)
             typed[column] = F.when(filled, value)
         elif column == "is_active":
             value = _boolean(text)
             typed[column] = F.coalesce(F.when(filled, value), F.lit(False))
         else:
             type_name, default = _TYPES[column]
-            value = text.try_cast(type_name)
+            # A cast alone would also read type suffixes, as in "1.5d".
+            value = F.when(text.rlike(_NUMBER), text.try_cast(type_name))
             typed[column] = F.coalesce(F.when(filled, value), F.lit(default).cast(type_name))
         bad.append(F.when(filled & value.isNull(), F.lit(header)))
     return cells.select(
