@@ -5,11 +5,12 @@ percent of their union. All links count, so the groups are exact:
 
 1. Each document becomes a set of 64-bit shingle hashes. Documents with equal
    sets form a class, and one member of it goes on.
-2. Sets are put into size bands, so that linked sets are in the same band or
-   in neighbouring ones. Inside a band, two linked sets differ in at most d
-   shingles. The range of hashes is cut into d + 2 segments, so that linked
-   sets agree on at least two whole segments. Sets that agree on a segment are
-   candidates, and chains of candidates form a family.
+2. Each set orders its shingles from rare to common. Linked sets x and y share
+   at least p percent of the larger one, so the rarest one of their common
+   shingles is among the first (100 - p) percent, plus one, of both. Sets that
+   have such a shingle in common and fit each other in size are candidates,
+   and chains of candidates form a family. Passages that many documents share
+   are common, so they join no families.
 3. Each family is compared in tiles, pairs of blocks of bounded size from the
    same or neighbouring size bands. Bitmap signatures come first: the bits in
    which two signatures differ bound the overlap from above, and cut a family
@@ -39,21 +40,13 @@ BLOCK_SETS = 1024
 SIGNATURE_BITS = 2048
 # Sets after which a batch of results is handed on.
 OUTPUT_SETS = 500
+# Shingles are counted by so many leading bits of their hash. The counts only set
+# the order of a set's shingles, so any size gives the same groups.
+COUNT_BITS = 20
 # Make the two halves of a set's digest independent.
 FIRST, SECOND = np.uint64(0), np.uint64(0x5851F42D4C957F2D)
 
 
-def size_bands(percent: int, largest: int) -> np.ndarray:
-    """Upper ends of the size bands up to ``largest``, the first being 0.
-
-    Sets two bands apart differ too much in size to link.
-    """
-    ends = [0]
-    while ends[-1] < largest:
-        ends.append(max(ends[-1] + 1, ends[-1] * 100 // percent))
-    return np.array(ends)
-
-
 def _sets(column: pa.Array, shingle_words: int, hasher: WordHasher) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; empty without words."""
     for words in word_slices(column):
@@ -64,27 +57,17 @@ def _sets(column: pa.Array, shingle_words: int, hasher: WordHasher) -> Iterator[
             yield own[np.r_[True, own[1:] != own[:-1]]] if end > start else own
 
 
-def _segment_keys(own: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
-    """Keys that a set shares with every set it links with, for its band and the next.
+def rarest(own: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a sorted set, as many as hold one of every linked set's.
 
-    Linked sets x and y differ in at most (100 - p) / (100 + p) * (|x| + |y|)
-    shingles. One segment more than that many plus one lets an empty segment
-    be skipped, unless the set has two or more of them.
+    ``counts`` says how common shingles are, by the leading bits of their hash.
     """
-    keys = []
-    band = int(np.searchsorted(ends, len(own)))
-    content = np.zeros(len(own) + 1, dtype=np.uint64)
-    np.cumsum(mixed(own), dtype=np.uint64, out=content[1:])
-    for upper in (band, band + 1):
-        apart = int(2 * ends[upper] * (100 - percent) // (100 + percent))
-        if not apart:
-            continue  # such sets link only when equal
-        cuts = (np.arange(1, apart + 2, dtype=np.float64) * (2.0**64 / (apart + 2))).astype(np.uint64)
-        at = np.concatenate(([0], np.searchsorted(own, cuts), [len(own)]))
-        key = mixed(content[at[1:]] - content[at[:-1]] + mixed(np.arange(apart + 2, dtype=np.uint64) + np.uint64(upper << 32)))
-        filled = at[1:] > at[:-1]
-        keys.append(key if (~filled).sum() > 1 else key[filled])
-    return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
+    keep = len(own) + (-percent * len(own)) // 100 + 1
+    return own[np.argsort(counts[_places(own, len(counts))], kind="stable")[:keep]]
+
+
+def _places(own: np.ndarray, places: int) -> np.ndarray:
+    return (own >> np.uint64(65 - places.bit_length())).astype(np.int64)
 
 
 def _digest(own: np.ndarray, salt: np.uint64) -> int:
@@ -104,36 +87,56 @@ def document_digests(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, low long, high long")
 
 
-def segment_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """A row of ``key`` and ``low`` (the set's digest) for every segment key of every set.
+def shingle_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = COUNT_BITS) -> np.ndarray:
+    """How common shingles are, by the leading bits of their hash: an array of fixed size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, counts = WordHasher(), np.zeros(1 << bits, dtype=np.int64)
+        for batch in batches:
+            for own in _sets(batch.column(0), shingle_words, hasher):
+                np.add.at(counts, _places(own, len(counts)), 1)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(counts[filled])], names=["place", "n"])
+
+    found = docs.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << bits, dtype=np.int64)
+    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def candidate_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """A row of ``key``, ``low`` (the set's digest) and ``size`` for each of the rarest shingles of every set.
 
     A task passes each distinct set on once, so large groups of copies shrink
     before the shuffle.
     """
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, shingle_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, ends, seen = WordHasher(), size_bands(percent, 1 << 40), set()
-        keys, lows = [], []
+        hasher, seen = WordHasher(), set()
+        keys, lows, sizes = [], [], []
 
         def rows() -> pa.RecordBatch:
-            low = np.repeat(np.array(lows, dtype=np.int64), [len(k) for k in keys])
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(low)], names=["key", "low"])
+            times = [len(k) for k in keys]
+            columns = [np.concatenate(keys).view(np.int64), np.repeat(np.array(lows, np.int64), times), np.repeat(np.array(sizes, np.int32), times)]
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["key", "low", "size"])
 
         for batch in batches:
             for own in _sets(batch.column(0), shingle_words, hasher):
                 low = _digest(own, FIRST)
                 if len(own) and low not in seen:
                     seen.add(low)
-                    keys.append(_segment_keys(own, ends, percent))
+                    keys.append(rarest(own, counts.value, percent))
                     lows.append(low)
+                    sizes.append(len(own))
                     if len(keys) >= OUTPUT_SETS:
                         yield rows()
-                        keys.clear()
-                        lows.clear()
+                        for column in (keys, lows, sizes):
+                            column.clear()
         if keys:
             yield rows()
 
-    return docs.select("text").mapInArrow(run, "key long, low long")
+    return docs.select("text").mapInArrow(run, "key long, low long, size int")
 
 
 def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, marks: bool = False) -> DataFrame:
@@ -280,10 +283,13 @@ def similar_groups(
     classes = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")))
     copies = classes.where("members > 1").select(*same, "leader")
 
-    # Candidates: sets with a common key, each linked with the one before it.
+    # Candidates: sets with a common key, each linked with the next smaller one. Where that
+    # one is too small, all smaller ones are.
     texts = docs.where("doc_id is not null")
-    before = F.lag("low").over(Window.partitionBy("key").orderBy("low"))
-    pairs = segment_keys(texts, shingle_words, percent).withColumn("before", before).where("before < low")
+    by_size = Window.partitionBy("key").orderBy("size", "low")
+    keys = candidate_keys(texts, shingle_words, percent)
+    pairs = keys.withColumns({"before": F.lag("low").over(by_size), "smaller": F.lag("size").over(by_size)})
+    pairs = pairs.where((F.col("before") != F.col("low")) & (100 * F.col("smaller").cast("long") >= percent * F.col("size").cast("long")))
     families = connected_components(pairs.select(F.col("low").alias("a"), F.col("before").alias("b")))
     families = classes.join(families, F.col("low") == F.col("id")).select(F.col("leader").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
 

@@ -54,14 +54,23 @@ def texts():
     return out
 
 
-@pytest.mark.parametrize("block_sets", [512, 4])
-def test_groups_equal_all_pairs(spark, texts, block_sets):
+@pytest.mark.parametrize(("block_sets", "words", "percent"), [(512, 3, 90), (4, 3, 90), (16, 5, 80)])
+def test_groups_equal_all_pairs(spark, texts, block_sets, words, percent):
     ids = [7 * k % 1009 for k in range(len(texts))]
     docs = spark.createDataFrame(list(zip(ids, texts, ids)), "doc_id long, text string, family long").repartition(3)
-    rows = {r.doc_id: r for r in jaccard.similar_groups(docs, block_sets=block_sets).collect()}
-    sets = plain_sets(texts)
+    rows = {r.doc_id: r for r in jaccard.similar_groups(docs, shingle_words=words, percent=percent, block_sets=block_sets).collect()}
+    sets = plain_sets(texts, words)
     assert [rows[i].n_shingles for i in ids] == [len(s) for s in sets]
-    assert [rows[i].component_id for i in ids] == plain_groups(ids, sets)
+    assert [rows[i].component_id for i in ids] == plain_groups(ids, sets, percent)
+
+
+def test_linked_sets_share_a_rare_shingle():
+    pick = np.random.default_rng(5)
+    for size in (1, 2, 9, 10, 11, 57, 400):
+        counts = pick.integers(0, 4, 1 << 10)
+        own = np.unique(pick.integers(0, 1 << 64, size, dtype=np.uint64))
+        other = np.sort(pick.permutation(own)[: -(-9 * size // 10)])
+        assert np.intersect1d(jaccard.rarest(own, counts, 90), jaccard.rarest(other, counts, 90)).size
 
 
 def test_chained_near_copies_form_one_group(spark):
