@@ -37,6 +37,8 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 # Sets of one block of a family; a tile compares two blocks.
 BLOCK_SETS = 1024
+# Shingles from which a set counts as several, so that blocks of long texts stay small too.
+LONG_SET = 4096
 SIGNATURE_BITS = 2048
 # Sets after which a batch of results is handed on.
 OUTPUT_SETS = 500
@@ -159,9 +161,9 @@ def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, marks: bo
 def signatures(sets: list[np.ndarray], bits: int = SIGNATURE_BITS) -> np.ndarray:
     """Bitmaps of the sets, one row of 64-bit words each: a bit for each hash."""
     out = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    place = (mixed(np.concatenate(sets)) if len(row) else np.zeros(0, dtype=np.uint64)) % np.uint64(bits)
-    np.bitwise_or.at(out, (row, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    for own, marks in zip(sets, out, strict=True):
+        place = mixed(own) % np.uint64(bits)
+        np.bitwise_or.at(marks, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
     return out
 
 
@@ -212,11 +214,12 @@ def _with_blocks(families: DataFrame, percent: int, block_sets: int) -> DataFram
     the bands beside it only.
     """
     width = math.log(100 / percent) * 1.0001  # linked sets are one band apart at most
-    whole = families.groupBy("family").agg(F.count("*").alias("sets"))
+    sets = F.sum(F.ceil(F.col("n_shingles") / LONG_SET))
+    whole = families.groupBy("family").agg(sets.alias("sets"))
     families = families.join(whole, "family")
     band = F.when(F.col("sets") <= block_sets, F.lit(0)).otherwise(F.floor(F.log("n_shingles") / width)).cast("int")
     families = families.withColumn("band", band)
-    bands = families.groupBy("family", "band").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
+    bands = families.groupBy("family", "band").agg(F.ceil(sets / block_sets).cast("int").alias("blocks"))
     # A family has fewer than a hundred bands, whatever its number of sets.
     bands = bands.groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
     families = families.join(bands, "family")
