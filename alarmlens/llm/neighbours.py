@@ -3,9 +3,10 @@
 Centroids and the search's reach are fitted to a bounded sample; then every
 vector is indexed. A vector between several centroids goes to the list of each.
 A graph over the centroids, held in memory by each task, finds the lists near a
-vector. For a query these are all lists at most a certain ratio farther away
-than the nearest one; the ratio is the smallest that reached the wanted recall
-on the sample. Long lists are searched in blocks, so none has to fit a task.
+vector. The walk over it keeps a beam of near centroids open, so that it gets
+past one that is nearer than all its neighbours. A query's lists are all that
+are at most a certain ratio farther away than the nearest one; the ratio is the
+smallest with which the walk reached the wanted recall on the sample. Long lists are searched in blocks, so none has to fit a task.
 
 Vectors get one more component that makes all of them equally long. Distance
 order then equals the order of inner products, whatever the vectors' lengths.
@@ -13,6 +14,7 @@ order then equals the order of inner products, whatever the vectors' lengths.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,9 +29,16 @@ NEIGHBOURS = 20
 # Vectors that the index is fitted to, at most, and how many of them share a list.
 FIT_VECTORS = 20_000
 LIST_VECTORS = 400
+# Vectors of the sample whose neighbours are looked up to fit the ratio. Clustered ones miss together, so few would mislead.
+FIT_QUERIES = 1000
 # A vector joins up to so many lists, if they are hardly farther than its nearest.
 MOST_LISTS = 3
 BOUNDARY_RATIO = 1.15
+# Centroids that the walk over the graph keeps open at least.
+BEAM = 16
+# A ratio that takes in every list, and the least distance that ratios refer to.
+EVERY_LIST = 1e200
+LEAST_DISTANCE = 1e-12
 # Part of the true neighbours in the sample that the search has to reach.
 RECALL = 0.96
 # Vectors and queries compared at once.
@@ -49,33 +58,43 @@ class Index:
     def distances(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
         """Distance of each vector from the centroids met by a best-first walk over the graph.
 
-        The walk goes on while it meets centroids within ``ratio`` of the
-        nearest so far. Others keep an infinite distance.
+        The walk goes on while it has an open centroid that is one of the
+        ``BEAM`` nearest so far or within ``ratio`` of the nearest. Centroids
+        that it does not meet keep an infinite distance.
         """
         rows, found = np.arange(len(vectors)), np.full((len(vectors), len(self.centroids)), np.inf)
         done = np.zeros(found.shape, dtype=bool)
         next_to = np.zeros(len(vectors), dtype=np.int64)
+        beam = min(BEAM, len(self.centroids)) - 1
         while len(rows):
             near = self.graph[next_to]
-            gaps = vectors[rows, None, :] - self.centroids[near]
-            found[rows[:, None], near] = np.sqrt(np.einsum("ijk,ijk->ij", gaps, gaps))
+            row, place = np.nonzero(np.isinf(found[rows[:, None], near]))
+            row, new = rows[row], near[row, place]
+            gaps = vectors[row] - self.centroids[new]
+            found[row, new] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
             done[rows, next_to] = True
-            ahead = np.where(done, np.inf, found)
-            next_to = ahead.argmin(axis=1)
-            going = ahead[np.arange(len(found)), next_to] <= ratio * found.min(axis=1)
-            rows = np.flatnonzero(going)
-            next_to = next_to[rows]
+            met = found[rows]
+            ahead = np.where(done[rows], np.inf, met)
+            next_to, nearest = ahead.argmin(axis=1), ahead.min(axis=1)
+            reach = np.maximum(_reach(met, ratio), np.partition(met, beam, axis=1)[:, beam])
+            going = np.isfinite(nearest) & (nearest <= reach)
+            rows, next_to = rows[going], next_to[going]
         return found
 
     def lists(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Row and list for every list within ``ratio`` of a vector's nearest, the ``most`` nearest at most."""
         found = self.distances(vectors, ratio)
-        near = found <= ratio * found.min(axis=1, keepdims=True)
+        near = found <= _reach(found, ratio)[:, None]
         if most < found.shape[1]:
             near &= found <= np.partition(found, most - 1, axis=1)[:, most - 1 : most]
         return np.nonzero(near)
 
 
+def _reach(distances: np.ndarray, ratio: float) -> np.ndarray:
+    """The distance up to which lists count, for each row of distances."""
+    return ratio * np.maximum(distances.min(axis=1), LEAST_DISTANCE)
+
+
 def extended(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Vectors with the component that brings each to the length ``longest``."""
     rest = np.sqrt(np.maximum(longest**2 - np.einsum("ij,ij->i", vectors, vectors), 0))
@@ -90,15 +109,23 @@ def fit_index(vectors: np.ndarray, longest: float, neighbours: int = NEIGHBOURS)
     count = max(1, len(points) // LIST_VECTORS)
     centroids = points[pick.choice(len(points), count, replace=False)].copy()
     burden, parts = np.zeros(count), 1 + len(points) // 2_000
-    for _ in range(10):
-        own = np.concatenate(
+
+    def nearest(burden: np.ndarray) -> np.ndarray:
+        return np.concatenate(
             [((centroids**2).sum(axis=1) - 2 * part @ centroids.T + burden).argmin(axis=1) for part in np.array_split(points, parts)]
         )
+
+    for _ in range(10):
+        own = nearest(burden)
         sizes = np.bincount(own, minlength=count)
         burden += 0.02 * longest**2 * np.clip(sizes / (len(points) / count) - 1, -1, 1)
         sums = np.zeros_like(centroids)
         np.add.at(sums, own, points)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
+    # A query whose nearest list holds hardly a vector would find too few, so such lists are given up.
+    filled = np.bincount(nearest(np.zeros(count)), minlength=count) > neighbours
+    if filled.any():
+        centroids, count = centroids[filled], int(filled.sum())
     gaps = ((centroids[:, None, :] - centroids[None]) ** 2).sum(axis=2)
     graph = np.argsort(gaps, axis=1)[:, :16]
     # A ring keeps every centroid within reach of every other.
@@ -109,7 +136,7 @@ def fit_index(vectors: np.ndarray, longest: float, neighbours: int = NEIGHBOURS)
     member, of = index.lists(points, BOUNDARY_RATIO, MOST_LISTS)
     inside = np.zeros((len(points), count), dtype=bool)
     inside[member, of] = True
-    queries = pick.choice(len(points), min(len(points), 300), replace=False)
+    queries = pick.choice(len(points), min(len(points), FIT_QUERIES), replace=False)
     k = min(neighbours, len(points) - 1)
     if k < 1:
         return index
@@ -119,9 +146,18 @@ def fit_index(vectors: np.ndarray, longest: float, neighbours: int = NEIGHBOURS)
         nearness[query] = -np.inf
         best.append(np.argpartition(-nearness, k - 1)[:k])
     apart = np.sqrt(((points[queries][:, None, :] - centroids[None]) ** 2).sum(axis=2))
-    apart /= np.maximum(apart.min(axis=1, keepdims=True), 1e-12)
-    needed = np.where(inside[np.array(best)], apart[:, None, :], np.inf).min(axis=2)
-    return Index(centroids, graph, longest, float(np.quantile(needed, RECALL)) + 1e-6)
+    apart /= np.maximum(apart.min(axis=1, keepdims=True), LEAST_DISTANCE)
+    holding = inside[np.array(best)]
+    needed = np.where(holding, apart[:, None, :], np.inf).min(axis=2)
+
+    def recall(ratio: float) -> float:
+        asked, of = index.lists(points[queries], ratio, count)
+        searched = np.zeros((len(queries), count), dtype=bool)
+        searched[asked, of] = True
+        return float((holding & searched[:, None, :]).any(axis=2).mean())
+
+    ratios = [*(np.unique(needed) + 1e-6).tolist(), EVERY_LIST]
+    return Index(centroids, graph, longest, ratios[bisect_left(ratios, RECALL, key=recall)])
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

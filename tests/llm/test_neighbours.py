@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +39,21 @@ def test_few_or_no_vectors(spark):
     asks = F.col("vec_id") % 20 == 0
     assert sorted(tuple(r) for r in neighbours.nearest_neighbours(df, asks).collect()) == [(20, 1, 1, 1.0), (20, 2, 2, 1.0)]
     assert neighbours.nearest_neighbours(df.limit(0), asks).collect() == []
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_recall_on_many_clusters(spark, seed):
+    """With 50 lists in tight clusters, the nearest centroid can lie behind farther ones."""
+    pick = np.random.default_rng(seed)
+    centres = pick.normal(size=(50, 64))
+    points = centres[pick.integers(50, size=20_000)] + 0.1 * pick.normal(size=(20_000, 64))
+    schema = "vec_id long, embedding array<double>"
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(points)), "embedding": list(points)}), schema)
+    got = neighbours.nearest_neighbours(df, F.col("vec_id") % 100 == 0).toPandas()
+    hits = 0
+    for query, own in got.groupby("query_id"):
+        exact = points @ points[query]
+        exact[query] = -np.inf
+        hits += len(set(np.argsort(-exact)[:20]) & set(own.vec_id))
+    assert len(got) == 20 * 200
+    assert hits / (20 * 200) >= 0.9
