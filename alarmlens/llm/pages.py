@@ -2,8 +2,9 @@
 
 The standard library's parser streams a page's tags and texts. Texts between
 block elements become lines. Menus, footers, forms, adverts and the like are
-left out by their element or by the words of their class and id. Each other
-line has a text-to-tag ratio; smoothed by a Gaussian and cut by a threshold,
+left out by their element or by the words of their class and id, unless these
+words stand on an element around the article or most of the text. Elements end
+where HTML ends them, also without an end tag. Each other line has a text-to-tag ratio; smoothed by a Gaussian and cut by a threshold,
 the ratios point to the content lines. The content region is the element that
 holds them: the article, if there is one, else the smallest with most of their
 text. Every line of that region belongs to the result.
@@ -12,6 +13,7 @@ text. Every line of that region belongs to the result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,16 +28,30 @@ BLOCKS = REGIONS | frozenset(
 )
 # Elements without article text. A header counts as one outside an article only.
 SKIPPED = frozenset("head nav footer aside form script style noscript template iframe svg button select textarea dialog menu".split())
+# Start tags that end an open element without its end tag: which ones, and the elements that shield them.
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "table"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl", "table"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    "tr": ({"tr"}, {"table"}),
+}
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|cookies?|consent|notices?|sidebar|menu|nav|navbar|"
     r"navigation|breadcrumbs?|footer|header|comments?|replies|disqus|share|social|related|newsletter|subscribe|popup|modal|login)(?:$|[\s_-])"
 )
-# Spread of the smoothing in lines, and part of the region's text that must be inside.
+# Spread of the smoothing in lines, and part of a page's text that counts as nearly all.
 SPREAD = 1.0
 MOST_TEXT = 0.8
+# Words such as has-sidebar tell what is in or near an element, not what it is.
+_MENTIONS = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S*")
+_HIDDEN = -1
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
+# Elements that end an open paragraph.
+_STRUCTURE = BLOCKS | SKIPPED - frozenset("script style noscript template iframe svg button select textarea".split()) | {"header"}
+
 
 class _Lines(HTMLParser):
     """Collects the lines of a page, each with its tags and the regions around it."""
@@ -43,42 +59,75 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.articles: set[int] = set()
-        self._open: list[tuple[str, int]] = []  # regions around the current place
-        self._skipped: list[str] = []  # the element left out, and equal ones inside it
+        self.articles: dict[int, tuple[int, ...]] = {}  # each with the regions around it
+        self.named: list[int] = []  # regions to leave out by their names
+        self._open: list[tuple[str, int]] = []  # elements around the current place; a region has a number
+        self._hidden = 0  # how many of them are left out for certain
         self._text: list[str] = []
         self._tags = self._regions = 0
 
+    def _around(self) -> tuple[int, ...]:
+        return tuple(region for _, region in self._open if region > 0)
+
+    def _find(self, tags: set[str], shields: set[str] | frozenset[str]) -> int:
+        """Place of the innermost open element of ``tags`` that no shield lies in, or -1."""
+        for place in range(len(self._open) - 1, -1, -1):
+            tag = self._open[place][0]
+            if tag in tags:
+                return place
+            if tag in shields:
+                break
+        return -1
+
+    def _end(self, start: int, stop: int | None = None) -> None:
+        """End the open elements from ``start`` on, or up to ``stop``."""
+        regions = [region for _, region in self._open[start:stop]]
+        if any(regions):
+            self._end_line()
+        self._hidden -= regions.count(_HIDDEN)
+        del self._open[start:stop]
+
     def _end_line(self) -> None:
         if self._text:
             text = _SPACE.sub(" ", "".join(self._text)).strip(" ")
             if text:
-                self.lines.append((text, max(1, self._tags), tuple(region for _, region in self._open)))
+                self.lines.append((text, max(1, self._tags), self._around()))
                 self._tags = 0
             self._text = []
 
+    def _end_implied(self, tag: str) -> None:
+        if self._open and self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end(len(self._open) - 1)
+        if tag in _STRUCTURE and (place := self._find({"p"}, _STRUCTURE)) >= 0:
+            self._end(place)
+        if tag in IMPLIED_ENDS and (place := self._find(*IMPLIED_ENDS[tag])) >= 0:
+            self._end(place)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipped:
-            if tag == self._skipped[0]:
-                self._skipped.append(tag)
-            return
-        in_article = any(region in self.articles for _, region in self._open)
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        skip = tag in SKIPPED or tag == "header" and not in_article
-        if skip or names and tag not in ("body", "article", "main") and tag not in VOID and SKIPPED_NAMES.search(names):
-            self._end_line()
-            self._skipped = [tag]
-            return
-        self._tags += 1
-        if tag in BLOCKS:
-            self._end_line()
-            if tag in REGIONS:
-                self._regions += 1
-                self._open.append((tag, self._regions))
-                if tag in ("article", "main"):
-                    self.articles.add(self._regions)
-        elif tag == "br" and self._text:
-            self._text.append(" ")
+        self._end_implied(tag)
+        region = 0
+        if not self._hidden:
+            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+            named = names and tag not in ("html", "body", "article", "main") and tag not in VOID
+            if tag in SKIPPED or tag == "header" and self.articles.keys().isdisjoint(self._around()):
+                self._end_line()
+                self._hidden, region = 1, _HIDDEN
+            else:
+                named = bool(named and SKIPPED_NAMES.search(_MENTIONS.sub("", names)))
+                if tag in BLOCKS or named:
+                    self._end_line()
+                elif tag == "br" and self._text:
+                    self._text.append(" ")
+                self._tags += 1
+                if tag in REGIONS or named:
+                    self._regions += 1
+                    region = self._regions
+                    if named:
+                        self.named.append(region)
+                    if tag in ("article", "main"):
+                        self.articles[region] = self._around()
+        if tag not in VOID:
+            self._open.append((tag, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,18 +135,16 @@ class _Lines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped:
-            if tag == self._skipped[0]:
-                self._skipped.pop()
-            return
-        if tag in BLOCKS:
+        if tag in BLOCKS and not self._hidden:
             self._end_line()
-            if any(tag == name for name, _ in self._open):
-                while self._open.pop()[0] != tag:
-                    pass
+        place = self._find({tag}, frozenset())
+        if place >= 0:
+            # The end tag of an inline element does not end the blocks in it.
+            alone = tag not in _STRUCTURE and any(name in _STRUCTURE for name, _ in self._open[place + 1 :])
+            self._end(place, place + 1 if alone else None)
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped:
+        if not self._hidden:
             self._text.append(data)
 
     def close(self) -> None:
@@ -129,12 +176,37 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= threshold
 
 
+def _left_out(parser: _Lines) -> set[int]:
+    """The regions to leave out by name: all but those around the article or most of the text."""
+    left = set(parser.named)
+    if not left:
+        return left
+    sizes: Counter[int] = Counter()
+    for text, _, regions in parser.lines:
+        for region in (0, *regions):
+            sizes[region] += len(text)
+    article: Counter[int] = Counter()  # text of the largest article in each region
+    for region, around in parser.articles.items():
+        for outer in around:
+            article[outer] = max(article[outer], sizes[region])
+    for region in parser.named:
+        if article[region] or 2 * sizes[region] > sizes[0]:
+            outside = [(len(text), regions) for text, _, regions in parser.lines if left.isdisjoint(regions)]
+            # Long comments below an article do not make it one of them.
+            in_article = any(not parser.articles.keys().isdisjoint(regions) for _, regions in outside)
+            most = MOST_TEXT if in_article else 0.5
+            if sizes[region] > most * sizes[0] or not in_article and article[region] > sum(size for size, _ in outside):
+                left.discard(region)
+    return left
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, a block for each line; empty if there is none."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = parser.lines
+    left = _left_out(parser)
+    lines = [line for line in parser.lines if left.isdisjoint(line[2])]
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines], dtype=float)

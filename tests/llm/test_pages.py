@@ -29,3 +29,26 @@ def test_odd_pages(spark):
     assert [rows[k].text for k in range(7)] == ["", "", "", "just text", "", "a\nb", ""]
     assert rows[7].text == main_text(ARTICLE)
     assert all(r.n_chars == len(r.text) for r in rows.values())
+
+
+WORDS = "Plain words make up this rather long line of text. " * 5
+
+
+def test_names_on_a_wrapper_do_not_drop_the_article():
+    body = f"<p>{WORDS}</p><p>{WORDS}</p>"
+    want = "\n".join([WORDS.strip()] * 2)
+    aside = '<div class="sidebar">Links</div>'
+    for names in ("content has-sidebar", "no-sidebar", "page sidebar", "header"):
+        assert main_text(f'<div class="{names}"><article>{body}</article>{aside}</div>') == want
+        assert main_text(f'<main><div class="{names}"><article>{body}</article>{aside}</div></main>') == want
+        assert main_text(f'<section class="{names}">{body}{aside}</section>') == want
+    comments = f'<section class="comments"><article>{WORDS * 2}</article></section>'
+    assert main_text(f"<article>{body}{comments}</article>") == want
+    assert main_text(f"<div>{body}</div>{comments.replace(WORDS * 2, WORDS)}") == want
+
+
+def test_left_out_elements_end_without_end_tags():
+    assert main_text(f'<article><p class="notice">Note<p>{WORDS}<p>{WORDS}</article>') == "\n".join([WORDS.strip()] * 2)
+    assert main_text(f'<article><ul><li class="ad">Buy<li>{WORDS}</ul><p>end</article>') == f"{WORDS.strip()}\nend"
+    assert main_text(f'<article><div><p class="notice">Note</div>{WORDS}</article>') == WORDS.strip()
+    assert main_text(f"<html><head><title>T</title><body><p>{WORDS}") == WORDS.strip()
