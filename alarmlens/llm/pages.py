@@ -4,10 +4,11 @@ The standard library's parser streams a page's tags and texts. Texts between
 block elements become lines. Menus, footers, forms, adverts and the like are
 left out by their element or by the words of their class and id, unless these
 words stand on an element around the article or most of the text. Elements end
-where HTML ends them, also without an end tag. Each other line has a text-to-tag ratio; smoothed by a Gaussian and cut by a threshold,
-the ratios point to the content lines. The content region is the element that
-holds them: the article, if there is one, else the smallest with most of their
-text. Every line of that region belongs to the result.
+where HTML ends them, also without an end tag. Each other line has a
+text-to-tag ratio; smoothed by a Gaussian and cut by a threshold, the ratios
+point to the content lines. The content region is the element that holds them:
+the article, if there is one, else the smallest with all that are more than
+links. Every line of that region belongs to the result.
 """
 
 from __future__ import annotations
@@ -54,16 +55,17 @@ _STRUCTURE = BLOCKS | SKIPPED - frozenset("script style noscript template iframe
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page, each with its tags and the regions around it."""
+    """Collects the lines of a page, each with its tags, the regions around it, and whether it is links only."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.articles: dict[int, tuple[int, ...]] = {}  # each with the regions around it
         self.named: list[int] = []  # regions to leave out by their names
         self._open: list[tuple[str, int]] = []  # elements around the current place; a region has a number
         self._hidden = 0  # how many of them are left out for certain
         self._text: list[str] = []
+        self._links = True
         self._tags = self._regions = 0
 
     def _around(self) -> tuple[int, ...]:
@@ -91,9 +93,9 @@ class _Lines(HTMLParser):
         if self._text:
             text = _SPACE.sub(" ", "".join(self._text)).strip(" ")
             if text:
-                self.lines.append((text, max(1, self._tags), self._around()))
+                self.lines.append((text, max(1, self._tags), self._around(), self._links))
                 self._tags = 0
-            self._text = []
+            self._text, self._links = [], True
 
     def _end_implied(self, tag: str) -> None:
         if self._open and self._open[-1][0] == "head" and tag not in IN_HEAD:
@@ -146,6 +148,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._text.append(data)
+            self._links = self._links and (data.isspace() or any(tag == "a" for tag, _ in self._open))
 
     def close(self) -> None:
         # A tag that the page's end cuts off is not text.
@@ -156,7 +159,7 @@ class _Lines(HTMLParser):
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
-    """True for lines whose smoothed text-to-tag ratio lies in the upper of two clusters.
+    """True for lines whose text-to-tag ratio, smoothed or their own, lies in the upper of two clusters.
 
     The threshold starts at the mean and moves to the middle of both clusters'
     means. Lines with nearly equal ratios are one cluster, and all are content.
@@ -173,7 +176,7 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
         if abs(moved - threshold) < 1e-6:
             break
         threshold = moved
-    return smooth >= threshold
+    return (smooth >= threshold) | (ratios >= threshold)
 
 
 def _left_out(parser: _Lines) -> set[int]:
@@ -182,7 +185,7 @@ def _left_out(parser: _Lines) -> set[int]:
     if not left:
         return left
     sizes: Counter[int] = Counter()
-    for text, _, regions in parser.lines:
+    for text, _, regions, _ in parser.lines:
         for region in (0, *regions):
             sizes[region] += len(text)
     article: Counter[int] = Counter()  # text of the largest article in each region
@@ -191,7 +194,7 @@ def _left_out(parser: _Lines) -> set[int]:
             article[outer] = max(article[outer], sizes[region])
     for region in parser.named:
         if article[region] or 2 * sizes[region] > sizes[0]:
-            outside = [(len(text), regions) for text, _, regions in parser.lines if left.isdisjoint(regions)]
+            outside = [(len(text), regions) for text, _, regions, _ in parser.lines if left.isdisjoint(regions)]
             # Long comments below an article do not make it one of them.
             in_article = any(not parser.articles.keys().isdisjoint(regions) for _, regions in outside)
             most = MOST_TEXT if in_article else 0.5
@@ -209,20 +212,22 @@ def main_text(html: str | None) -> str:
     lines = [line for line in parser.lines if left.isdisjoint(line[2])]
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], dtype=float)
-    content = content_lines(sizes / np.array([tags for _, tags, _ in lines]))
-    inside: dict[int, float] = {0: 0.0}
-    for (_, _, regions), size, chosen in zip(lines, sizes.tolist(), content.tolist(), strict=True):
+    sizes = np.array([len(text) for text, _, _, _ in lines], dtype=float)
+    content = content_lines(sizes / np.array([tags for _, tags, _, _ in lines]))
+    inside, prose = Counter({0: 0.0}), Counter({0: 0.0})
+    for (_, _, regions, links), size, chosen in zip(lines, sizes.tolist(), content.tolist(), strict=True):
         if chosen:
             for region in (0, *regions):
-                inside[region] = inside.get(region, 0.0) + size
+                inside[region] += size
+                # A menu beside long lines looks like content, but does not widen the region.
+                prose[region] += 0.0 if links else size
     # Regions are numbered in page order, so an inner one has the greater number.
     articles = [region for region in inside if region in parser.articles]
     if articles:
         best = max(articles, key=lambda region: (inside[region], region))
     else:
-        best = max(region for region, size in inside.items() if size >= MOST_TEXT * inside[0])
-    return "\n".join(text for text, _, regions in lines if best in (0, *regions))
+        best = max(region for region, size in prose.items() if size == prose[0])
+    return "\n".join(text for text, _, regions, _ in lines if best in (0, *regions))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -52,3 +52,8 @@ def test_left_out_elements_end_without_end_tags():
     assert main_text(f'<article><ul><li class="ad">Buy<li>{WORDS}</ul><p>end</article>') == f"{WORDS.strip()}\nend"
     assert main_text(f'<article><div><p class="notice">Note</div>{WORDS}</article>') == WORDS.strip()
     assert main_text(f"<html><head><title>T</title><body><p>{WORDS}") == WORDS.strip()
+
+
+def test_an_introduction_beside_the_main_block_stays():
+    page = f'<div><a>menu</a></div><div><h1>Title</h1><p>{WORDS}</p><div>{f"<p>{WORDS}</p>" * 8}</div></div>'
+    assert main_text(page) == "\n".join(["Title", *[WORDS.strip()] * 9])
