@@ -4,7 +4,9 @@ Two histograms describe a document: its characters by class, and its words by
 common word of a few languages. References come from the corpus itself: the
 same histograms summed over all documents of a language. A document fails when
 the Jensen-Shannon distance of its characters, or of its words, from the
-nearest reference is too large. Short documents have noisy histograms, so each
+nearest reference is too large. Documents in a language without common words
+here are compared by characters alone, with their own language's reference;
+those of no known language are not compared. Short documents have noisy histograms, so each
 distance is used from a number of words on.
 """
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from alarmlens.llm.words import WordHasher, mixed, word_slices
 
-# Frequent words of each language that references are made for.
+# Frequent words of each language that has a reference for words.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it was on are as with be by this from at or an not have but",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus",
@@ -97,14 +99,20 @@ def distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
     return np.where(histograms.sum(axis=1) > 0, least, 0.0)
 
 
-def _by_kind(references: dict[str, list[list[int]]]) -> list[np.ndarray]:
-    return [np.array([both[k] for both in references.values()], dtype=float) for k in (0, 1)]
+def _far(both: tuple[np.ndarray, np.ndarray], langs: np.ndarray, references: dict[str, list[list[int]]]) -> list[np.ndarray]:
+    """Distances of texts by characters and by words; 0 where the language has no reference."""
+    far = [np.zeros(len(langs)), np.zeros(len(langs))]
+    worded = np.array([lang in COMMON_WORDS for lang in langs], dtype=bool)
+    groups = [(worded, [own for lang, own in references.items() if lang in COMMON_WORDS], (0, 1))]
+    groups += [(langs == lang, [references[lang]], (0,)) for lang in set(langs[~worded]) & references.keys()]
+    for rows, near, kinds in groups:
+        for kind in kinds:
+            far[kind][rows] = distances(both[kind][rows], np.array([own[kind] for own in near], dtype=float))
+    return far
 
 
 def _summed(docs: DataFrame, references: dict[str, list[list[int]]]) -> dict[str, list[list[int]]]:
     """Histograms of ``docs`` (``text``, ``lang``) summed by language, near ``references`` if there are any."""
-    near = _by_kind(references)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms, sums = Histograms(), {}
         for batch in batches:
@@ -112,9 +120,10 @@ def _summed(docs: DataFrame, references: dict[str, list[list[int]]]) -> dict[str
             for words in word_slices(batch.column(0)):
                 both = histograms(words)[:2]
                 counts = words.counts >= MIN_WORDS
-                for histogram, known, most in zip(both, near, REFERENCE_DISTANCES, strict=True):
-                    counts &= distances(histogram, known) <= most
-                own = np.where(counts, langs[words.first : words.first + len(words.counts)], None)
+                own = langs[words.first : words.first + len(words.counts)]
+                for far, most in zip(_far(both, own, references), REFERENCE_DISTANCES, strict=True):
+                    counts &= far <= most
+                own = np.where(counts, own, None)
                 for lang in set(own) - {None}:
                     sums[lang] = sums.get(lang, 0) + np.concatenate([x[own == lang].sum(axis=0) for x in both])
         rows = [(lang, place, n) for lang, both in sums.items() for place, n in enumerate(both.tolist())]
@@ -132,11 +141,10 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     """Summed histograms of the documents of each known language.
 
     All documents count at first, then those near these first references, so
-    that junk does not shape them. There are as many references as languages
-    in ``COMMON_WORDS``, whatever the size of the corpus. Rows of other
-    languages, or none, are left out.
+    that junk does not shape them. There are as many references as languages,
+    whatever the size of the corpus. Rows without a language are left out.
     """
-    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(F.col("lang").isin(*COMMON_WORDS))
+    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(F.col("lang").isNotNull())
     return _summed(docs, _summed(docs, {}))
 
 
@@ -177,11 +185,11 @@ MEASURES = {
 }
 
 
-def _measured(texts: pa.Array, references: dict[str, list[list[int]]], histograms: Histograms) -> dict[str, np.ndarray]:
+def _measured(texts: pa.Array, langs: pa.Array, references: dict[str, list[list[int]]], histograms: Histograms) -> dict[str, np.ndarray]:
     """All measures of a column of texts."""
     out: dict[str, list[np.ndarray]] = {name: [] for name in MEASURES}
     symbols = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
-    by_kind = _by_kind(references)
+    lang_of = np.array(langs.to_pylist(), dtype=object)
     for words in word_slices(texts):
         characters, common, hashes = histograms(words)
         first = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
@@ -190,7 +198,7 @@ def _measured(texts: pa.Array, references: dict[str, list[list[int]]], histogram
         ends = np.cumsum(words.counts)
         repeated = _repeated_words(hashes, words.counts)
         failed = (words.counts < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words.counts)
-        far = [distances(x, reference) for x, reference in zip((characters, common), by_kind, strict=True)]
+        far = _far((characters, common), lang_of[words.first : words.first + len(words.counts)], references)
         odd = (far[0] > MAX_CHARACTER_DISTANCE) & (words.counts >= MIN_WORDS_FOR_CHARACTERS)
         odd |= (far[1] > MAX_WORD_DISTANCE) & (words.counts >= MIN_WORDS_FOR_WORDS)
         rows = texts.slice(words.first, len(words.counts)).to_pylist()
@@ -214,7 +222,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``base_failed`` marks documents with fewer than 50 words, or with more
     than half of their words in repeated windows of three. ``kept`` is false
-    for them and for documents far from every language's reference. A null
+    for them and for documents far from the references of their language. A null
     text has no words and fails.
     """
     references = language_references(docs, text_col, lang_col)
@@ -223,11 +231,11 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         histograms = Histograms()
         for batch in batches:
             if batch.num_rows:
-                measures = _measured(batch.column(1), references, histograms)
+                measures = _measured(batch.column(1), batch.column(2), references, histograms)
                 columns = [batch.column(0), *[pa.array(values) for values in measures.values()]]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *measures])
 
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     schema = ", ".join(f"{name} {kind}" for name, kind in MEASURES.items())
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
 
@@ -235,12 +243,12 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents that pass, with all their columns."""
     references = language_references(docs, text_col, lang_col)
-    place = docs.columns.index(text_col)
+    text, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms = Histograms()
         for batch in batches:
             if batch.num_rows:
-                yield batch.filter(pa.array(_measured(batch.column(place), references, histograms)["kept"]))
+                yield batch.filter(pa.array(_measured(batch.column(text), batch.column(lang), references, histograms)["kept"]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -48,3 +48,17 @@ def test_counts_and_verdicts(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(len(clean)))
     assert quality.keep_good(docs).columns == docs.columns
     assert quality.quality_report(docs.limit(0)).collect() == []
+
+
+def test_clean_texts_of_other_scripts_are_kept(spark):
+    """Made-up words in Cyrillic and Greek letters, beside English ones, with and without a language."""
+    pick = random.Random(4)
+
+    def text(letters: str) -> str:
+        return " ".join("".join(pick.choices(letters, k=pick.randint(2, 9))) for _ in range(300)) + "."
+
+    rows = [(text("абвгдежзиклмнопрстуя"), "ru") for _ in range(40)] + [(text("αβγδεζηθικλμνοπρστυ"), lang) for lang in ("el", None)]
+    junk = re.sub(" ", " &&& ### ", text("абвгдежзиклмнопрстуя"))
+    rows += [(prose(pick, "en", 300), "en") for _ in range(9)] + [(junk, "ru")]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(len(rows) - 1))
