@@ -116,15 +116,42 @@ def window_entropy(token: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.arrays_zip(letters.alias("new"), behind.alias("old")), state, step, lambda end: end["best"])
 
 
+def _known(token: Column, allowed: Sequence[str]) -> Column:
+    known = F.lit(False)
+    for pattern in allowed:
+        known = known | token.rlike(pattern)
+    return known
+
+
 def _looks_random(token: Column, allowed: Sequence[str]) -> Column:
     """True when no allow-list pattern explains the token and its class's bound is reached."""
     bound = F.lit(99.0)
     for pattern, bits in reversed(CLASS_BITS):
         bound = F.when(token.rlike(pattern), F.lit(bits)).otherwise(bound)
-    known = F.lit(False)
-    for pattern in allowed:
-        known = known | token.rlike(pattern)
-    return F.when(known, F.lit(False)).otherwise(window_entropy(token) >= bound)
+    return F.when(_known(token, allowed), F.lit(False)).otherwise(window_entropy(token) >= bound)
+
+
+def _uncovered(token: Column, allowed: Sequence[str]) -> Column:
+    """Parts of a token, at least a window long, that no span of ``base`` covers.
+
+    A token that an allow-list pattern explains as a whole has none.
+    """
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+
+    def with_part(state: Column, end: Column) -> Column:
+        start = state["at"]
+        # Separators before a part would hide it from the allow-list.
+        value = F.regexp_replace(F.substring(token["value"], start - token["start"] + 1, end - start), "^[-_/=+]+", "")
+        part = F.array(F.struct(start.alias("start"), end.alias("end"), value.alias("value")))
+        return F.when(end - start >= WINDOW, F.concat(state["parts"], part)).otherwise(state["parts"])
+
+    def step(state: Column, span: Column) -> Column:
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), with_part(state, span["start"]).alias("parts"))
+
+    touching = F.filter("base", lambda b: (b["start"] < token["end"]) & (b["end"] > token["start"]))
+    start = F.struct(token["start"].alias("at"), none.alias("parts"))
+    parts = F.aggregate(touching, start, step, lambda state: with_part(state, token["end"]))
+    return F.when(F.size(touching) == 0, F.array(token)).when(_known(token["value"], allowed), none).otherwise(parts)
 
 
 def _span(kind: str):
@@ -138,7 +165,7 @@ def with_secret_spans(df: DataFrame, text: str = "text", allowed: Sequence[str]
 
     Both are arrays of structs (start, rank, end, kind), ordered by start and
     then by the order of ``KINDS``. ``base`` holds the pattern kinds alone,
-    ``spans`` also the random-looking tokens that no pattern span touches.
+    ``spans`` also the random-looking tokens, or what pattern spans leave of them.
     Columns of these two names, or ``tokens``, are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -149,11 +176,8 @@ def with_secret_spans(df: DataFrame, text: str = "text", allowed: Sequence[str]
     )
     df = df.withColumns({"base": F.array_sort(base), "tokens": _located(whole, CANDIDATE)})
 
-    def is_new(token: Column) -> Column:
-        touched = F.exists("base", lambda b: (b["start"] < token["end"]) & (b["end"] > token["start"]))
-        return F.when(touched, F.lit(False)).otherwise(_looks_random(token["value"], allowed))
-
-    added = F.transform(F.filter("tokens", is_new), _span("entropy"))
+    df = df.withColumn("tokens", F.flatten(F.transform("tokens", lambda token: _uncovered(token, allowed))))
+    added = F.transform(F.filter("tokens", lambda token: _looks_random(token["value"], allowed)), _span("entropy"))
     return df.withColumn("spans", F.array_sort(F.concat("base", added))).drop("tokens")
 
 
