@@ -66,6 +66,17 @@ def test_critical_alerts_stream(spark, sf_mid):
     assert alerts.where(F.col("alarm_count") <= 5).count() == 0
 
 
+def test_critical_alerts_do_not_depend_on_the_split(spark, sf_mid, scratch_dir):
+    src, alerts = os.path.join(scratch_dir, "emissions"), os.path.join(scratch_dir, "alerts")
+    tables.window_results(spark, sf_mid).repartition(4).write.parquet(src)
+    stream = spark.readStream.schema(WINDOW_RESULTS_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    result_streams.run_critical_alerts(stream, alerts, os.path.join(scratch_dir, "ck"))
+    keys = ["bucket_start", "datapoint_id", "station_id", "alarm_id"]
+    got = spark.read.parquet(alerts)
+    assert got.select("batch_id").distinct().count() > 1
+    assert _same(got.select(*keys), result_streams.critical_alerts_stream(spark, sf_mid).select(*keys))
+
+
 def test_breach_stream_equals_table(spark, sf_mid):
     got = breach.breach_avg_stream(spark, sf_mid)
     ok = with_parsed(tables.alarm_messages(spark, sf_mid)).where(F.col("status") == "ok")
