@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmlens.llm import jaccard, mixing, neighbours, pages, pieces, quality, secrets, toxicity, urls
+from alarmlens.llm import jaccard, mixing, neighbours, pages, pieces, quality, secrets, toxicity, urls, vectors
 from alarmlens.sources.tables import read_table, spread
 
 # Which hosts and sections to crawl. The longest fitting rule wins.
@@ -86,6 +86,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.95, whatever their labels."""
+    return vectors.near_duplicate_vectors(spread(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "vec_id"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page, by rule or by the record of similar addresses."""
     return urls.filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
