@@ -14,8 +14,9 @@ The counting streams, over JSON alarm messages landing in a folder:
     python -m alarmlens stream --route equipment --messages /landing --bindings /data/alarms --out /out/eq
 
 Event time with the count-based watermark and late output by default;
-``--processing-time`` counts in windows of the wall clock instead, and
-``--available-now`` processes what has landed and stops.
+``--processing-time`` counts in windows of the wall clock instead. Messages are
+Parquet files of the message table, or with ``--text`` plain JSON lines. The job
+runs until stopped, or with ``--available-now`` until it has read what has landed.
 """
 
 from __future__ import annotations
@@ -48,23 +49,24 @@ def _run(args) -> None:
 
 
 def _stream(args) -> None:
+    from alarmlens.operators.routing import default_bindings
     from alarmlens.sources import tables
     from alarmlens.sources.messages import read_alarm_stream
-    from alarmlens.streaming import counts
+    from alarmlens.sources.text import read_text_stream
+    from alarmlens.streaming import clock, counts
 
     spark = _session(args)
     options = {"maxFilesPerTrigger": str(args.max_files)} if args.max_files else {}
-    messages = read_alarm_stream(spark, args.messages, **options)
+    messages = read_text_stream(spark, args.messages, **options) if args.text else read_alarm_stream(spark, args.messages, **options)
     routes = None if args.route == "all" else (args.route,)
+    bindings = tables.bindings(spark, args.bindings) if args.bindings else default_bindings(spark)
+    run, start = counts.run_exact_count_stream, counts.start_exact_count_stream
     if args.processing_time:
-        counts.run_processing_time_stream(messages, args.out, routes=routes)
-        return
-    bindings = tables.bindings(spark, args.bindings)
+        run, start = clock.run_counts, clock.start_counts
     if args.available_now:
-        counts.run_exact_count_stream(messages, bindings, args.out, routes)
-        return
-    query = counts.start_exact_count_stream(messages, bindings, args.out, routes, every=args.every)
-    query.awaitTermination()
+        run(messages, bindings, args.out, routes=routes)
+    else:
+        start(messages, bindings, args.out, routes=routes, every=args.every).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -83,7 +85,8 @@ def main(argv: list[str] | None = None) -> None:
     stream = sub.add_parser("stream", help="run a counting stream over landing JSON messages")
     stream.add_argument("--route", choices=("equipment", "power_grid", "battery", "all"), default="all")
     stream.add_argument("--messages", required=True, help="folder where message files land")
-    stream.add_argument("--bindings", help="folder holding the bindings table")
+    stream.add_argument("--text", action="store_true", help="the files hold plain JSON text, one message per line")
+    stream.add_argument("--bindings", help="folder holding the bindings table, if not the built-in ones")
     stream.add_argument("--out", required=True, help="folder for results, late output, quarantine and state")
     stream.add_argument("--every", default="10 seconds", help="trigger interval")
     stream.add_argument("--max-files", type=int, help="files per micro-batch")
@@ -92,8 +95,6 @@ def main(argv: list[str] | None = None) -> None:
     stream.set_defaults(handler=_stream)
 
     args = parser.parse_args(argv)
-    if args.command == "stream" and not args.processing_time and not args.bindings:
-        parser.error("--bindings is required for event-time streams")
     args.handler(args)
 
 

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alarmlens.functions.time import format_event_time, parse_event_time
-from alarmlens.schema import JSON_FIELDS, PRESETS
+from alarmlens.schema import JSON_FIELDS, NUMBER, PRESETS
 
 # Fields read from an alarm message; ``isActive`` is accepted for ``active``.
 _RAW_FIELDS = [name for name, _ in JSON_FIELDS] + ["isActive"]
-_RAW_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in _RAW_FIELDS]
-    + [T.StructField("_corrupt", T.StringType())]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+# The JSON reader stops after the first complete value. A message is therefore
+# read as the first element of a list that this mark ends: text behind the
+# message breaks the list, ends it early or adds elements.
+_END = "endOfMessage"
+_RAW_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*_RAW_FIELDS, _END]]))
 
 # Numeric field -> Spark type.
 _NUMERIC = {
@@ -37,77 +37,30 @@ def _boolean(text: Column) -> Column:
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
-def parse_alarm_payload(payload: Column | str) -> Column:
-    """Parse one JSON alarm message into a struct with a ``status``.
+def parse_alarm_frame(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add ``status`` and the typed alarm columns to a frame of messages.
 
-    ``status`` is ``malformed`` when the text is empty, not a JSON object,
+    ``status`` is ``malformed`` when the text is empty, not one JSON object,
     broken, or a field cannot be read as its type (a non-time ``eventTime``
     included); all typed fields are then null. It is ``null_time`` when
     ``eventTime`` is missing or null, and ``ok`` otherwise. Missing or null
     numbers read as 0 and a missing flag as false; unknown fields are ignored.
-    """
-    p = F.col(payload) if isinstance(payload, str) else payload
-    raw = F.from_json(p, _RAW_SCHEMA, _JSON_OPTIONS)
-    is_object = F.coalesce(F.json_object_keys(p).isNotNull(), F.lit(False))
-    bad_parts = [raw["_corrupt"].isNotNull()]
-    typed = {}
-    for name, type_name in _NUMERIC.items():
-        text = raw[name]
-        value = text.try_cast(type_name)
-        bad_parts.append(text.isNotNull() & value.isNull())
-        zero = F.lit(0).cast(type_name)
-        typed[name] = F.coalesce(value, zero)
-    active_text = F.coalesce(raw["active"], raw["isActive"])
-    active = _boolean(active_text)
-    bad_parts.append(active_text.isNotNull() & active.isNull())
-    time_text = raw["eventTime"]
-    event_time = parse_event_time(time_text)
-    bad_parts.append(time_text.isNotNull() & event_time.isNull())
-    any_bad = F.lit(False)
-    for part in bad_parts:
-        any_bad = any_bad | F.coalesce(part, F.lit(False))
-    malformed = ~is_object | raw.isNull() | any_bad
-    status = (
-        F.when(malformed, F.lit("malformed"))
-        .when(event_time.isNull(), F.lit("null_time"))
-        .otherwise(F.lit("ok"))
-    )
-
-    def keep(c: Column) -> Column:
-        return F.when(~malformed, c)
 
-    return F.struct(
-        status.alias("status"),
-        keep(typed["stationId"]).alias("station_id"),
-        keep(typed["dataPointId"]).alias("datapoint_id"),
-        keep(typed["alarmId"]).alias("alarm_id"),
-        keep(event_time).alias("event_time"),
-        keep(typed["value"]).alias("value"),
-        keep(typed["valueThreshold"]).alias("value_threshold"),
-        keep(F.coalesce(active, F.lit(False))).alias("is_active"),
-    )
-
-
-def parse_alarm_frame(df: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``status`` and the typed alarm columns to a frame of messages.
-
-    Same rules as :func:`parse_alarm_payload`, in three projections: the JSON
-    is parsed once, each field is cast once, and the status masks the typed
-    values. The optimizer keeps the stages apart rather than repeating the
-    parse for every field, so this is the form to use on large inputs.
+    There are four projections: the JSON is parsed, checked to be one object,
+    each field is cast once, and the status masks the typed values. The
+    optimizer keeps them apart rather than repeating the parse for every field.
     """
     keep = list(df.columns)
     p = F.col(payload_col)
-    staged = df.select(
-        *keep,
-        F.from_json(p, _RAW_SCHEMA, _JSON_OPTIONS).alias("_raw"),
-        p.rlike(r"^\s*\{").alias("_obj"),
-    )
-    casts = []
-    bad = [F.col("_raw._corrupt").isNotNull()]
+    listed = F.concat(F.lit("["), p, F.lit(f', {{"{_END}": 1}}]'))
+    staged = df.select(*keep, F.from_json(listed, _RAW_SCHEMA).alias("_list"), p.rlike(r"^\s*\{").alias("_obj"))
+    whole = F.col("_obj") & (F.size("_list") == 2) & F.get("_list", F.lit(1))[_END].isNotNull()
+    staged = staged.select(*keep, F.get("_list", F.lit(0)).alias("_raw"), whole.alias("_obj"))
+    casts, bad = [], []
     for name, type_name in _NUMERIC.items():
         text = F.col(f"_raw.{name}")
-        casts.append(text.try_cast(type_name).alias(f"_c_{name}"))
+        # A cast alone would also read type suffixes, as in "1.5d".
+        casts.append(F.when(text.rlike(NUMBER), text.try_cast(type_name)).alias(f"_c_{name}"))
     active_text = F.coalesce(F.col("_raw.active"), F.col("_raw.isActive"))
     typed = staged.select(
         *keep,

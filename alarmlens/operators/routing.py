@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmlens.operators.joins import lookup_join
@@ -20,6 +20,7 @@ from alarmlens.schema import (
     CATCH_ALL_ROUTE,
     DEFAULT_BINDINGS,
     EXTENDED_BINDINGS,
+    PRESETS,
 )
 
 
@@ -146,6 +147,12 @@ def route_alarms(
     return joined.withColumn("route", F.coalesce(F.col("route"), F.lit(default))).drop("_bound_key")
 
 
+def default_bindings(spark: SparkSession) -> DataFrame:
+    """The bindings of the three counting jobs, as a table."""
+    rows = [(p.routing_key, p.route, p.queue_name, p.watermark_n) for p in PRESETS]
+    return spark.createDataFrame(rows, "routing_key string, route string, queue_name string, watermark_n int")
+
+
 def extended_bindings(bindings: DataFrame) -> DataFrame:
     """The given bindings plus the humidity route (key ``"115"``) if unbound."""
     spark = bindings.sparkSession

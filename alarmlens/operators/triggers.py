@@ -5,7 +5,7 @@ Per key and window, records are taken in arrival order. The first record is
 the anchor and does not fire. A later record fires when its delta from the
 anchor is strictly above the threshold, and then becomes the anchor. A firing
 carries the number of records of the window so far, the firing one included.
-There is no closing emission.
+:func:`delta_firings_on_close` adds the emission at the end of each window.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from alarmlens.functions.time import add_seconds, duration_seconds, window_start
 from alarmlens.schema import KEY_COLUMNS, WINDOW_SIZE
 
+# Records of a key and window that are folded together.
+CHUNK_ROWS = 256
+
 
 def absolute_change(anchor: Column, current: Column) -> Column:
     """Default delta: absolute difference of the two values."""
@@ -44,7 +47,8 @@ def delta_fold(
     by micro-batch and fire exactly as one pass over all records would.
 
     The fold is a JVM-side array ``aggregate``. A window holds the records
-    of one key over ``size``, which bounds the array.
+    of one key over ``size``, which bounds the array. Firings are appended to
+    a short list per chunk of records, as each append copies the list.
     """
     secs = duration_seconds(size)
     timed = df.where(F.col(time_col).isNotNull())
@@ -62,11 +66,9 @@ def delta_fold(
     else:
         grouped = grouped.withColumn("_a0", F.lit(None).cast("double")).withColumn("_n0", F.lit(None).cast("long"))
     fire_type = "array<struct<seq:bigint,cnt:bigint>>"
-    start = F.struct(
-        F.col("_a0").alias("anchor"),
-        F.coalesce(F.col("_n0"), F.lit(0).cast("long")).alias("n"),
-        F.array().cast(fire_type).alias("fires"),
-    )
+
+    def begin(anchor: Column, n: Column) -> Column:
+        return F.struct(anchor.alias("anchor"), n.alias("n"), F.array().cast(fire_type).alias("fires"))
 
     def step(acc: Column, row: Column) -> Column:
         n = acc["n"] + 1
@@ -82,13 +84,24 @@ def delta_fold(
             .alias("fires"),
         )
 
-    folded = grouped.select(*keys, "window_start", F.aggregate("_rows", start, step).alias("_f"))
+    def chunk(acc: Column, at: Column) -> Column:
+        rows = F.slice(F.col("_rows"), at, F.lit(CHUNK_ROWS))
+        before = acc["last"]
+        return F.struct(
+            F.concat(acc["done"], F.array(before["fires"])).alias("done"),
+            F.aggregate(rows, begin(before["anchor"], before["n"]), step).alias("last"),
+        )
+
+    first = begin(F.col("_a0"), F.coalesce(F.col("_n0"), F.lit(0).cast("long")))
+    start = F.struct(F.array().cast(f"array<{fire_type}>").alias("done"), first.alias("last"))
+    chunks = F.sequence(F.lit(1), F.size("_rows"), F.lit(CHUNK_ROWS))
+    folded = grouped.select(*keys, "window_start", F.aggregate(chunks, start, chunk).alias("_f"))
     return folded.select(
         *keys,
         "window_start",
-        F.col("_f.fires").alias("fires"),
-        F.col("_f.anchor").alias("anchor"),
-        F.col("_f.n").alias("seen"),
+        F.concat(F.flatten("_f.done"), F.col("_f.last.fires")).alias("fires"),
+        F.col("_f.last.anchor").alias("anchor"),
+        F.col("_f.last.n").alias("seen"),
     )
 
 
@@ -119,3 +132,30 @@ def delta_firings(
     ``trigger_seq`` (the order value of the firing record)."""
     folded = delta_fold(df, threshold, size, keys, order_col, value_col, time_col, delta)
     return firings_of(folded, size, keys)
+
+
+def delta_firings_on_close(
+    df: DataFrame,
+    threshold: float = 50.0,
+    size: str | int = WINDOW_SIZE,
+    keys: Sequence[str] = KEY_COLUMNS,
+    order_col: str = "arrival_seq",
+    value_col: str = "value",
+    time_col: str = "ingest_time",
+) -> DataFrame:
+    """The early firings, and one more row (``closing``) for every key and window with all its records.
+
+    Windows are those of the clock column ``time_col``.
+    """
+    folded = delta_fold(df, threshold, size, keys, order_col, value_col, time_col)
+    early = F.transform("fires", lambda f: F.struct(f["seq"].alias("seq"), f["cnt"].alias("cnt"), F.lit(False).alias("closing")))
+    last = F.struct(F.lit(None).cast("long").alias("seq"), F.col("seen").alias("cnt"), F.lit(True).alias("closing"))
+    all_fires = folded.withColumn("fires", F.concat(early, F.array(last)))
+    return all_fires.select("window_start", *keys, F.explode("fires").alias("_f")).select(
+        "window_start",
+        add_seconds("window_start", duration_seconds(size)).alias("window_end"),
+        *keys,
+        F.col("_f.cnt").alias("alarm_count"),
+        F.col("_f.closing").alias("closing"),
+        F.col("_f.seq").alias("trigger_seq"),
+    )

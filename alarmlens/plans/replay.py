@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmlens.functions.json import to_alarm_json
-from alarmlens.operators import lateness
+from alarmlens.operators import lateness, triggers
 from alarmlens.operators.routing import route_alarms, route_records
 from alarmlens.operators.triggers import delta_firings as fold_delta_firings
 from alarmlens.operators.watermarks import watermarks
@@ -210,6 +210,11 @@ def delta_firings(spark: SparkSession, data_dir: str, threshold: float = 50.0) -
     return fold_delta_firings(tables.alarm_records(spark, data_dir), threshold)
 
 
+def delta_firings_on_close(spark: SparkSession, data_dir: str, threshold: float = 50.0) -> DataFrame:
+    """Delta firings in windows of arrival time, and the final count as each window closes."""
+    return triggers.delta_firings_on_close(tables.alarm_records(spark, data_dir), threshold)
+
+
 # Route assignment used by the reference SQL below.
 _ROUTED_SQL = """
 SELECT r.*, b.route, b.watermark_n
@@ -388,3 +393,15 @@ SELECT to_timestamp(slot * 600) AS window_start, to_timestamp(slot * 600 + 600)
 FROM fold
 WHERE fired
 """
+
+# Reference SQL for the delta trigger on windows of arrival time that also fires when a window closes.
+DELTA_FIRINGS_ON_CLOSE_SQL = f"""
+SELECT window_start, window_end, datapoint_id, station_id, alarm_id, alarm_count, false AS closing, trigger_seq
+FROM ({DELTA_FIRINGS_SQL.replace("event_time", "ingest_time")})
+UNION ALL
+SELECT to_timestamp(epoch_us(ingest_time) // 600000000 * 600) AS window_start,
+       to_timestamp(epoch_us(ingest_time) // 600000000 * 600 + 600) AS window_end,
+       datapoint_id, station_id, alarm_id, count(*) AS alarm_count, true AS closing, NULL AS trigger_seq
+FROM alarm_records
+GROUP BY ALL
+"""

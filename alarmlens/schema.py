@@ -87,6 +87,9 @@ JSON_FIELDS = (
     ("active", "is_active"),
 )
 
+# Text that reads as a number, in messages and CSV cells.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Event time text on the wire: whole seconds and a zone name.
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 

@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmlens.functions.time import parse_time_text
-from alarmlens.schema import ALARM_COLUMNS, CSV_COLUMNS
+from alarmlens.schema import ALARM_COLUMNS, CSV_COLUMNS, NUMBER
 
 log = logging.getLogger(__name__)
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 # Typed column -> (Spark type, default for an empty or bad cell).
 _TYPES = {
     "station_id": ("bigint", 0),
@@ -76,7 +74,7 @@ def type_alarm_cells(cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         else:
             type_name, default = _TYPES[column]
             # A cast alone would also read type suffixes, as in "1.5d".
-            value = F.when(text.rlike(_NUMBER), text.try_cast(type_name))
+            value = F.when(text.rlike(NUMBER), text.try_cast(type_name))
             typed[column] = F.coalesce(F.when(filled, value), F.lit(default).cast(type_name))
         bad.append(F.when(filled & value.isNull(), F.lit(header)))
     return cells.select(

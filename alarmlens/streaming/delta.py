@@ -2,15 +2,11 @@
 
 State per key and window is the anchor value and the number of records seen.
 Each micro-batch folds its records per key and window in offset order, seeded
-with the state of earlier batches, so the firings are those of one pass over
-the whole stream, whatever the split. The fold runs inside the engine (an
-array ``aggregate``), and the state is a small table written under the batch
-id next to the firings, so a restart replays an unfinished batch into the
-same folders.
-
-A window's state is cleared once the greatest event time seen passes the
-window's end by the retention period. Records of a cleared window are left
-out.
+with the anchors of earlier batches, so the firings are those of one pass over
+the whole stream, whatever the split. The anchors are kept in a store by day.
+A batch reads and rewrites only the days that its records fall in. Windows that
+have expired thus cost nothing, but a record that comes weeks late still finds
+its anchor.
 """
 
 from __future__ import annotations
@@ -19,20 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alarmlens.functions.time import duration_seconds
+from alarmlens.functions.time import duration_seconds, window_start
 from alarmlens.operators.triggers import delta_fold, firings_of
 from alarmlens.schema import ALARM_MESSAGES_SCHEMA, KEY_COLUMNS, WINDOW_SIZE
 from alarmlens.session import work_dir
 from alarmlens.sources.messages import with_parsed
 from alarmlens.sources.tables import spread
-from alarmlens.streaming.batches import (
-    read_batches,
-    read_state,
-    run_available,
-    table_stream,
-    write_batch,
-    write_state,
-)
+from alarmlens.streaming.batches import read_batches, run_available, table_stream, write_batch
+from alarmlens.streaming.store import MergedStore, day_text
 
 FIRING_SCHEMA = T.StructType(
     [
@@ -53,10 +43,14 @@ STATE_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("anchor", T.DoubleType()),
         T.StructField("seen", T.LongType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
-CLOCK_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])
-_US = 1_000_000
+
+
+def anchor_store(output_dir: str) -> MergedStore:
+    """The last anchor and count of every key and window, in days of the windows."""
+    return MergedStore(f"{output_dir}/anchors", STATE_SCHEMA, (*KEY_COLUMNS, "window_start"), ("batch",), "window_start")
 
 
 def delta_batch(
@@ -65,45 +59,25 @@ def delta_batch(
     output_dir: str,
     threshold: float = 50.0,
     size: str | int = WINDOW_SIZE,
-    retention: str | int = "3 days",
 ) -> None:
-    """Fold one micro-batch of raw messages and write firings and state."""
+    """Fold one micro-batch of raw messages and write firings and anchors."""
     spark = batch.sparkSession
-    out = output_dir.rstrip("/")
-    secs, keep_us = duration_seconds(size), duration_seconds(retention) * _US
-    ok = with_parsed(spread(batch, "msg_offset")).where(F.col("status") == "ok")
-    state = read_state(spark, f"{out}/state", batch_id - 1, STATE_SCHEMA)
-    clock = read_state(spark, f"{out}/clock", batch_id - 1, CLOCK_SCHEMA)
-    before = clock.agg(F.max("max_time").alias("t")).first()["t"]
-    if before is not None:
-        # Records of windows already cleared take no part.
-        limit = F.lit(before).cast("timestamp")
-        window_end_us = F.unix_micros(F.col("event_time")) - F.pmod(F.unix_micros("event_time"), F.lit(secs * _US)) + secs * _US
-        ok = ok.where(window_end_us + F.lit(keep_us) > F.unix_micros(limit))
-    ok = ok.persist()
-    folded = delta_fold(ok, threshold, size, order_col="msg_offset", initial=state).persist()
+    ok = with_parsed(spread(batch, "msg_offset")).where(F.col("status") == "ok").persist()
+    store = anchor_store(output_dir.rstrip("/"))
     try:
-        _write_outputs(spark, ok, folded, state, before, batch_id, out, secs, keep_us, size)
+        starts = ok.select(window_start("event_time", duration_seconds(size)).alias("start"))
+        days = [row.day for row in starts.select(day_text("start").alias("day")).distinct().collect()]
+        anchors = store.read(spark, days, before=batch_id)
+        folded = delta_fold(ok, threshold, size, order_col="msg_offset", initial=anchors).persist()
+        try:
+            write_batch(firings_of(folded, size).select(*FIRING_SCHEMA.names), f"{output_dir.rstrip('/')}/firings", batch_id)
+            store.merge(folded.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        finally:
+            folded.unpersist()
     finally:
-        folded.unpersist()
         ok.unpersist()
 
 
-def _write_outputs(spark, ok, folded, state, before, batch_id, out, secs, keep_us, size) -> None:
-    write_batch(firings_of(folded, size).select(*FIRING_SCHEMA.names), f"{out}/firings", batch_id)
-    now = ok.agg(F.max("event_time").alias("t")).first()["t"]
-    latest = max(t for t in (before, now) if t is not None) if (before or now) else None
-    write_state(spark.createDataFrame([(latest,)], CLOCK_SCHEMA), f"{out}/clock", batch_id)
-    group = [*KEY_COLUMNS, "window_start"]
-    touched = folded.select(*group, "anchor", "seen")
-    carried = state.join(touched.select(*group), on=group, how="left_anti")
-    merged = carried.unionByName(touched)
-    if latest is not None:
-        end_us = F.unix_micros("window_start") + F.lit(secs * _US)
-        merged = merged.where(end_us + F.lit(keep_us) > F.unix_micros(F.lit(latest).cast("timestamp")))
-    write_state(merged.select(*STATE_SCHEMA.names), f"{out}/state", batch_id)
-
-
 def run_delta_stream(messages: DataFrame, output_dir: str, checkpoint: str | None = None, **options) -> str:
     """Write the firings of the messages available now; call again to resume."""
     out = output_dir.rstrip("/")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from alarmlens.functions.json import parse_alarm_payload
+from alarmlens.functions.json import parse_alarm_json
 from alarmlens.plans import replay, reports
 from tests.oracle import assert_same_rows
 
@@ -14,10 +14,7 @@ from tests.oracle import assert_same_rows
 def test_late_event_messages_round_trip(spark, sf_mid):
     msgs = replay.late_event_messages(spark, sf_mid)
     late = replay.late_events(spark, sf_mid)
-    back = msgs.select("arrival_seq", "route", parse_alarm_payload("payload").alias("p")).select(
-        "arrival_seq", "p.station_id", "p.datapoint_id", "p.alarm_id", "p.event_time", "p.value",
-        "p.value_threshold", "p.is_active", "route",
-    )
+    back = parse_alarm_json(msgs, keep=("arrival_seq", "route")).select(*late.columns)
     assert back.count() > 0
     assert back.exceptAll(late).count() == 0 and late.exceptAll(back).count() == 0
 

@@ -46,3 +46,11 @@ def test_matches_recursive_sql(spark, sf_mid, odd_dir):
 
     for d in (sf_mid, odd_dir):
         assert assert_same_rows(replay.delta_firings(spark, d), d, replay.DELTA_FIRINGS_SQL) > 0
+
+
+def test_many_firings_of_one_key(spark):
+    """A window with many firings is folded in parts; results equal the model."""
+    t = dt.datetime(2019, 2, 1, 10, 1)
+    rows = [(i, t, float((i * i) % 301), 1, 1, 303) for i in range(30_000)]
+    got = sorted((r["trigger_seq"], r["alarm_count"]) for r in delta_firings(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == delta_model([(row[0], row[2]) for row in rows], 50.0) and len(got) > 10_000
