@@ -73,6 +73,29 @@ def late_rows(statused: DataFrame) -> DataFrame:
     return statused.where(F.col("status") == TOO_LATE)
 
 
+def first_passes(
+    statused: DataFrame,
+    windows: DataFrame,
+    size: str | int = WINDOW_SIZE,
+    keys: Sequence[str] = ("route",),
+    order_col: str = "arrival_seq",
+) -> DataFrame:
+    """Where each sequence's watermark first reaches the end of each of its ``windows``.
+
+    Returns ``keys``, ``window_end`` and ``passed``, the least ``order_col`` of
+    a row whose watermark is at or behind that end; null if there is none.
+    Rows are first reduced to one per window length of watermark, so a
+    sequence's running minimum sees few rows, however far its times reach.
+    """
+    size_us = duration_seconds(size) * _US
+    slot = F.floor(F.unix_micros("watermark") / size_us)
+    reached = statused.groupBy(*keys, slot.alias("_slot")).agg(F.min(order_col).alias("_at"))
+    ends = windows.select(*keys, F.floor(F.unix_micros("window_end") / size_us).alias("_slot"), "window_end").distinct()
+    later = Window.partitionBy(*keys).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = reached.join(ends, [*keys, "_slot"], "full")
+    return both.withColumn("passed", F.min("_at").over(later)).where("window_end is not null").select(*keys, "window_end", "passed")
+
+
 def window_firings(
     statused: DataFrame,
     size: str | int = WINDOW_SIZE,
@@ -87,50 +110,16 @@ def window_firings(
     counted and fires the window again at once with the running count.
     Windows the watermark never reaches fire once at the end (flush), with
     ``trigger_seq`` null.
-
-    The crossing record of each window end comes from an equi-join: every
-    record that advances the watermark lists the window ends it passes,
-    which over a sequence are each listed once.
     """
-    secs = duration_seconds(size)
-    size_us = secs * _US
-    # Four branches read the statuses; compute them once.
+    # Several branches read the statuses; compute them once.
     statused = materialize(statused)
-    wm_after = F.unix_micros("watermark")
-    wm_prev = F.unix_micros("wm_before")
-    # Ends passed by a record: the aligned instants in (wm_before, watermark].
-    # The sequence's first record passes every end up to its watermark; those
-    # are resolved through the per-sequence first record below.
-    advancing = statused.where(F.col("wm_before").isNotNull() & (wm_after > wm_prev)).select(
-        *keys,
-        F.col(order_col).alias("_cross_seq"),
-        (F.floor(wm_prev / size_us) + 1).alias("_lo"),
-        F.floor(wm_after / size_us).alias("_hi"),
-    )
-    crossings = advancing.where(F.col("_hi") >= F.col("_lo")).select(
-        *keys,
-        "_cross_seq",
-        F.explode(F.sequence("_lo", "_hi")).alias("_end_slot"),
-    )
-    firsts = statused.groupBy(*keys).agg(
-        F.min_by(F.struct(F.col(order_col).alias("seq"), wm_after.alias("wm")), order_col).alias("_f"),
-    )
-    firsts = firsts.select(*keys, "_f.seq", "_f.wm")
-
     accepted = statused.where(F.col("status").isin(ON_TIME, LATE_OK))
     group = [*keys, "window_start", "window_end", *KEY_COLUMNS]
     windows = accepted.groupBy(*group).agg(
         F.count_if(F.col("status") == ON_TIME).alias("_on_time"),
     )
-    windows = windows.withColumn("_end_slot", F.floor(F.unix_micros("window_end") / size_us))
-    # One row per sequence on the right: small, and broadcast by adaptive
-    # execution once its size is measured.
-    located = windows.join(crossings, on=[*keys, "_end_slot"], how="left").join(
-        firsts, on=list(keys), how="left"
-    )
-    end_us = F.unix_micros("window_end")
-    cross_seq = F.when(end_us <= F.col("wm"), F.col("seq")).otherwise(F.col("_cross_seq"))
-    located = located.withColumn("_fire_seq", cross_seq)
+    passes = first_passes(statused, windows, size, keys, order_col)
+    located = windows.join(passes, on=[*keys, "window_end"], how="left").withColumnRenamed("passed", "_fire_seq")
 
     first_fire = located.where(F.col("_fire_seq").isNotNull() & (F.col("_on_time") > 0)).select(
         *group, F.col("_on_time").alias("alarm_count"), F.col("_fire_seq").alias("trigger_seq")
@@ -150,6 +139,61 @@ def window_firings(
     return first_fire.unionByName(flushed).unionByName(late_fire)
 
 
+def emissions_by_batch(
+    statused: DataFrame,
+    batches: int,
+    batch_col: str = "batch",
+    size: str | int = WINDOW_SIZE,
+    keys: Sequence[str] = ("route",),
+) -> DataFrame:
+    """What a counting stream emits after each of its micro-batches.
+
+    ``batch_col`` numbers them from 0. After a batch, a window is emitted if
+    the watermark has reached its end and its count has changed since it was
+    last emitted. Windows that the watermark never reaches follow in batch
+    number ``batches``. ``alarm_count`` is the count so far.
+    """
+    statused = materialize(statused)
+    group = [*keys, "window_start", "window_end", *KEY_COLUMNS]
+    accepted = statused.where(F.col("status").isin(ON_TIME, LATE_OK))
+    counts = accepted.groupBy(*group, batch_col).agg(F.count("*").alias("_new"))
+    so_far = F.sum("_new").over(Window.partitionBy(*group).orderBy(batch_col))
+    passes = first_passes(statused, counts, size, keys, batch_col)
+    counts = counts.withColumn("alarm_count", so_far).join(passes, [*keys, "window_end"])
+    emitted = F.greatest(F.col(batch_col), F.coalesce("passed", F.lit(batches))).cast("int")
+    return counts.groupBy(emitted.alias(batch_col), *group).agg(F.max("alarm_count").alias("alarm_count"))
+
+
+def lateness_outcomes(routed: DataFrame, sizes: Sequence[int], lateness_seconds: Sequence[int], size: str | int = WINDOW_SIZE) -> DataFrame:
+    """What a replay counts, drops and emits for every watermark size and allowed lateness.
+
+    One watermark scan serves all settings: a record takes part once per
+    size, and every lateness is judged on the same watermark. One row per
+    route, ``watermark_n`` and ``lateness_seconds``.
+    """
+    sized = routed.drop("watermark_n").withColumn("watermark_n", F.explode(F.array(*[F.lit(n) for n in sizes])))
+    marked = with_status(sized, size=size, keys=("route", "watermark_n"))
+    wm, end = F.unix_micros("wm_before"), F.unix_micros("window_end")
+    windows = marked.groupBy("route", "watermark_n", "window_start", *KEY_COLUMNS).agg(
+        F.count("*").alias("_all"),
+        F.count_if(F.col("status") == ON_TIME).alias("_on_time"),
+        *[F.count_if(wm.isNull() | (wm < end + F.lit(s * _US))).alias(f"_counted_{s}") for s in lateness_seconds],
+    )
+    outcomes = [
+        F.struct(
+            F.lit(s).alias("lateness_seconds"),
+            F.sum(f"_counted_{s}").alias("counted"),
+            F.sum(F.col("_all") - F.col(f"_counted_{s}")).alias("too_late"),
+            F.count_if(F.col(f"_counted_{s}") > 0).alias("results"),
+            # A window fires once for its punctual records, and for each late one.
+            (F.count_if(F.col("_on_time") > 0) + F.sum(F.col(f"_counted_{s}") - F.col("_on_time"))).alias("emissions"),
+        )
+        for s in lateness_seconds
+    ]
+    settings = windows.groupBy("route", "watermark_n").agg(F.array(*outcomes).alias("_outcomes"))
+    return settings.select("route", "watermark_n", F.inline("_outcomes"))
+
+
 def fill_event_time(
     df: DataFrame,
     on_null: str = "previous",
