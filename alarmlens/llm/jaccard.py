@@ -39,7 +39,9 @@ PERCENT = 90
 BLOCK_SETS = 1024
 # Shingles from which a set counts as several, so that blocks of long texts stay small too.
 LONG_SET = 4096
+# Bits of a signature: at least so many in all, and for each shingle.
 SIGNATURE_BITS = 2048
+SHINGLE_BITS = 4
 # Sets after which a batch of results is handed on.
 OUTPUT_SETS = 500
 # Shingles are counted by so many leading bits of their hash. The counts only set
@@ -150,7 +152,7 @@ def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, marks: bo
             for start in range(0, batch.num_rows, OUTPUT_SETS):
                 part = batch.slice(start, OUTPUT_SETS)
                 sets = list(_sets(part.column(1), shingle_words, hasher))
-                values = list(signatures(sets)) if marks else sets
+                values = [signature(own) for own in sets] if marks else sets
                 offsets = np.concatenate(([0], np.cumsum([len(own) for own in values]))).astype(np.int32)
                 hashes = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column(0), hashes], names=["doc_id", "hashes"])
@@ -158,17 +160,51 @@ def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, marks: bo
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, hashes array<long>")
 
 
-def signatures(sets: list[np.ndarray], bits: int = SIGNATURE_BITS) -> np.ndarray:
-    """Bitmaps of the sets, one row of 64-bit words each: a bit for each hash."""
-    out = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-    for own, marks in zip(sets, out, strict=True):
-        place = mixed(own) % np.uint64(bits)
-        np.bitwise_or.at(marks, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
-    return out
+def signature(own: np.ndarray) -> np.ndarray:
+    """Bitmap of a set in 64-bit words: a bit for each hash.
+
+    Its length is a power of two and grows with the set, so that long sets do
+    not fill it.
+    """
+    bits = max(SIGNATURE_BITS, 1 << (SHINGLE_BITS * max(len(own), 1) - 1).bit_length())
+    marks = np.zeros(bits, dtype=np.uint8)
+    marks[(mixed(own) & np.uint64(bits - 1)).astype(np.int64)] = 1
+    return np.packbits(marks, bitorder="little").view(np.uint64)
+
+
+def folded(marks: np.ndarray, words: int) -> np.ndarray:
+    """Bitmaps (rows) as they would be with fewer bits."""
+    while marks.shape[-1] > words:
+        half = marks.shape[-1] // 2
+        marks = marks[..., :half] | marks[..., half:]
+    return marks
+
+
+class Bitmaps:
+    """Signatures of the sets of a tile, stacked by length."""
+
+    def __init__(self, marks: list[np.ndarray]):
+        self._words = np.array([len(own) for own in marks])
+        self._row, self._stacks = np.zeros(len(marks), dtype=np.int64), {}
+        for words in np.unique(self._words).tolist():
+            same = np.flatnonzero(self._words == words)
+            self._row[same] = np.arange(len(same))
+            self._stacks[words] = np.stack([marks[k] for k in same])
+
+    def apart(self, a: int, others: np.ndarray) -> np.ndarray:
+        """In how many bits at least set ``a`` and each of the others differ."""
+        words, out = int(self._words[a]), np.zeros(len(others), dtype=np.int64)
+        own = self._stacks[words][self._row[a]]
+        for length in np.unique(self._words[others]).tolist():
+            some = np.flatnonzero(self._words[others] == length)
+            least = min(words, length)
+            rows = folded(self._stacks[length][self._row[others[some]]], least)
+            out[some] = np.bitwise_count(rows ^ folded(own, least)).sum(axis=1, dtype=np.int64)
+        return out
 
 
 def links_in_tile(
-    size: np.ndarray, marks: np.ndarray, block: np.ndarray, percent: int, sets: list[np.ndarray] | None = None
+    size: np.ndarray, marks: list[np.ndarray], block: np.ndarray, percent: int, sets: list[np.ndarray] | None = None
 ) -> list[tuple[int, int]]:
     """Links that connect the sets of one tile as all its links would.
 
@@ -178,7 +214,7 @@ def links_in_tile(
     search goes from each set to those not yet reached, so every set is
     reached at most once.
     """
-    two = len(np.unique(block)) > 1
+    two, marks = len(np.unique(block)) > 1, Bitmaps(marks)
     found: list[tuple[int, int]] = []
     left = np.ones(len(size), dtype=bool)
     for seed in range(len(size)):
@@ -192,7 +228,7 @@ def links_in_tile(
             if not len(others):
                 continue
             # |x & y| <= (|x| + |y| - differing bits) / 2, and x | y has the rest.
-            apart = np.bitwise_count(marks[others] ^ marks[a]).sum(axis=1, dtype=np.int64)
+            apart = marks.apart(a, others)
             both = size[others] + size[a]
             most = np.minimum((both - apart) // 2, np.minimum(size[others], size[a]))
             for b in others[100 * most >= percent * (both - most)].tolist():
@@ -252,7 +288,7 @@ def _links(families: DataFrame, texts: DataFrame, shingle_words: int, percent: i
         hashes = table.column("hashes").combine_chunks()
         flat, offsets = hashes.values.to_numpy(zero_copy_only=False).view(np.uint64), hashes.offsets.to_numpy()
         sets = [flat[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        marks = signatures(sets) if exact else np.stack(sets)
+        marks = [signature(own) for own in sets] if exact else sets
         found = links_in_tile(size, marks, table.column("block").to_numpy(), percent, sets if exact else None)
         found = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Distinct words remembered by a task. When full, the memory starts anew.
-REMEMBERED = 500_000
+# Distinct words of up to SHORT_CHARS characters remembered by a task, with their ids as bytes:
+# about 200 bytes each. When full, the memory starts anew. Longer ones are forgotten at once.
+REMEMBERED = 200_000
 # Characters of text handled together.
-TEXT_CHARS = 1 << 21
+TEXT_CHARS = 1 << 20
 # Longest word, in characters, that is merged side by side with others.
 SHORT_CHARS = 40
 # Latin letters, or other characters, with the spaces in front of them.
@@ -80,7 +81,7 @@ class PieceCodec:
                 if piece in places and piece[:k] in self._ids and piece[k:] in self._ids:
                     pairs.append((self._ids[piece[:k]] << 32 | self._ids[piece[k:]], places[piece]))
         self._pairs, self._unions = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T.copy()
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word of any length, by merging pairs from its agenda."""
@@ -135,8 +136,8 @@ class PieceCodec:
             place = agenda[rows, best] if width > 1 else np.full(len(names), self._none)
             going = place < self._none
             if not going.all():
-                for name, ids in zip(names[~going].tolist(), symbols[~going].tolist(), strict=True):
-                    known[words[name]] = ids
+                for name, ids in zip(names[~going].tolist(), symbols[~going], strict=True):
+                    known[words[name]] = ids.tobytes()
                 names, symbols, agenda, best, place = names[going], symbols[going], agenda[going], best[going], place[going]
                 rows = rows[: len(names)]
             if not len(names):
@@ -166,24 +167,29 @@ class PieceCodec:
                 self._merge_together([same[k] for k in np.flatnonzero(plain)], symbols[plain])
                 same = [same[k] for k in np.flatnonzero(~plain)]
             for word in same:
-                self._known[word] = self.merge(word)
+                self._known[word] = np.array(self.merge(word), dtype=np.int32).tobytes()
         # A line break in front keeps the library from adding a space to the word.
         for word, ids in zip(words, self.library.encode(["\n" + word for word in words], num_threads=1), strict=True):
-            if ids[self._lead :] != self._known[word]:
+            if np.array(ids[self._lead :], dtype=np.int32).tobytes() != self._known[word]:
                 raise ValueError(f"sentencepiece encodes {word!r} otherwise")
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, with the end id behind and nothing in front."""
         split = [_WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        ids, end = self._known.__getitem__, [self.library.eos_id()]
-        return [list(chain(chain.from_iterable(map(ids, words)), end)) for words in split]
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
+        new = list(set(chain.from_iterable(split)).difference(self._known))
+        self._learn(new)
+        ids, end = self._known.__getitem__, np.array([self.library.eos_id()], dtype=np.int32).tobytes()
+        encoded = [np.frombuffer(b"".join(map(ids, words)) + end, dtype=np.int32) for words in split]
+        for word in new:
+            if len(word) > SHORT_CHARS:
+                del self._known[word]
+        return encoded
+
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of lists of ids, as the library gives them."""
-        return self.library.decode(ids)
+        return [self.library.decode(own.tolist()) for own in ids]
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,7 +214,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
                     chars += len(part[-1])
                 ids = codec.encode(part)
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=offsets[-1])
+                flat = np.concatenate(ids)
                 columns = [
                     batch.column(0).slice(row, len(part)),
                     pa.ListArray.from_arrays(offsets, pa.array(flat)),

@@ -32,6 +32,9 @@ ASSIGN_VALUE_CHARS = 12
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 
+# Matches of a text that are located together.
+CHUNK_MATCHES = 256
+
 KINDS = ("assign", "access", "hex", "entropy")
 
 # Tokens whose entropy is measured: at least a window of these characters.
@@ -46,7 +49,8 @@ ALLOWED = (
     r"^[A-Za-z]+$",  # a long word
     r"^[0-9]+$",  # a number
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # a UUID
-    r"^/?[A-Za-z]+([-_/=][A-Za-z]+)*[-_/=]*$",  # hyphenated words and paths of words
+    # Hyphenated words and paths of words. Possessive, as Java matches other repeated groups by recursion.
+    r"^/?[A-Za-z]++(?:[-_/=][A-Za-z]++)*+[-_/=]*+$",
     r"(?i)example|sample|placeholder|dummy",  # documentation values
 )
 
@@ -64,6 +68,10 @@ def _located(text: Column, pattern: str, value_group: int = 0, value_chars: int
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
     )
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    no_chunks = F.array().cast("array<array<struct<start:int,end:int,value:string>>>")
+
+    def begin(at: Column) -> Column:
+        return F.struct(at.alias("at"), none.alias("spans"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -73,8 +81,19 @@ def _located(text: Column, pattern: str, value_group: int = 0, value_chars: int
         spans = F.when(counts, F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda state: state["spans"])).otherwise(none)
+    def located(parts: Column) -> Column:
+        """Each append copies its list, so spans are appended to a short list per chunk of matches."""
+
+        def chunk(state: Column, first: Column) -> Column:
+            last = F.aggregate(F.slice(parts, first, F.lit(CHUNK_MATCHES)), begin(state["last"]["at"]), step)
+            return F.struct(F.concat(state["done"], F.array(state["last"]["spans"])).alias("done"), last.alias("last"))
+
+        chunks = F.sequence(F.lit(1), F.size(parts), F.lit(CHUNK_MATCHES))
+        start = F.struct(no_chunks.alias("done"), begin(F.lit(0)).alias("last"))
+        return F.aggregate(chunks, start, chunk, lambda state: F.concat(F.flatten(state["done"]), state["last"]["spans"]))
+
+    # A list of one binds the parts to a name, so that they are computed once.
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), located)[0]).otherwise(none)
 
 
 def window_entropy(token: Column, window: int = WINDOW) -> Column:

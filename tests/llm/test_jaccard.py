@@ -114,3 +114,18 @@ def test_words_do_not_depend_on_slices():
         hashed.append([np.concatenate(x).tolist() for x in zip(*parts)])
     assert hashed[0] == hashed[1] == hashed[2]
     assert hashed[0][1] == [2, 0, 0, 1, 2, 1, 1]
+
+
+def test_long_unlike_sets_are_told_apart_by_their_bitmaps():
+    """Sets of 6,000 shingles that share 30 percent need no comparison in full; linked ones are kept."""
+    pick = np.random.default_rng(2)
+    common = pick.integers(1 << 63, size=1800, dtype=np.uint64)
+    sets = [np.sort(np.concatenate([common, pick.integers(1 << 63, size=4200, dtype=np.uint64)])) for _ in range(60)]
+    sets.append(np.sort(np.concatenate([sets[0][:5800], pick.integers(1 << 63, size=100, dtype=np.uint64)])))
+    sets.append(sets[1][:4090])  # shorter bitmap
+    sets.append(np.sort(np.concatenate([sets[-1][:4000], pick.integers(1 << 63, size=200, dtype=np.uint64)])))
+    size, marks, block = np.array([len(own) for own in sets]), [jaccard.signature(own) for own in sets], np.zeros(len(sets), dtype=np.int64)
+    assert len({len(own) for own in marks}) > 1
+    allowed = jaccard.links_in_tile(size, marks, block, 90)
+    assert {frozenset(pair) for pair in allowed} == {frozenset((0, 60)), frozenset((61, 62))}
+    assert jaccard.links_in_tile(size, marks, block, 90, sets) == allowed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 import sentencepiece
@@ -40,5 +41,14 @@ def test_documents_encode_as_the_library_does(spark):
 @given(st.text(st.sampled_from("ab the▁ing.,_\n\r\t(){}=-0159éß中😀\x00") | st.characters(exclude_categories=["Cs"]), max_size=40))
 def test_any_text_encodes_as_the_library_does(codec, text):
     ids = codec.encode([text])
-    assert ids == [codec.library.encode(text, add_eos=True)]
+    assert [own.tolist() for own in ids] == [codec.library.encode(text, add_eos=True)]
     assert codec.decode(ids) == [text.replace("▁", " ")]
+
+
+def test_texts_without_spaces_are_not_remembered(codec):
+    """Each text is one word to the encoder; its memory stays as it is."""
+    pick = random.Random(1)
+    before = sum(map(len, codec._known))
+    for _ in range(50):
+        codec.encode(["".join(chr(pick.randrange(0x4E00, 0x9FA0)) for _ in range(5000))])
+    assert sum(map(len, codec._known)) - before < 100
