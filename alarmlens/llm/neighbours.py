@@ -6,7 +6,9 @@ A graph over the centroids, held in memory by each task, finds the lists near a
 vector. The walk over it keeps a beam of near centroids open, so that it gets
 past one that is nearer than all its neighbours. A query's lists are all that
 are at most a certain ratio farther away than the nearest one; the ratio is the
-smallest with which the walk reached the wanted recall on the sample. Long lists are searched in blocks, so none has to fit a task.
+smallest with which the walk reached the wanted recall on the sample. Long lists
+are searched in blocks, so none has to fit a task. Blocks of several lists share
+a task, which returns the best vectors of each query over all of them.
 
 Vectors get one more component that makes all of them equally long. Distance
 order then equals the order of inner products, whatever the vectors' lengths.
@@ -14,12 +16,14 @@ order then equals the order of inner products, whatever the vectors' lengths.
 
 from __future__ import annotations
 
+import heapq
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +45,9 @@ EVERY_LIST = 1e200
 LEAST_DISTANCE = 1e-12
 # Part of the true neighbours in the sample that the search has to reach.
 RECALL = 0.96
-# Vectors and queries compared at once.
+# Vectors of a list and queries compared at once, and vectors that a task holds.
 BLOCK_VECTORS = 8192
+TASK_VECTORS = 32_768
 BLOCK_QUERIES = 1024
 
 
@@ -202,6 +207,32 @@ def _nearest(queries: pa.Table, vectors: pa.Table, neighbours: int) -> pa.Table:
     return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(found, pa.int64()), "score": pa.array(score, pa.float64())})
 
 
+def _best(found: pa.Table, neighbours: int) -> pa.Table:
+    """The best vectors of each query, each once, of what several lists gave."""
+    query, vector, score = (found.column(name).to_numpy() for name in ("query_id", "vec_id", "score"))
+    order = np.lexsort((vector, -score, query))
+    query, vector = query[order], vector[order]
+    # A vector has the same score in each of its lists, so repeats are neighbours.
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (query[1:] != query[:-1]) | (vector[1:] != vector[:-1])
+    order, query = order[new], query[new]
+    place = np.arange(len(order)) - np.searchsorted(query, query)
+    return found.take(pa.array(order[place < neighbours]))
+
+
+def dealt_blocks(sizes: list[int], tasks: int) -> list[list[int]]:
+    """For each list the task of each of its blocks, with about as many vectors for every task."""
+    blocks = [max(1, -(-size // BLOCK_VECTORS)) for size in sizes]
+    load = [(0, task) for task in range(max(tasks, -(-sum(sizes) // TASK_VECTORS)))]
+    dealt: list[list[int]] = [[] for _ in sizes]
+    for own in sorted(range(len(sizes)), key=lambda k: -sizes[k] / blocks[k]):
+        for _ in range(blocks[own]):
+            held, task = heapq.heappop(load)
+            dealt[own].append(task)
+            heapq.heappush(load, (held + sizes[own] // blocks[own], task))
+    return dealt
+
+
 def usable(vector: str) -> Column:
     """True for vectors that are neither null nor zero and hold finite numbers only."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -235,18 +266,24 @@ def nearest_neighbours(
 
     postings = stored(_assigned(chosen.select("id", "vector"), index, BOUNDARY_RATIO, MOST_LISTS))
     asked = stored(_assigned(chosen.where("asks").select("id", "vector"), index, index.ratio, len(index.centroids)))
-    # One number for each list: how many blocks it is searched in.
-    blocks = [1] * len(index.centroids)
+    # One number for each list: how many vectors it has.
+    sizes = [0] * len(index.centroids)
     for row in postings.groupBy("list").count().collect():
-        blocks[row.list] = -(-row["count"] // BLOCK_VECTORS)
-    of_list = F.get(F.array(*[F.lit(n) for n in blocks]), F.col("list").cast("int"))
-    postings = postings.withColumn("block", F.pmod(F.xxhash64("id"), of_list).cast("int"))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), of_list - 1)))
+        sizes[row.list] = row["count"]
+    dealt = dealt_blocks(sizes, chosen.sparkSession.sparkContext.defaultParallelism)
+    tasks = F.get(F.array(*[F.array(*[F.lit(task) for task in own]) for own in dealt]), F.col("list").cast("int"))
+    postings = postings.withColumn("block", F.pmod(F.xxhash64("id"), F.size(tasks)).cast("int")).withColumn("task", F.get(tasks, F.col("block")))
+    asked = asked.select("*", F.posexplode(tasks).alias("block", "task"))
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _nearest(left, right, neighbours)
-
-    cells = asked.groupBy("list", "block").cogroup(postings.groupBy("list", "block"))
+        """Search each block of a task for the queries that ask for its list."""
+        found = [_nearest(left.slice(0, 0), right.slice(0, 0), neighbours)]
+        for block in left.select(["list", "block"]).group_by(["list", "block"]).aggregate([]).to_pylist():
+            asking, held = (t.filter((pc.field("list") == block["list"]) & (pc.field("block") == block["block"])) for t in (left, right))
+            found.append(_nearest(asking, held, neighbours))
+        return _best(pa.concat_tables(found), neighbours)
+
+    cells = asked.groupBy("task").cogroup(postings.groupBy("task"))
     found = cells.applyInArrow(run, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
