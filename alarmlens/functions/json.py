@@ -37,7 +37,7 @@ def _boolean(text: Column) -> Column:
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
-def parse_alarm_frame(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+def parse_alarm_frame(df: DataFrame, payload_col: str = "payload", read_time: bool = True) -> DataFrame:
     """Add ``status`` and the typed alarm columns to a frame of messages.
 
     ``status`` is ``malformed`` when the text is empty, not one JSON object,
@@ -45,6 +45,7 @@ def parse_alarm_frame(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     included); all typed fields are then null. It is ``null_time`` when
     ``eventTime`` is missing or null, and ``ok`` otherwise. Missing or null
     numbers read as 0 and a missing flag as false; unknown fields are ignored.
+    Without ``read_time``, ``eventTime`` counts as missing, whatever it holds.
 
     There are four projections: the JSON is parsed, checked to be one object,
     each field is cast once, and the status masks the typed values. The
@@ -68,12 +69,13 @@ def parse_alarm_frame(df: DataFrame, payload_col: str = "payload") -> DataFrame:
         "_obj",
         *casts,
         _boolean(active_text).alias("_c_active"),
-        parse_event_time(F.col("_raw.eventTime")).alias("_c_time"),
+        (parse_event_time(F.col("_raw.eventTime")) if read_time else F.lit(None).cast("timestamp")).alias("_c_time"),
     )
     for name in _NUMERIC:
         bad.append(F.col(f"_raw.{name}").isNotNull() & F.col(f"_c_{name}").isNull())
     bad.append(F.coalesce(F.col("_raw.active"), F.col("_raw.isActive")).isNotNull() & F.col("_c_active").isNull())
-    bad.append(F.col("_raw.eventTime").isNotNull() & F.col("_c_time").isNull())
+    if read_time:
+        bad.append(F.col("_raw.eventTime").isNotNull() & F.col("_c_time").isNull())
     any_bad = F.lit(False)
     for part in bad:
         any_bad = any_bad | F.coalesce(part, F.lit(False))

@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alarmlens.functions.json import parse_alarm_frame
 from alarmlens.functions.time import add_seconds, duration_seconds, utc_date
 from alarmlens.operators.joins import lookup_join
-from alarmlens.operators.lateness import TOO_LATE
+from alarmlens.operators.lateness import TOO_LATE, fill_event_time, with_status
 from alarmlens.operators.latest import RESULT_GROUP
+from alarmlens.operators.routing import route_alarms
+from alarmlens.operators.windows import windowed_count
 from alarmlens.plans.replay import _COUNT_COLUMNS, replay_counts, routed_records, statused_records
 from alarmlens.plans.results import latest_results_of
 from alarmlens.schema import KEY_COLUMNS, WINDOW_SIZE
 from alarmlens.session import materialize, work_dir
 from alarmlens.sources import tables
+from alarmlens.sources.messages import with_parsed
 from alarmlens.streaming.results import results_store
 from alarmlens.streaming.store import day_text
 
@@ -65,6 +69,48 @@ def late_output_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected
 
 
+def recovered_messages(messages: DataFrame, bindings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give messages without a usable event time that of their route's previous good message.
+
+    Returns the recovered records, and the messages that stay in quarantine
+    (``msg_offset``, ``payload``, ``reason``): broken ones, those without a
+    route and those before their route's first good message.
+    """
+    parsed = with_parsed(messages.select("msg_offset", "payload"))
+    bad = materialize(parsed.where("status <> 'ok'").select("msg_offset", "payload", F.col("status").alias("reason")))
+    columns = ["msg_offset", "event_time", *KEY_COLUMNS]
+    # Read again as if the time were missing: what is still broken has other faults.
+    timeless = parse_alarm_frame(bad, read_time=False).where("status = 'null_time'").select(*columns)
+    routed = route_alarms(parsed.where("status = 'ok'").select(*columns).unionByName(timeless), bindings)
+    filled, _ = fill_event_time(routed, order_col="msg_offset")
+    recovered = materialize(filled.where("filled").drop("filled"))
+    return recovered, bad.join(recovered.select("msg_offset"), "msg_offset", "left_anti")
+
+
+def counts_with_recovered(recovered: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Windows that gain recovered records: streamed, recovered and corrected counts."""
+    added = windowed_count(recovered, leading=("route",)).withColumnRenamed("alarm_count", "recovered_count")
+    known = streamed.select(*RESULT_GROUP, F.col("alarm_count").alias("streamed"))
+    both = added.join(known, list(RESULT_GROUP), "left").withColumn("streamed_count", F.coalesce("streamed", F.lit(0)).cast("long"))
+    total = (F.col("streamed_count") + F.col("recovered_count")).alias("corrected_count")
+    return both.select("route", "window_start", "window_end", *KEY_COLUMNS, "streamed_count", "recovered_count", total)
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add quarantined messages without a usable event time to the streamed counts."""
+    messages, bindings = tables.alarm_messages(spark, data_dir), tables.bindings(spark, data_dir)
+    ok = with_parsed(messages.select("msg_offset", "payload")).where("status = 'ok'").select("msg_offset", "event_time", *KEY_COLUMNS)
+    routed = route_alarms(ok, bindings, extra_columns=("watermark_n",))
+    streamed = materialize(replay_counts(with_status(routed, order_col="msg_offset")))
+    recovered, remaining = recovered_messages(messages, bindings)
+    corrected = materialize(counts_with_recovered(recovered, streamed))
+    root = work_dir(spark, "recovery")
+    results_store(f"{root}/results").merge(streamed.withColumns({"batch_id": F.lit(0).cast("long"), "emitted_at": F.current_timestamp()}), 0)
+    apply_corrections(corrected, f"{root}/results")
+    remaining.write.parquet(f"{root}/quarantine")
+    return corrected
+
+
 def differing_results(stored: DataFrame, expected: DataFrame, group: Sequence[str] = RESULT_GROUP) -> DataFrame:
     """Groups whose ``alarm_count`` differs between two tables of results, or that only one has.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmlens.functions.time import utc_date, utc_hour, window_start
+from alarmlens.operators.periods import active_periods
 from alarmlens.operators.ranges import trailing_counts
 from alarmlens.operators.windows import sliding_counts
 from alarmlens.schema import (
@@ -436,3 +437,32 @@ FROM alarm_records
 WHERE event_time IS NOT NULL
 GROUP BY ALL
 """
+
+
+def alarm_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each alarm was active and for how long; open alarms have no end."""
+    return active_periods(tables.alarm_records(spark, data_dir), ("station_id", "datapoint_id", "alarm_id"))
+
+
+# Reference SQL for the periods in which alarms were active.
+ALARM_ACTIVE_PERIODS_SQL = """
+WITH t AS (
+  SELECT station_id, datapoint_id, alarm_id, event_time, bool_or(is_active) AS active
+  FROM alarm_records
+  WHERE event_time IS NOT NULL
+  GROUP BY ALL
+),
+s AS (
+  SELECT *,
+         lag(active, 1, false) OVER (PARTITION BY station_id, datapoint_id, alarm_id ORDER BY event_time) AS before,
+         min(CASE WHEN NOT active THEN event_time END) OVER (
+           PARTITION BY station_id, datapoint_id, alarm_id ORDER BY event_time
+           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ended_at
+  FROM t
+)
+SELECT station_id, datapoint_id, alarm_id, min(event_time) AS started_at, ended_at,
+       epoch(ended_at)::BIGINT - epoch(min(event_time))::BIGINT AS duration_seconds, count(*) AS reports
+FROM s
+WHERE active
+GROUP BY station_id, datapoint_id, alarm_id, ended_at
+"""
