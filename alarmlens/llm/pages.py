@@ -29,6 +29,8 @@ BLOCKS = REGIONS | frozenset(
 )
 # Elements without article text. A header counts as one outside an article only.
 SKIPPED = frozenset("head nav footer aside form script style noscript template iframe svg button select textarea dialog menu".split())
+# Those of them that may stand inside a line of text, which then goes on behind them.
+IN_LINE = frozenset("script style noscript template iframe svg button select textarea".split())
 # Start tags that end an open element without its end tag: which ones, and the elements that shield them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu", "table"}),
@@ -47,11 +49,22 @@ SPREAD = 1.0
 MOST_TEXT = 0.8
 # Words such as has-sidebar tell what is in or near an element, not what it is.
 _MENTIONS = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S*")
-_HIDDEN = -1
+_HIDDEN, _HIDDEN_IN_LINE = -1, -2
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 # Elements that end an open paragraph.
-_STRUCTURE = BLOCKS | SKIPPED - frozenset("script style noscript template iframe svg button select textarea".split()) | {"header"}
+_STRUCTURE = BLOCKS | SKIPPED - IN_LINE | {"header"}
+
+
+def _tells_kind(name: str, value: str | None, around: list[tuple[str, int]]) -> bool:
+    """Whether an attribute tells what kind of element this is.
+
+    Ids inside an article are often made from headings, as in ``related-work``.
+    They tell the kind only if all their words do.
+    """
+    if name == "id" and any(tag == "article" for tag, _ in around):
+        return all(SKIPPED_NAMES.search(word) for word in re.split(r"[\s_-]+", (value or "").lower()))
+    return name in ("class", "id", "role")
 
 
 class _Lines(HTMLParser):
@@ -84,9 +97,9 @@ class _Lines(HTMLParser):
     def _end(self, start: int, stop: int | None = None) -> None:
         """End the open elements from ``start`` on, or up to ``stop``."""
         regions = [region for _, region in self._open[start:stop]]
-        if any(regions):
+        if any(region and region != _HIDDEN_IN_LINE for region in regions):
             self._end_line()
-        self._hidden -= regions.count(_HIDDEN)
+        self._hidden -= sum(region < 0 for region in regions)
         del self._open[start:stop]
 
     def _end_line(self) -> None:
@@ -109,11 +122,13 @@ class _Lines(HTMLParser):
         self._end_implied(tag)
         region = 0
         if not self._hidden:
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+            in_article = not self.articles.keys().isdisjoint(self._around())
+            names = " ".join(value or "" for name, value in attrs if _tells_kind(name, value, self._open)).lower()
             named = names and tag not in ("html", "body", "article", "main") and tag not in VOID
-            if tag in SKIPPED or tag == "header" and self.articles.keys().isdisjoint(self._around()):
-                self._end_line()
-                self._hidden, region = 1, _HIDDEN
+            if tag in SKIPPED or tag == "header" and not in_article:
+                if tag not in IN_LINE:
+                    self._end_line()
+                self._hidden, region = 1, _HIDDEN_IN_LINE if tag in IN_LINE else _HIDDEN
             else:
                 named = bool(named and SKIPPED_NAMES.search(_MENTIONS.sub("", names)))
                 if tag in BLOCKS or named:

@@ -57,3 +57,14 @@ def test_left_out_elements_end_without_end_tags():
 def test_an_introduction_beside_the_main_block_stays():
     page = f'<div><a>menu</a></div><div><h1>Title</h1><p>{WORDS}</p><div>{f"<p>{WORDS}</p>" * 8}</div></div>'
     assert main_text(page) == "\n".join(["Title", *[WORDS.strip()] * 9])
+
+
+def test_left_out_elements_inside_a_line_do_not_end_it():
+    assert main_text("<article><p>Hello <script>x</script>world</p><p>a<button>b</button>c</p></article>") == "Hello world\nac"
+    assert main_text("<article><p>Hello <style>p{}</style><nav>x</nav>world</article>") == "Hello\nworld"
+
+
+def test_ids_made_from_headings_do_not_drop_sections():
+    sections = "".join(f'<section id="{name}"><h2>T</h2><p>{WORDS}</p></section>' for name in ("social-policy", "related-work"))
+    comments = f'<div id="comments"><p>{WORDS}</p></div>'
+    assert main_text(f"<article><p>{WORDS}</p>{sections}{comments}</article>") == "\n".join([WORDS.strip(), *["T", WORDS.strip()] * 2])
