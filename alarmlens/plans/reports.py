@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmlens.functions.time import utc_date, utc_hour, window_start
+from alarmlens.operators.follows import follow_ups
 from alarmlens.operators.periods import active_periods
 from alarmlens.operators.ranges import trailing_counts
 from alarmlens.operators.windows import sliding_counts
@@ -466,3 +467,35 @@ FROM s
 WHERE active
 GROUP BY station_id, datapoint_id, alarm_id, ended_at
 """
+
+
+def alarm_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alarm types follow which at the same station within an hour, and how much more often than usual."""
+    return follow_ups(tables.alarm_records(spark, data_dir), ("station_id",), ("datapoint_id", "alarm_id"))
+
+
+# Reference SQL for alarm types that follow each other: all pairs of alarms within an hour.
+ALARM_FOLLOW_UPS_SQL = """
+WITH o AS (
+  SELECT DISTINCT station_id, datapoint_id, alarm_id, event_time FROM alarm_records WHERE event_time IS NOT NULL
+),
+pairs AS (
+  SELECT DISTINCT a.*, b.datapoint_id AS next_datapoint_id, b.alarm_id AS next_alarm_id
+  FROM o a
+  JOIN o b ON a.station_id = b.station_id AND b.event_time > a.event_time AND b.event_time <= a.event_time + INTERVAL 1 HOUR
+  WHERE a.datapoint_id <> b.datapoint_id OR a.alarm_id <> b.alarm_id
+),
+followed AS (
+  SELECT datapoint_id, alarm_id, next_datapoint_id, next_alarm_id, count(*) AS followed FROM pairs GROUP BY ALL
+),
+totals AS (SELECT datapoint_id, alarm_id, count(*) AS occurrences FROM o GROUP BY ALL),
+usual AS (
+  SELECT next_datapoint_id, next_alarm_id,
+         sum(followed) / ((SELECT count(*) FROM o) - any_value(t.occurrences)) AS usual
+  FROM followed f JOIN totals t ON t.datapoint_id = next_datapoint_id AND t.alarm_id = next_alarm_id
+  GROUP BY ALL
+)
+SELECT datapoint_id, alarm_id, next_datapoint_id, next_alarm_id, occurrences, followed,
+       followed / occurrences AS share, followed / occurrences / usual AS lift
+FROM followed JOIN totals USING (datapoint_id, alarm_id) JOIN usual USING (next_datapoint_id, next_alarm_id)
+"""

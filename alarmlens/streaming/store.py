@@ -28,20 +28,20 @@ _MANIFEST = "kind string, written long, day string"
 MOST_CHANGES = 8
 
 
-def day_text(time_col: str):
-    """UTC day of a time as text, which names a partition of the store."""
-    return F.coalesce(utc_date(time_col).cast("string"), F.lit("none"))
+def day_text(time_col: str | None):
+    """UTC day of a time as text, which names a partition of the store; ``none`` without a time."""
+    return F.lit("none") if time_col is None else F.coalesce(utc_date(time_col).cast("string"), F.lit("none"))
 
 
 @dataclass(frozen=True)
 class MergedStore:
-    """The table under ``root``: its columns, key, order (the greatest row wins) and the time that gives its days."""
+    """The table under ``root``: its columns, key, order (the greatest row wins) and the time that gives its days, if any."""
 
     root: str
     schema: T.StructType
     group: Sequence[str]
     order: Sequence[str]
-    time_col: str
+    time_col: str | None
 
     def manifest(self, spark: SparkSession, before: int | None = None) -> tuple[int, list[T.Row]]:
         """The last merge (-1 if none), at most ``before`` - 1, and the folders that make up the table after it."""
