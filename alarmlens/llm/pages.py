@@ -8,14 +8,16 @@ where HTML ends them, also without an end tag. Each other line has a
 text-to-tag ratio; smoothed by a Gaussian and cut by a threshold, the ratios
 point to the content lines. The content region is the element that holds them:
 the article, if there is one, else the smallest with all that are more than
-links. Every line of that region belongs to the result.
+links. Every line of that region belongs to the result, and so do other articles
+beside it and what stands between the articles of a ``main`` element, except
+lines of links only.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -56,33 +58,32 @@ _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 _STRUCTURE = BLOCKS | SKIPPED - IN_LINE | {"header"}
 
 
-def _tells_kind(name: str, value: str | None, around: list[tuple[str, int]]) -> bool:
+def _tells_kind(name: str, value: str | None, in_article: bool) -> bool:
     """Whether an attribute tells what kind of element this is.
 
     Ids inside an article are often made from headings, as in ``related-work``.
     They tell the kind only if all their words do.
     """
-    if name == "id" and any(tag == "article" for tag, _ in around):
+    if name == "id" and in_article:
         return all(SKIPPED_NAMES.search(word) for word in re.split(r"[\s_-]+", (value or "").lower()))
     return name in ("class", "id", "role")
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page, each with its tags, the regions around it, and whether it is links only."""
+    """Collects the lines of a page, each with its tags, the region that it lies in, and whether it is links only."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
-        self.articles: dict[int, tuple[int, ...]] = {}  # each with the regions around it
+        self.lines: list[tuple[str, int, int, bool]] = []
+        self.parents = [0]  # of each region the one around it; 0 is the page
+        self.articles: dict[int, str] = {}  # regions of article and main elements, with the tag
         self.named: list[int] = []  # regions to leave out by their names
         self._open: list[tuple[str, int]] = []  # elements around the current place; a region has a number
         self._hidden = 0  # how many of them are left out for certain
         self._text: list[str] = []
         self._links = True
-        self._tags = self._regions = 0
-
-    def _around(self) -> tuple[int, ...]:
-        return tuple(region for _, region in self._open if region > 0)
+        self._tags = self._region = 0
+        self._around: Counter[str] = Counter()  # tags of the open elements
 
     def _find(self, tags: set[str], shields: set[str] | frozenset[str]) -> int:
         """Place of the innermost open element of ``tags`` that no shield lies in, or -1."""
@@ -100,13 +101,17 @@ class _Lines(HTMLParser):
         if any(region and region != _HIDDEN_IN_LINE for region in regions):
             self._end_line()
         self._hidden -= sum(region < 0 for region in regions)
+        self._around.subtract(tag for tag, _ in self._open[start:stop])
+        for region in reversed(regions):
+            if region > 0 and region == self._region:
+                self._region = self.parents[region]
         del self._open[start:stop]
 
     def _end_line(self) -> None:
         if self._text:
             text = _SPACE.sub(" ", "".join(self._text)).strip(" ")
             if text:
-                self.lines.append((text, max(1, self._tags), self._around(), self._links))
+                self.lines.append((text, max(1, self._tags), self._region, self._links))
                 self._tags = 0
             self._text, self._links = [], True
 
@@ -122,10 +127,10 @@ class _Lines(HTMLParser):
         self._end_implied(tag)
         region = 0
         if not self._hidden:
-            in_article = not self.articles.keys().isdisjoint(self._around())
-            names = " ".join(value or "" for name, value in attrs if _tells_kind(name, value, self._open)).lower()
+            in_article = self._around["article"] > 0
+            names = " ".join(value or "" for name, value in attrs if _tells_kind(name, value, in_article)).lower()
             named = names and tag not in ("html", "body", "article", "main") and tag not in VOID
-            if tag in SKIPPED or tag == "header" and not in_article:
+            if tag in SKIPPED or tag == "header" and not (in_article or self._around["main"]):
                 if tag not in IN_LINE:
                     self._end_line()
                 self._hidden, region = 1, _HIDDEN_IN_LINE if tag in IN_LINE else _HIDDEN
@@ -137,14 +142,16 @@ class _Lines(HTMLParser):
                     self._text.append(" ")
                 self._tags += 1
                 if tag in REGIONS or named:
-                    self._regions += 1
-                    region = self._regions
+                    region = len(self.parents)
+                    self.parents.append(self._region)
+                    self._region = region
                     if named:
                         self.named.append(region)
                     if tag in ("article", "main"):
-                        self.articles[region] = self._around()
+                        self.articles[region] = tag
         if tag not in VOID:
             self._open.append((tag, region))
+            self._around[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -163,7 +170,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._text.append(data)
-            self._links = self._links and (data.isspace() or any(tag == "a" for tag, _ in self._open))
+            self._links = self._links and (data.isspace() or self._around["a"] > 0)
 
     def close(self) -> None:
         # A tag that the page's end cuts off is not text.
@@ -194,28 +201,52 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return (smooth >= threshold) | (ratios >= threshold)
 
 
-def _left_out(parser: _Lines) -> set[int]:
-    """The regions to leave out by name: all but those around the article or most of the text."""
-    left = set(parser.named)
+def _inside(parents: list[int], chosen: Collection[int]) -> list[bool]:
+    """Of each region, whether it is or lies in a chosen one. Inner regions have greater numbers."""
+    inside = [0 in chosen]
+    for region in range(1, len(parents)):
+        inside.append(inside[parents[region]] or region in chosen)
+    return inside
+
+
+def _totals(parents: list[int], own: dict[int, float]) -> list[float]:
+    """Sums over each region and all regions in it."""
+    sums = [own.get(region, 0.0) for region in range(len(parents))]
+    for region in range(len(parents) - 1, 0, -1):
+        sums[parents[region]] += sums[region]
+    return sums
+
+
+def _left_out(parser: _Lines) -> list[bool]:
+    """Of each region, whether its name leaves it out: not those around the article or most of the text."""
+    parents, left = parser.parents, set(parser.named)
     if not left:
-        return left
-    sizes: Counter[int] = Counter()
-    for text, _, regions, _ in parser.lines:
-        for region in (0, *regions):
-            sizes[region] += len(text)
-    article: Counter[int] = Counter()  # text of the largest article in each region
-    for region, around in parser.articles.items():
-        for outer in around:
-            article[outer] = max(article[outer], sizes[region])
+        return [False] * len(parents)
+    own: Counter[int] = Counter()
+    for text, _, region, _ in parser.lines:
+        own[region] += len(text)
+    sizes, article = _totals(parents, own), [0.0] * len(parents)  # text of the largest article in each region
+    for region in range(len(parents) - 1, 0, -1):
+        largest = max(article[region], sizes[region] if region in parser.articles else 0.0)
+        article[parents[region]] = max(article[parents[region]], largest)
+    in_articles, out = _inside(parents, parser.articles), _inside(parents, left)
     for region in parser.named:
         if article[region] or 2 * sizes[region] > sizes[0]:
-            outside = [(len(text), regions) for text, _, regions, _ in parser.lines if left.isdisjoint(regions)]
             # Long comments below an article do not make it one of them.
-            in_article = any(not parser.articles.keys().isdisjoint(regions) for _, regions in outside)
+            outside = sum(size for at, size in own.items() if not out[at])
+            in_article = any(in_articles[at] and not out[at] for at in own)
             most = MOST_TEXT if in_article else 0.5
-            if sizes[region] > most * sizes[0] or not in_article and article[region] > sum(size for size, _ in outside):
+            if sizes[region] > most * sizes[0] or not in_article and article[region] > outside:
                 left.discard(region)
-    return left
+                out = _inside(parents, left)
+    return out
+
+
+def _region_lines(parser: _Lines, best: int) -> list[bool]:
+    """Of each region, whether its lines belong to the content around the article ``best``."""
+    parents, tags = parser.parents, parser.articles
+    beside = {region for region, tag in tags.items() if tag == tags[best] and parents[region] == parents[best]}
+    return _inside(parents, beside)
 
 
 def main_text(html: str | None) -> str:
@@ -223,26 +254,32 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    left = _left_out(parser)
-    lines = [line for line in parser.lines if left.isdisjoint(line[2])]
+    out, parents = _left_out(parser), parser.parents
+    lines = [line for line in parser.lines if not out[line[2]]]
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _, _ in lines], dtype=float)
     content = content_lines(sizes / np.array([tags for _, tags, _, _ in lines]))
-    inside, prose = Counter({0: 0.0}), Counter({0: 0.0})
-    for (_, _, regions, links), size, chosen in zip(lines, sizes.tolist(), content.tolist(), strict=True):
+    own, own_prose = Counter(), Counter()
+    for (_, _, region, links), size, chosen in zip(lines, sizes.tolist(), content.tolist(), strict=True):
         if chosen:
-            for region in (0, *regions):
-                inside[region] += size
-                # A menu beside long lines looks like content, but does not widen the region.
-                prose[region] += 0.0 if links else size
-    # Regions are numbered in page order, so an inner one has the greater number.
-    articles = [region for region in inside if region in parser.articles]
-    if articles:
-        best = max(articles, key=lambda region: (inside[region], region))
-    else:
-        best = max(region for region, size in prose.items() if size == prose[0])
-    return "\n".join(text for text, _, regions, _ in lines if best in (0, *regions))
+            own[region] += size
+            # A menu beside long lines looks like content, but does not widen the region.
+            own_prose[region] += 0.0 if links else size
+    inside, prose = _totals(parents, own), _totals(parents, own_prose)
+    articles = [region for region in parser.articles if inside[region]]
+    if not articles:
+        # Regions are numbered in page order, so an inner one has the greater number.
+        best = max(region for region, size in enumerate(prose) if size == prose[0])
+        kept = _inside(parents, {best})
+        return "\n".join(text for text, _, region, _ in lines if kept[region])
+    best = max(articles, key=lambda region: (inside[region], region))
+    kept, in_article = _region_lines(parser, best), _inside(parents, {r for r, tag in parser.articles.items() if tag == "article"})
+    main = best
+    while main and parser.articles.get(main) != "main":
+        main = parents[main]
+    in_main = _inside(parents, {main} if main else ())
+    return "\n".join(text for text, _, region, links in lines if kept[region] or in_main[region] and not in_article[region] and not links)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

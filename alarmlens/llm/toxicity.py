@@ -75,10 +75,13 @@ class Matcher:
         """Sum of the weights in ``text``, the greatest of each word; exception phrases count nothing."""
         best: dict[int, float] = {}
         excepted = []
-        for end, (length, weight) in self._find.iter(fold(text)) if len(self._find) else ():
+        folded = fold(text)
+        for end, (length, weight) in self._find.iter(folded) if len(self._find) else ():
             start = end - length + 1
             if weight is None:
-                excepted.append((start, end))
+                # A phrase ends with its last word, or that word's plural.
+                if folded[end + 1 : end + 4].split(" ")[0] in ("", "s", "es"):
+                    excepted.append((start, end))
             else:
                 best[start] = max(best.get(start, 0.0), weight)
         return sum(w for at, w in best.items() if not any(a <= at <= b for a, b in excepted))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from alarmlens.llm.pages import extract_text, main_text
 
 ARTICLE = (
@@ -68,3 +70,15 @@ def test_ids_made_from_headings_do_not_drop_sections():
     sections = "".join(f'<section id="{name}"><h2>T</h2><p>{WORDS}</p></section>' for name in ("social-policy", "related-work"))
     comments = f'<div id="comments"><p>{WORDS}</p></div>'
     assert main_text(f"<article><p>{WORDS}</p>{sections}{comments}</article>") == "\n".join([WORDS.strip(), *["T", WORDS.strip()] * 2])
+
+
+def test_what_stands_beside_an_article():
+    body = f"<p>{WORDS}</p>"
+    assert main_text(f'<main><h1>Title</h1><p><a href="/">Home</a></p><article>{body * 3}</article></main>') == "\n".join(["Title", *[WORDS.strip()] * 3])
+    assert main_text(f"<div><article>{body * 3}</article><article>{body}<p>end</p></article></div>") == "\n".join([*[WORDS.strip()] * 4, "end"])
+
+
+def test_time_grows_with_the_page_not_its_depth():
+    start = time.perf_counter()
+    assert main_text("<div id=x>a " * 16_000) == "\n".join(["a"] * 16_000)
+    assert time.perf_counter() - start < 5

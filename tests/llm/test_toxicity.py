@@ -11,6 +11,7 @@ def test_disguises_exceptions_and_length():
     matcher = toxicity.Matcher(toxicity.Lexicon({"idiot": 2.0, "trash": 3.0, "tra": 1.0}))
     assert matcher.weight("You IDIOT!") == matcher.weight("(1d10t)") == matcher.weight("іdіоts") == 2.0
     assert matcher.weight("trash") == 3.0 and matcher.weight("the trash can") == 0.0 and matcher.weight("nonidiot") == 0.0
+    assert matcher.weight("trash cans.") == 0.0 and matcher.weight("you trash cannot read") == 3.0
     assert matcher.rate("trash " + "a " * 9) == 0.3 and matcher.rate("") == 0.0
 
 
