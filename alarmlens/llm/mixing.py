@@ -2,20 +2,22 @@
 
 Each source has a share of all words as its target, at most ``MOST_COPIES``
 times its own words. Entropy balancing finds the rate at which each document
-is taken: of all rates that meet the source's target for words, and take its
-documents at the same proportion, those closest to equal rates. They have the
-form exp(a + b * length). The two numbers of each source are the optimum of a
-convex dual problem, found by Newton steps; each step is one aggregation over
-the documents.
+is taken: of all rates up to ``MOST_COPIES`` that meet the source's target for
+words, those closest to taking every document once. They have the form
+exp(b * length), so a source with too many words loses long documents first,
+and one with too few repeats them first. The number b of each source is the
+optimum of a convex dual problem, found by Newton steps. Documents are counted
+by length once, and each step is one aggregation over these counts.
 
 Rates become whole copies without chance. Inside a source, documents are
-ordered by size class and then by a hash of their id. Each class takes an
+ordered by size class, whole copies and then a hash of their id. Each class takes an
 extra copy of as many documents as its words call for, and passes what is
 missing or too much on to the next smaller class.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -58,55 +60,64 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
 
 
 def _rate(most: int) -> Column:
-    return F.least(F.lit(float(most)), F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("scale")))
+    return F.least(F.lit(float(most)), F.exp(F.col("b") * F.col("size") / F.col("scale")))
 
 
-def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, steps: int = 25, exact: float = 1e-9) -> DataFrame:
-    """Numbers ``a`` and ``b`` of each source's rates, with its ``scale`` (mean length).
+def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, steps: int = 60, exact: float = 1e-6) -> DataFrame:
+    """The number ``b`` of each source's rates, with its ``scale`` (mean length).
 
-    The dual of a source is sum(exp(a + b x)) - a * D - b * T over its
-    documents, with x the length in units of the mean, D the documents and T
-    the words (in the same unit) to take. Newton steps start at equal rates
-    and end when every source meets both to the part ``exact``.
+    The derivative of a source's dual is the words that its rates take less
+    the target. Newton steps on the logarithm of both start at b = 0, where
+    every document is taken once, and end when all sources meet their targets
+    to the part ``exact``. A step that leaves the range known to hold the
+    optimum goes to its middle instead. Sources without words have b = 0.
     """
-    ratio = F.col("target") / F.greatest("source_size", F.lit(1))
-    scale = F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0))
-    state = targets.select("source", ratio.alias("ratio"), scale.alias("scale"), F.col("documents"), F.col("source_size"))
-    state = state.withColumns({"a": F.log(F.greatest("ratio", F.lit(1e-12))), "b": F.lit(0.0)})
-    state = stored(state.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source"))
-    keyed = sizes.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "size")
+    top, key = math.log(most), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
+    lengths = stored(sizes.where("size > 0").groupBy(key, "size").agg(F.count("*").alias("n")))
+    scale = F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0)).alias("scale")
+    state = targets.select(key, "target", "source_size", scale)
+    state = state.join(lengths.groupBy("key").agg(F.min("size").alias("shortest")), "key", "left")
+    # At this b, even the shortest document is taken as often as possible.
+    full, more = F.col("scale") * top / F.col("shortest"), F.col("target") > F.col("source_size")
+    all_full = F.col("target") >= F.col("source_size") * (most * (1 - 1e-9))
+    start = F.when(F.col("shortest").isNotNull() & more & all_full, full).otherwise(0.0)
+    low, high = F.when(more, 0.0).otherwise(float("-inf")), F.when(more, full).otherwise(0.0)
+    state = stored(state.select("key", "target", "scale", start.alias("b"), low.alias("low"), high.alias("high")))
     for _ in range(steps):
-        rate, x = F.exp(F.col("a") + F.col("b") * F.col("x")), F.col("x")
-        rows = lookup_join(keyed, state.select("key", "a", "b", "scale"), "key").withColumn("x", F.col("size") / F.col("scale"))
-        sums = rows.groupBy("key").agg(F.sum(rate).alias("r0"), F.sum(rate * x).alias("r1"), F.sum(rate * x * x).alias("r2"))
-        state = state.join(sums, "key")
-        gap0 = F.col("r0") - F.col("ratio") * F.col("documents")
-        gap1 = F.col("r1") - F.col("ratio") * F.col("source_size") / F.col("scale")
-        # A source whose documents are all equally long has one number only.
-        fixed = F.col("r0") * F.col("r2") - F.col("r1") * F.col("r1")
-        flat = fixed <= F.lit(1e-9) * F.col("r0") * F.col("r2")
-        step_a = F.when(flat, gap0 / F.col("r0")).otherwise((F.col("r2") * gap0 - F.col("r1") * gap1) / fixed)
-        step_b = F.when(flat, F.lit(0.0)).otherwise((F.col("r0") * gap1 - F.col("r1") * gap0) / fixed)
-        off = F.greatest(F.abs(gap0), F.abs(gap1)) / F.greatest(F.col("r0"), F.col("r1"))
-        state = state.withColumns({"off": off, "next_a": F.col("a") - step_a, "next_b": F.col("b") - step_b})
-        state = stored(state)
-        if (state.agg(F.max("off")).first()[0] or 0.0) <= exact:
+        tilt, taken = F.col("b") * F.col("size") / F.col("scale"), F.col("n") * F.col("size") * _rate(most)
+        growing = F.when(tilt < top, taken * F.col("size") / F.col("scale")).otherwise(0.0)
+        sums = lookup_join(lengths, state.select("key", "b", "scale"), "key").groupBy("key")
+        state = state.join(sums.agg(F.sum(taken).alias("words"), F.sum(growing).alias("slope")), "key", "left")
+        state = state.withColumn("gap", F.coalesce(F.log(F.try_divide("words", "target")), F.lit(0.0)))
+        state = state.withColumns(
+            {
+                "low": F.when(F.col("gap") < 0, F.greatest("low", "b")).otherwise(F.col("low")),
+                "high": F.when(F.col("gap") > 0, F.least("high", "b")).otherwise(F.col("high")),
+                "newton": F.col("b") - F.try_divide(F.col("gap") * F.col("words"), F.col("slope")),
+            }
+        )
+        wide = (F.col("low") > 0) & (F.col("high") > 4 * F.col("low"))
+        middle = F.when(wide, F.sqrt(F.col("low") * F.col("high"))).otherwise((F.col("low") + F.col("high")) / 2)
+        inside = (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high"))
+        moved = F.when(F.abs("gap") <= exact, F.col("b")).when(inside, F.col("newton")).otherwise(middle)
+        state = stored(state.select("key", "target", "scale", moved.alias("b"), "low", "high", "gap"))
+        if (state.agg(F.max(F.abs("gap"))).first()[0] or 0.0) <= exact:
             break
-        state = state.drop("a", "b", "r0", "r1", "r2", "off").withColumnsRenamed({"next_a": "a", "next_b": "b"})
-    return state.select("key", "a", "b", "scale")
+        state = state.drop("gap")
+    return state.select("key", "b", "scale")
 
 
 def _cuts(parts: pd.DataFrame) -> pd.DataFrame:
-    """Where the extra copies of each size class of one source stop."""
+    """Where the extra copies of each class of one source stop."""
     missing, out = 0.0, []
-    for size_class, own in sorted(parts.groupby("size_class"), reverse=True):
+    for (size_class, whole), own in sorted(parts.groupby(["size_class", "whole"]), key=lambda group: group[0], reverse=True):
         own = own.sort_values("part")
         missing += own["extra"].sum()
         taken = [0, *own["words"].cumsum()]
         stop = min(range(len(taken)), key=lambda k: (abs(taken[k] - missing), k))
         missing -= taken[stop]
-        out.append((own["key"].iloc[0], size_class, own["part"].iloc[stop - 1] + 1 if stop else 0))
-    return pd.DataFrame(out, columns=["key", "size_class", "stop"])
+        out.append((own["key"].iloc[0], size_class, whole, own["part"].iloc[stop - 1] + 1 if stop else 0))
+    return pd.DataFrame(out, columns=["key", "size_class", "whole", "stop"])
 
 
 def with_copies(
@@ -122,7 +133,7 @@ def with_copies(
     The result has the documents' columns in ``row`` and beside it ``size``
     (words; 0 for a null text), ``source_size``, ``target`` and ``copies``, at
     most ``most``. Results depend on ids, sizes and sources only, not on the
-    order of rows. Documents without words get no copies beyond their rate.
+    order of rows. Documents without words cost nothing and are taken once.
     """
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
@@ -139,15 +150,19 @@ def with_copies(
     size_class = F.floor(F.log2(F.col("size") + F.lit(1.0))).cast("int")
     # Rounding away the last digits keeps a rate of 3 from becoming 2.9999.
     rate = F.round(_rate(most), 9)
-    extra = (rate - F.floor(rate)) * F.col("size")
-    rated = lookup_join(small, numbers, "key").withColumns({"size_class": size_class, "extra": extra})
-    parts = rated.groupBy("key", "size_class", "part").agg(F.sum("extra").alias("extra"), F.sum("size").alias("words"))
-    stops = parts.groupBy("key").applyInPandas(_cuts, "key string, size_class int, stop int")
+    whole = F.floor(rate).cast("int")
+    extra = (rate - whole) * F.col("size")
+    rated = lookup_join(small, numbers, "key").withColumns({"size_class": size_class, "whole": whole, "extra": extra})
+    can_grow = F.sum(F.when(F.col("extra") > 0, F.col("size")).otherwise(0)).alias("words")
+    parts = rated.groupBy("key", "size_class", "whole", "part").agg(F.sum("extra").alias("extra"), can_grow)
+    stops = parts.groupBy("key").applyInPandas(_cuts, "key string, size_class int, whole int, stop int")
+    # A size class has at most one stop for each whole number of copies.
+    stops = stops.groupBy("key", "size_class").agg(F.map_from_entries(F.collect_list(F.struct("whole", "stop"))).alias("stops"))
     stops = stored(stops.join(numbers, "key"))
 
     found = docs.select(row, key.alias("key"), size.alias("size"), part.alias("part")).withColumn("size_class", size_class)
     found = lookup_join(found, stops, ["key", "size_class"])
-    copies = F.floor(rate) + ((rate > F.floor(rate)) & (F.col("part") < F.col("stop"))).cast("int")
+    copies = whole + ((rate > whole) & (F.col("part") < F.col("stops")[whole])).cast("int")
     return found.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
@@ -63,14 +64,28 @@ def test_the_mix_repeats_whole_rows(spark):
     assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == copies
 
 
-def test_newton_steps_reach_other_starting_points(spark):
-    """Uneven documents still meet words and documents when rates start far off."""
-    sizes = spark.createDataFrame([("s", n) for n in (1, 5, 9, 40, 200)], "source string, size long")
-    targets = spark.createDataFrame([("s", 255, 5, 30.0)], "source string, source_size long, documents long, target double")
-    row = mixing.balance(sizes, targets).first()
-    rates = [2.718281828459045 ** (row.a + row.b * n / row.scale) for n in (1, 5, 9, 40, 200)]
-    assert abs(sum(rates) - 5 * 30 / 255) < 1e-6
-    assert abs(sum(r * n for r, n in zip(rates, (1, 5, 9, 40, 200))) - 30) < 1e-5
+def plain_rates(sizes: list[int], target: float) -> list[float]:
+    """Rates min(3, exp(c * size)) that take ``target`` words, by halving the range of c."""
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        c = (low + high) / 2
+        rates = [math.exp(min(c * n, math.log(3))) for n in sizes]
+        low, high = (c, high) if sum(r * n for r, n in zip(rates, sizes)) < target else (low, c)
+    return rates
+
+
+def test_rates_are_those_of_a_plain_solver(spark):
+    sizes = [1, 5, 9, 40, 200]
+    goals = {"few": 3.0, "less": 30.0, "same": 255.0, "more": 400.0, "most": 760.0, "full": 765.0}
+    table = spark.createDataFrame([(s, n) for s in goals for n in sizes], "source string, size long")
+    targets = spark.createDataFrame([(s, 255, 5, t) for s, t in goals.items()], "source string, source_size long, documents long, target double")
+    found = {r.key[1:]: r for r in mixing.balance(table, targets).collect()}
+    for source, target in goals.items():
+        rates = [math.exp(min(found[source].b * n / found[source].scale, math.log(3))) for n in sizes]
+        assert abs(sum(r * n for r, n in zip(rates, sizes)) / target - 1) < 1e-5
+        if source != "full":
+            assert all(abs(a - b) < 1e-3 for a, b in zip(rates, plain_rates(sizes, target))), source
+    assert found["less"].b < 0 < found["more"].b
 
 
 def test_an_empty_table_and_empty_texts(spark):
