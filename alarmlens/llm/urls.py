@@ -1,12 +1,16 @@
 """Filter URLs by rules and by learned path templates, with column functions only.
 
 Rules name a host and the beginning of a path. Where no rule fits, the URL's
-template decides. The templates of a host form a tree over the segments of its
-paths. Segments that vary (numbers, ids, dates, or one of many at their place)
-become wildcards, which merges their branches. Labelled URLs give each branch a
-rate of blocked ones, and branches that do not differ from their host's rate
-merge as well. The rate of a template, smoothed towards that of the whole
-collection, is its purity, and templates that are mostly blocked are rejected.
+template decides. The templates of a host form a tree over all segments of its
+paths. Segments that vary (numbers, ids, dates, or a rare one of many at their
+place) become wildcards, which merges their branches. Labelled URLs give each
+branch a rate of blocked ones, and at every level the branches that do not
+differ from their parent's rate merge as well. The rate of a template, smoothed
+towards that of the whole collection, is its purity, and templates that are
+mostly blocked are rejected.
+
+A branch is known by a number, the combined hashes of its segments and their
+levels, so that the work grows with the length of a path and not its square.
 """
 
 from __future__ import annotations
@@ -14,18 +18,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmlens.llm.storage import stored
 from alarmlens.operators.joins import lookup_join
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Segments of a path that a template tells apart; deeper ones share a wildcard.
-DEPTH = 4
-# Different segments at one place of a host's tree from which all become a wildcard.
+# Different segments at one level of a host above which only common ones keep their
+# names: those in at least one of this many of its paths.
 MOST_BRANCHES = 20
-# Standard errors within which a branch's rate equals its host's.
+# Standard errors within which a branch's rate equals its parent's.
 ALIKE = 2.0
 # Labelled URLs that the whole collection's rate counts for, and the purity to reject at.
 PRIOR = 10.0
@@ -52,16 +55,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
     Of two equally long rules, the one with the longer host wins.
     """
-    found = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for rule in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host))):
+    none = F.lit(None).cast("struct<rule:string,verdict:string>")
+    found = []
+    for rule in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host)), reverse=True):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
-        found = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
-    return found
+        found.append(F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))))
+    return F.coalesce(*found, none)
 
 
 def _shape(path: Column) -> Column:
-    """The first segments of a path, variable names as ``*`` and file endings kept."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """The path with variable names as ``*``, file endings kept and empty segments left out."""
 
     def general(segment: Column) -> Column:
         ending = F.regexp_extract(segment, r"(\.[A-Za-z]{1,5})$", 1)
@@ -69,7 +72,42 @@ def _shape(path: Column) -> Column:
         varies = name.rlike(r"[0-9]") | (F.length(name) > 24)
         return F.when(varies, F.concat(F.lit("*"), ending)).otherwise(segment)
 
-    return F.array_join(F.transform(parts, general), "/")
+    parts = F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), general)
+    return F.array_join(F.concat(F.array(F.lit("")), parts), "/")
+
+
+def _steps(shapes: DataFrame) -> DataFrame:
+    """One row per shape and level of the tree, the host's root first, rare names of wide levels as ``*``."""
+    steps = shapes.select("host", "shape_id", "urls", "labelled", "blocked", F.posexplode(F.split("shape", "/")).alias("level", "segment"))
+    names = steps.groupBy("host", "level", "segment").agg(F.sum("urls").alias("urls"))
+    wide = names.groupBy("host", "level").agg(F.count("*").alias("branches"), F.sum("urls").alias("all_urls"))
+    common = F.when(F.col("urls") * MOST_BRANCHES >= F.col("all_urls"), F.col("segment"))
+    wide = names.join(wide.where(F.col("branches") > MOST_BRANCHES), ["host", "level"])
+    wide = wide.groupBy("host", "level").agg(F.collect_set(common).alias("common"))
+    rare = F.col("common").isNotNull() & ~F.array_contains("common", F.col("segment"))
+    steps = lookup_join(steps, wide, ["host", "level"], "left")
+    return steps.withColumn("segment", F.when(rare, F.lit("*")).otherwise(F.col("segment"))).drop("common", "urls")
+
+
+def _templates(shapes: DataFrame) -> DataFrame:
+    """The template of every shape: ``shape_id`` and ``template``."""
+    down = Window.partitionBy("shape_id").orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = _steps(shapes).withColumn("own", F.xxhash64("level", "segment"))
+    steps = steps.withColumn("branch", F.bit_xor("own").over(down))
+    steps = stored(steps.withColumn("parent", F.col("branch").bitwiseXOR(F.col("own"))).drop("own"))
+
+    # Branches whose labels say what their parent's say merge under a wildcard.
+    branches = steps.where("labelled > 0").groupBy("host", "branch", "parent")
+    branches = branches.agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    parents = branches.select("host", F.col("branch").alias("parent"), F.col("labelled").alias("all"), F.col("blocked").alias("bad"))
+    rate = F.col("bad") / F.col("all")
+    gap = F.abs(F.col("blocked") / F.col("labelled") - rate)
+    alike = branches.join(parents, ["host", "parent"]).where(gap <= ALIKE * F.sqrt(rate * (1 - rate) / F.col("labelled")))
+    steps = lookup_join(steps, alike.select("host", "branch", F.lit("*").alias("merged")), ["host", "branch"], "left")
+
+    name = F.struct("level", F.coalesce("merged", "segment").alias("name"))
+    names = F.array_sort(F.collect_list(F.when(F.col("level") > 0, name)))
+    return steps.groupBy("shape_id").agg(F.concat(F.lit("/"), F.array_join(names["name"], "/")).alias("template"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -83,36 +121,18 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     host, path = split_url(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     urls = urls.withColumns({"found": matching_rule(F.col("host"), F.col("path"), rules), "shape": _shape(F.col("path"))})
-    counts = [F.count("found").alias("labelled"), F.count_if(F.col("found.verdict") == "block").alias("blocked")]
+    labels = [F.count("found").alias("labelled"), F.count_if(F.col("found.verdict") == "block").alias("blocked")]
     # One row for each path shape of a host; partial counts come before the shuffle.
-    shapes = stored(urls.groupBy("host", "shape").agg(*counts)).withColumn("segments", F.split("shape", "/"))
+    shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("urls"), *labels)
+    shapes = stored(shapes.withColumn("shape_id", F.monotonically_increasing_id()))
+    shapes = stored(shapes.join(_templates(shapes), "shape_id"))
 
-    # A place of the tree with many different segments is variable as a whole.
-    places = shapes.select("host", F.posexplode("segments").alias("depth", "segment"))
-    wide = places.groupBy("host", "depth").agg(F.approx_count_distinct("segment").alias("branches"))
-    wide = wide.where(F.col("branches") > MOST_BRANCHES).groupBy("host").agg(F.collect_set("depth").alias("wide"))
-    general = F.transform("segments", lambda s, depth: F.when(F.array_contains("wide", depth), F.lit("*")).otherwise(s))
-    shapes = shapes.join(wide, "host", "left").withColumn("segments", F.when(F.col("wide").isNull(), F.col("segments")).otherwise(general))
-    shapes = shapes.select("host", "shape", "segments", F.get("segments", F.lit(0)).alias("branch"), "labelled", "blocked")
-
-    # Branches whose labels say what the host's say merge under a wildcard.
     sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
-    branches = shapes.groupBy("host", "branch").agg(*sums)
-    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("bad")).where("all > 0")
-    rate = F.col("bad") / F.col("all")
-    gap = F.abs(F.col("blocked") / F.col("labelled") - rate)
-    alike = branches.where("labelled > 0").join(hosts, "host")
-    alike = alike.where(gap <= ALIKE * F.sqrt(rate * (1 - rate) / F.col("labelled"))).select("host", "branch", F.lit("*").alias("merged"))
-    shapes = shapes.join(alike, ["host", "branch"], "left")
-    rest = F.slice("segments", F.lit(2), F.greatest(F.size("segments") - 1, F.lit(0)))
-    first = F.array(F.coalesce("merged", "branch"))
-    shapes = shapes.withColumn("template", F.concat(F.lit("/"), F.array_join(F.concat(first, rest), "/")))
-
     everywhere = shapes.agg(*sums).first()
     prior = PRIOR * (everywhere.blocked or 0) / max(everywhere.labelled or 0, 1)
-    templates = shapes.groupBy("host", "template").agg(*sums)
     purity = (F.col("blocked") + prior) / (F.col("labelled") + PRIOR)
     rejected = (F.col("labelled") > 0) & (purity > REJECT_AT)
+    templates = shapes.groupBy("host", "template").agg(*sums)
     templates = templates.select("host", "template", purity.alias("purity"), rejected.alias("rejected"))
 
     judged = stored(shapes.select("host", "shape", "template").join(templates, ["host", "template"]))
