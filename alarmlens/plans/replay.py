@@ -22,6 +22,7 @@ from alarmlens.operators.triggers import delta_firings as fold_delta_firings
 from alarmlens.operators.watermarks import watermarks
 from alarmlens.operators.windows import windowed_count
 from alarmlens.schema import ALARM_COLUMNS, EQUIPMENT, KEY_COLUMNS, ROUTED_RESULT_COLUMNS
+from alarmlens.session import work_dir
 from alarmlens.sources import tables
 from alarmlens.sources.messages import with_parsed
 from alarmlens.plans.records import PARSE_ALARM_JSON_SQL
@@ -162,18 +163,30 @@ def run_late_data_replay(records: DataFrame, bindings: DataFrame, output_dir: st
     return paths
 
 
-def equipment_count_last_n(records: DataFrame, n: int = EQUIPMENT.watermark_n) -> DataFrame:
-    """Equipment counts under the last-N watermark, too-late records left out."""
-    routed = route_records(records.select(*_COUNT_COLUMNS), routes=(EQUIPMENT.route,))
-    st = lateness.with_status(routed, mode="last_n", n=n)
-    return lateness.accepted_counts(st, keys=()).select(
-        "window_start", "window_end", *KEY_COLUMNS, "alarm_count"
-    )
+def run_equipment_count_last_n(records: DataFrame, output_dir: str, n: int = EQUIPMENT.watermark_n) -> dict[str, str]:
+    """Count equipment alarms under the last-N watermark and write every output.
+
+    Writes under ``output_dir``: ``statuses`` (the work table of both
+    outputs), ``counts`` and ``late`` (too-late records as alarm JSON
+    messages), and returns their paths.
+    """
+    spark = records.sparkSession
+    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("statuses", "counts", "late")}
+    routed = route_records(records.select(*_RECORD_COLUMNS), routes=(EQUIPMENT.route,))
+    lateness.with_status(routed, mode="last_n", n=n).write.mode("errorifexists").parquet(paths["statuses"])
+    statused = spark.read.parquet(paths["statuses"])
+    counted = lateness.accepted_counts(statused, keys=())
+    counted = counted.select("window_start", "window_end", *KEY_COLUMNS, "alarm_count")
+    counted.write.mode("errorifexists").parquet(paths["counts"])
+    late = lateness.late_rows(statused).select("arrival_seq", to_alarm_json().alias("payload"))
+    late.write.mode("errorifexists").parquet(paths["late"])
+    return paths
 
 
 def equipment_failed_count_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equipment-failure counts under the last-N (N = 10) watermark."""
-    return equipment_count_last_n(tables.alarm_records(spark, data_dir))
+    """Equipment-failure counts under the last-N (N = 10) watermark; too-late records go to the late output."""
+    paths = run_equipment_count_last_n(tables.alarm_records(spark, data_dir), work_dir(spark, "equipment-last-n"))
+    return spark.read.parquet(paths["counts"])
 
 
 def processing_time_counts(records: DataFrame, clock_col: str = "ingest_time") -> DataFrame:

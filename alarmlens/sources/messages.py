@@ -45,6 +45,13 @@ def ok_records(messages: DataFrame) -> DataFrame:
     return with_parsed(messages).where(F.col("status") == "ok")
 
 
+def not_ok(parsed: DataFrame) -> DataFrame:
+    """The parsed messages that cannot become alarm records, unchanged, with a reason."""
+    return parsed.where(F.col("status") != "ok").select(
+        "msg_offset", "payload", "published_at", F.col("status").alias("reason")
+    )
+
+
 def quarantined(messages: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Messages that cannot become alarm records, unchanged, with a reason.
 

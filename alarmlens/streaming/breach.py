@@ -2,8 +2,9 @@
 
 Counts and sums merge by addition, so each micro-batch writes its partial
 aggregates per station and hour under its batch id, and the report adds the
-partials up. No record is dropped for lateness and no state store grows with
-the stream; a restart replays an unfinished batch into the same folder.
+partials up. Messages that do not parse go to a quarantine. No record is
+dropped for lateness and no state store grows with the stream; a restart
+replays an unfinished batch into the same folders.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from alarmlens.functions.time import add_seconds, duration_seconds, window_start
 from alarmlens.schema import ALARM_MESSAGES_SCHEMA, SENSOR_GRID_VOLTAGE, THRESHOLD_PLACEHOLDER
 from alarmlens.session import work_dir
-from alarmlens.sources.messages import with_parsed
+from alarmlens.sources.messages import not_ok, with_parsed
 from alarmlens.sources.tables import spread
 from alarmlens.streaming.batches import read_batches, run_available, table_stream, write_batch
 
@@ -70,13 +71,23 @@ def merge_partials(partials: DataFrame, size: str | int = "1 hour") -> DataFrame
 
 
 def run_breach_stream(messages: DataFrame, output_dir: str, checkpoint: str | None = None) -> str:
-    """Write partial breach aggregates of the messages available now."""
-    partials = f"{output_dir.rstrip('/')}/partials"
+    """Write partial breach aggregates of the messages available now, and return their folder.
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(breach_partials(with_parsed(spread(batch, "msg_offset"))), partials, batch_id)
+    Messages that are malformed or have no event time go unchanged, with the
+    reason, to ``quarantine`` under ``output_dir``.
+    """
+    out = output_dir.rstrip("/")
+    partials = f"{out}/partials"
 
-    run_available(messages, checkpoint or f"{output_dir.rstrip('/')}/checkpoint", batch_fn=each)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        parsed = with_parsed(spread(batch, "msg_offset")).persist()
+        try:
+            write_batch(breach_partials(parsed), partials, batch_id)
+            write_batch(not_ok(parsed), f"{out}/quarantine", batch_id)
+        finally:
+            parsed.unpersist()
+
+    run_available(messages, checkpoint or f"{out}/checkpoint", batch_fn=each)
     return partials
 
 

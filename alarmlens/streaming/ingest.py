@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from alarmlens.schema import ALARM_MESSAGES_SCHEMA, ALARM_SCHEMA
 from alarmlens.session import work_dir
-from alarmlens.sources.messages import TYPED_COLUMNS, with_parsed
+from alarmlens.sources.messages import TYPED_COLUMNS, not_ok, with_parsed
 from alarmlens.sources.tables import spread
 from alarmlens.streaming.batches import read_batches, run_available, table_stream, write_batch
 from alarmlens.streaming.counts import QUARANTINE_SCHEMA
@@ -29,10 +29,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     parsed = with_parsed(spread(batch, "msg_offset")).persist()
     try:
         write_batch(parsed.where(F.col("status") == "ok").select(*TYPED_COLUMNS), f"{output_dir}/typed", batch_id)
-        bad = parsed.where(F.col("status") != "ok").select(
-            "msg_offset", "payload", "published_at", F.col("status").alias("reason")
-        )
-        write_batch(bad, f"{output_dir}/quarantine", batch_id)
+        write_batch(not_ok(parsed), f"{output_dir}/quarantine", batch_id)
     finally:
         parsed.unpersist()
 

@@ -8,8 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from alarmlens.functions.json import parse_alarm_json
 from alarmlens.operators.lateness import fill_event_time
 from alarmlens.plans import producer, records, replay, results
+from alarmlens.schema import ALARM_COLUMNS
 from alarmlens.sources import tables
 from alarmlens.sources.messages import quarantined, read_alarm_stream
 from alarmlens.streaming import counts as stream_counts
@@ -101,3 +103,15 @@ def test_typed_csv_table_and_routed_store(spark, sf_small, scratch_dir):
     stored = spark.read.parquet(store).select("arrival_seq", "route")
     assert stored.exceptAll(records.route_alarms(spark, sf_small)).count() == 0
     assert stored.count() == records.route_alarms(spark, sf_small).count()
+
+
+def test_last_n_counts_and_late_output_cover_all_records(spark, sf_mid, scratch_dir):
+    alarms = tables.alarm_records(spark, sf_mid)
+    paths = replay.run_equipment_count_last_n(alarms, os.path.join(scratch_dir, "last-n"))
+    counts, late = spark.read.parquet(paths["counts"]), spark.read.parquet(paths["late"])
+    timed = alarms.where("(alarm_id = 303 or datapoint_id = 303) and event_time is not null")
+    assert late.count() > 0
+    assert counts.agg(F.sum("alarm_count")).first()[0] + late.count() == timed.count()
+    # The late records can be read back from their messages, unchanged.
+    back = parse_alarm_json(late, keep=("arrival_seq",)).select("arrival_seq", *ALARM_COLUMNS)
+    assert back.exceptAll(timed.select(*back.columns)).count() == 0

@@ -85,6 +85,19 @@ def test_breach_stream_equals_table(spark, sf_mid):
     assert _same(got.select(*rounded), want.select(*rounded))
 
 
+def test_breach_stream_resumes_and_quarantines(spark, sf_small, scratch_dir):
+    src, out = os.path.join(scratch_dir, "messages"), os.path.join(scratch_dir, "out")
+    _split_messages(sf_small, src, 3)
+    for _ in range(2):
+        partials = breach.run_breach_stream(read_alarm_stream(spark, src, maxFilesPerTrigger="1"), out)
+    got = breach.breach_report(spark, partials)
+    counts = ["window_start", "station_id", "above_count", "below_count"]
+    assert _same(got.select(*counts), breach.breach_avg_stream(spark, sf_small).select(*counts))
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    want = records.quarantine_malformed(spark, sf_small)
+    assert want.count() > 0 and _same(quarantine.select(*want.columns), want)
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_delta_stream_equals_table(spark, sf_small, scratch_dir, parts):
     src = os.path.join(scratch_dir, "messages")
