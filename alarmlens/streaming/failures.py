@@ -120,7 +120,7 @@ def alert_batch(statused: DataFrame, batch_id: int, output_dir: str, at_least: i
 
 def _service(messages: DataFrame, bindings: DataFrame, output_dir: str, options: dict) -> Callable[[DataFrame, int], None]:
     layout = CountStreamLayout(output_dir)
-    count = batch_function(messages, bindings, layout, (EQUIPMENT.route,), {})
+    count = batch_function(messages, bindings, layout, (EQUIPMENT.route,), {"keep": ALARM_COLUMNS})
 
     def each(batch: DataFrame, batch_id: int) -> None:
         count(batch, batch_id)
