@@ -10,8 +10,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from alarmlens.operators.lateness import with_status
-from alarmlens.operators.routing import route_alarms
-from alarmlens.schema import ALARM_COLUMNS
+from alarmlens.operators.routing import default_bindings, route_alarms
+from alarmlens.schema import ALARM_COLUMNS, ALARM_MESSAGES_SCHEMA
 from alarmlens.sources import tables
 from alarmlens.sources.messages import read_alarm_stream, with_parsed
 from alarmlens.streaming import failures
@@ -69,3 +69,14 @@ def test_the_service_resumes_without_lost_or_repeated_alerts(spark, sf_mid, scra
     want = _walk([(r.msg_offset, tuple(r)[1:]) for r in used.select("msg_offset", *ALARM_COLUMNS).collect()])
     got = failures.stored_alerts(spark, out).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 0
+
+
+def test_the_service_alerts_from_raw_messages(spark, scratch_dir):
+    """Made-up messages: one unit fails six times within an hour, the second time twice the same."""
+    src, start = os.path.join(scratch_dir, "messages"), dt.datetime(2020, 3, 1, 12)
+    payload = '{"stationId":1,"dataPointId":7,"alarmId":303,"eventTime":"2020-03-01 12:%02d:00 UTC","value":5}'
+    rows = [(offset, "303", payload % minute, start) for offset, minute in enumerate((0, 1, 1, 2, 3, 4, 5))]
+    spark.createDataFrame(rows, ALARM_MESSAGES_SCHEMA).write.parquet(src)
+    failures.run_failure_alerts(read_alarm_stream(spark, src), default_bindings(spark), os.path.join(scratch_dir, "out"))
+    got = failures.stored_alerts(spark, os.path.join(scratch_dir, "out")).collect()
+    assert [tuple(r) for r in got] == [(5, 1, 7, start + dt.timedelta(minutes=4), 5)]
