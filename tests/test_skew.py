@@ -30,3 +30,10 @@ def test_trailing_counts_do_not_depend_on_bucket_size(spark, sf_mid):
     for bucket_seconds in (300, 1800, 7200):
         cut = trailing_counts(failures, keys, lookbacks, bucket_seconds=bucket_seconds)
         assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
+
+
+def test_long_sequences_are_cut_into_buckets_of_bounded_size(spark):
+    """A task holds one bucket, so its memory must not grow with the sequence."""
+    rows = spark.range(4_000_000)
+    sizes = with_bucket(rows, "id", plan_buckets(rows, "id")).groupBy(BUCKET).count()
+    assert sizes.agg(F.max("count")).first()[0] < 400_000
