@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alarmlens.llm.graph import connected_components
 from alarmlens.llm.storage import stored
@@ -47,6 +48,8 @@ OUTPUT_SETS = 500
 # Shingles are counted by so many leading bits of their hash. The counts only set
 # the order of a set's shingles, so any size gives the same groups.
 COUNT_BITS = 20
+# Bits, as a power of two, of the bitmap that tells which documents are in families.
+ID_BITS = 26
 # Make the two halves of a set's digest independent.
 FIRST, SECOND = np.uint64(0), np.uint64(0x5851F42D4C957F2D)
 
@@ -144,20 +147,22 @@ def candidate_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
 
 
 def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, marks: bool = False) -> DataFrame:
-    """Sorted distinct shingle hashes of each document (columns ``doc_id``, ``text``), or their bitmap with ``marks``."""
+    """Replace the ``text`` of each document by its sorted distinct shingle hashes (``hashes``), or their bitmap with ``marks``."""
+    others = [field for field in docs.schema.fields if field.name != "text"]
+    names = [field.name for field in others]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for start in range(0, batch.num_rows, OUTPUT_SETS):
                 part = batch.slice(start, OUTPUT_SETS)
-                sets = list(_sets(part.column(1), shingle_words, hasher))
+                sets = list(_sets(part.column("text"), shingle_words, hasher))
                 values = [signature(own) for own in sets] if marks else sets
                 offsets = np.concatenate(([0], np.cumsum([len(own) for own in values]))).astype(np.int32)
                 hashes = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0), hashes], names=["doc_id", "hashes"])
+                yield pa.RecordBatch.from_arrays([*[part.column(name) for name in names], hashes], names=[*names, "hashes"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, hashes array<long>")
+    return docs.mapInArrow(run, T.StructType([*others, T.StructField("hashes", T.ArrayType(T.LongType()))]))
 
 
 def signature(own: np.ndarray) -> np.ndarray:
@@ -273,14 +278,29 @@ def _with_blocks(families: DataFrame, percent: int, block_sets: int) -> DataFram
     return families.select("doc_id", "family", "n_shingles", own.alias("block"), others.alias("others"))
 
 
+def possible_rows(rows: DataFrame, ids: DataFrame, bits: int = ID_BITS) -> DataFrame:
+    """Rows whose ``doc_id`` may be among those of ``ids``, and few others.
+
+    A bitmap of hashed ids goes to every task. Its size is fixed, so rows are
+    told apart where they are, however many ids there are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits))
+    placed = {"_word": F.shiftright(place, 6), "_bit": F.expr("shiftleft(1L, int(_place & 63))")}
+    marks = ids.withColumn("_place", place).withColumns(placed).groupBy("_word").agg(F.bit_or("_bit").alias("_marks"))
+    found = rows.withColumn("_place", place).withColumns(placed).join(F.broadcast(marks), "_word")
+    return found.where("_marks & _bit <> 0").select(*rows.columns)
+
+
 def _links(families: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_sets: int, exact: bool) -> DataFrame:
     """Links inside families (``doc_id``, ``family``, ``n_shingles``), by bitmaps alone unless ``exact``."""
     families = stored(_with_blocks(stored(families), percent, block_sets))
-    # Texts and sets are large, so they stay where they are while the families are few.
+    # Texts are large, so they stay where they are while the families are few. Otherwise only
+    # those of families move, once, and unsorted; sets, larger still, go straight to their tiles.
     if is_small(families):
         families = F.broadcast(families)
-    sets = document_sets(texts.join(families, "doc_id", "left_semi"), shingle_words, marks=not exact)
-    tiles = sets.join(families, "doc_id").withColumn("other", F.explode("others"))
+    else:
+        texts, families = possible_rows(texts, families), families.hint("shuffle_hash")
+    tiles = document_sets(texts.join(families, "doc_id"), shingle_words, marks=not exact).withColumn("other", F.explode("others"))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def run(table: pa.Table) -> pa.Table:
