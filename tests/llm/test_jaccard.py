@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from alarmlens.llm import jaccard
 from alarmlens.llm.graph import connected_components
@@ -129,3 +130,15 @@ def test_long_unlike_sets_are_told_apart_by_their_bitmaps():
     allowed = jaccard.links_in_tile(size, marks, block, 90)
     assert {frozenset(pair) for pair in allowed} == {frozenset((0, 60)), frozenset((61, 62))}
     assert jaccard.links_in_tile(size, marks, block, 90, sets) == allowed
+
+
+def test_many_families_give_the_same_groups_and_move_few_other_texts(spark, monkeypatch):
+    ids = spark.range(0, 20_000, 7).withColumnRenamed("id", "doc_id")
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    kept = jaccard.possible_rows(rows, ids)
+    assert kept.join(ids, "doc_id").count() == ids.count() and kept.count() < 1.1 * ids.count()
+
+    texts = [(k, " ".join(f"w{k // 3}x{j}" for j in range(60 - k % 3))) for k in range(30)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    monkeypatch.setattr(jaccard, "is_small", lambda df: False)
+    assert {(r.doc_id, r.component_id) for r in jaccard.similar_groups(docs).collect()} == {(k, k - k % 3) for k in range(30)}
