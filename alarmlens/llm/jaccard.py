@@ -5,12 +5,12 @@ percent of their union. All links count, so the groups are exact:
 
 1. Each document becomes a set of 64-bit shingle hashes. Documents with equal
    sets form a class, and one member of it goes on.
-2. Each set orders its shingles from rare to common. Linked sets x and y share
-   at least p percent of the larger one, so the rarest one of their common
-   shingles is among the first (100 - p) percent, plus one, of both. Sets that
-   have such a shingle in common and fit each other in size are candidates,
-   and chains of candidates form a family. Passages that many documents share
-   are common, so they join no families.
+2. Each set is cut by hash into somewhat more parts than the shingles in which
+   linked sets of its size can differ, so linked sets have some parts equal.
+   Sets with an equal part that fit each other in size are candidates, and
+   chains of candidates form a family. A part holds shingles from all over a
+   text, so passages or single shingles in common join no families, however
+   many documents there are.
 3. Each family is compared in tiles, pairs of blocks of bounded size from the
    same or neighbouring size bands. Bitmap signatures come first: the bits in
    which two signatures differ bound the overlap from above, and cut a family
@@ -21,7 +21,9 @@ percent of their union. All links count, so the groups are exact:
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +47,10 @@ SIGNATURE_BITS = 2048
 SHINGLE_BITS = 4
 # Sets after which a batch of results is handed on.
 OUTPUT_SETS = 500
-# Shingles are counted by so many leading bits of their hash. The counts only set
-# the order of a set's shingles, so any size gives the same groups.
-COUNT_BITS = 20
+# Sets whose sizes differ by less than this factor are cut into equally many parts.
+SIZE_RANGE = 1.4
+# How common a part is, by its leading byte, the number of its shingles: small ones are.
+PART_COUNTS = np.arange(256)[::-1]
 # Bits, as a power of two, of the bitmap that tells which documents are in families.
 ID_BITS = 26
 # Make the two halves of a set's digest independent.
@@ -65,9 +68,9 @@ def _sets(column: pa.Array, shingle_words: int, hasher: WordHasher) -> Iterator[
 
 
 def rarest(own: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a sorted set, as many as hold one of every linked set's.
+    """The rarest members of a set, as many as hold one of every set that shares ``percent`` of them.
 
-    ``counts`` says how common shingles are, by the leading bits of their hash.
+    ``counts`` says how common members are, by their leading bits.
     """
     keep = len(own) + (-percent * len(own)) // 100 + 1
     return own[np.argsort(counts[_places(own, len(counts))], kind="stable")[:keep]]
@@ -94,30 +97,47 @@ def document_digests(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, low long, high long")
 
 
-def shingle_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = COUNT_BITS) -> np.ndarray:
-    """How common shingles are, by the leading bits of their hash: an array of fixed size."""
+@cache
+def _range_starts(percent: int) -> list[int]:
+    """Where ranges of set sizes begin. Sets link with those of their own range and the ones beside it only."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, math.ceil(SIZE_RANGE * starts[-1]), -(-100 * starts[-1] // percent)))
+    return starts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = WordHasher(), np.zeros(1 << bits, dtype=np.int64)
-        for batch in batches:
-            for own in _sets(batch.column(0), shingle_words, hasher):
-                np.add.at(counts, _places(own, len(counts)), 1)
-        filled = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(counts[filled])], names=["place", "n"])
 
-    found = docs.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << bits, dtype=np.int64)
-    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
-    return counts
+@cache
+def _part_bounds(parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of the hash range begin, and a salt for each."""
+    begins = np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64)
+    return begins, mixed(np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32))
+
+
+def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set, at least one of them in common with every other set that it links with."""
+    starts, keys = _range_starts(percent), [np.empty(0, dtype=np.uint64)]
+    above = bisect_right(starts, len(own))
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mixed(own ^ SECOND), dtype=np.uint64)))
+    # Larger sets that it may link with are in the next range, so it takes part there too.
+    for end in starts[above : above + 1 + (100 * len(own) >= percent * starts[above])]:
+        differ = 2 * (end - 1) * (100 - percent) // (100 + percent)
+        if not differ:
+            continue
+        parts = differ + 1 + math.ceil(differ / 4)
+        begins, salts = _part_bounds(parts)
+        bounds = np.append(np.searchsorted(own, begins), len(own))
+        content, sizes = sums[bounds[1:]] - sums[bounds[:-1]], np.minimum(np.diff(bounds), 255).astype(np.uint64)
+        found = (mixed(content ^ salts) >> np.uint64(8)) | (sizes << np.uint64(56))
+        keys.append(rarest(found, PART_COUNTS, 100 * (parts - differ) // parts))
+    return np.concatenate(keys)
 
 
 def candidate_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """A row of ``key``, ``low`` (the set's digest) and ``size`` for each of the rarest shingles of every set.
+    """A row of ``key``, ``low`` (the set's digest) and ``size`` for each of the keys of every set.
 
     A task passes each distinct set on once, so large groups of copies shrink
     before the shuffle.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, shingle_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(), set()
@@ -133,7 +153,7 @@ def candidate_keys(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                 low = _digest(own, FIRST)
                 if len(own) and low not in seen:
                     seen.add(low)
-                    keys.append(rarest(own, counts.value, percent))
+                    keys.append(part_keys(own, percent))
                     lows.append(low)
                     sizes.append(len(own))
                     if len(keys) >= OUTPUT_SETS:

@@ -142,3 +142,23 @@ def test_many_families_give_the_same_groups_and_move_few_other_texts(spark, monk
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     monkeypatch.setattr(jaccard, "is_small", lambda df: False)
     assert {(r.doc_id, r.component_id) for r in jaccard.similar_groups(docs).collect()} == {(k, k - k % 3) for k in range(30)}
+
+
+def test_linked_sets_have_a_key_in_common():
+    pick = np.random.default_rng(6)
+    for size in (10, 11, 13, 19, 20, 57, 400, 3000):
+        for _ in range(50):
+            own = np.unique(pick.integers(0, 1 << 64, size, dtype=np.uint64))
+            most = size * 10 // 190
+            other = np.sort(np.concatenate((pick.permutation(own)[most:], pick.integers(0, 1 << 64, most, dtype=np.uint64))))
+            shorter = np.sort(pick.permutation(own)[: -(-9 * size // 10)])
+            for linked in (shorter, other) if most else (shorter,):
+                assert np.intersect1d(jaccard.part_keys(own, 90), jaccard.part_keys(linked, 90)).size
+
+
+def test_passages_in_common_do_not_chain_texts(spark):
+    """Each made-up text shares a passage with the one before it, which no other text has."""
+    passages = [" ".join(f"p{k}x{j}" for j in range(12)) for k in range(301)]
+    texts = [(k, f"{passages[k]} {' '.join(f'w{k}x{j}' for j in range(90))} {passages[k + 1]}") for k in range(300)]
+    keys = jaccard.candidate_keys(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert keys.groupBy("key").agg(F.count_distinct("low").alias("n")).where("n > 1").count() == 0
