@@ -76,13 +76,16 @@ def bad_cell_store(output_dir: str) -> MergedStore:
 
 
 def _add_changes(store: MergedStore, rows: DataFrame) -> int:
-    """Merge the rows that the store does not hold as they are, and return their number."""
-    spark, run = rows.sparkSession, store.manifest(rows.sparkSession)[0] + 1
+    """Merge the rows that the store does not hold as they are, and return their number. The rows have each key once."""
+    spark, (last, folders) = rows.sparkSession, store.manifest(rows.sparkSession)
     names = [name for name in store.schema.names if name != "run"]
-    changed = materialize(rows.select(*names).subtract(store.read(spark).select(*names)))
+    changed = rows.select(*names)
+    if folders:
+        changed = changed.subtract(store.read(spark).select(*names))
+    changed = materialize(changed)
     number = changed.count()
     if number:
-        store.merge(changed.withColumn("run", F.lit(run).cast("long")), run)
+        store.merge(changed.withColumn("run", F.lit(last + 1).cast("long")), last + 1, unique=True)
     return number
 
 

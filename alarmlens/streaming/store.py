@@ -13,6 +13,7 @@ place for readers that still use them; :meth:`MergedStore.unlisted` names them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -64,16 +65,21 @@ class MergedStore:
         """The latest row of every key, on the given days only if any are given."""
         wanted = None if days is None else set(days)
         folders = [f for f in self.manifest(spark, before)[1] if wanted is None or f.day in wanted]
-        changed = {f.day for f in folders if f.kind == CHANGES}
-        # Days without changes are in order as they are.
-        quiet = [f for f in folders if f.day not in changed]
-        return self._open(spark, quiet).unionByName(self.latest(self._open(spark, [f for f in folders if f.day in changed])))
-
-    def merge(self, rows: DataFrame, merge: int, most_changes: int = MOST_CHANGES) -> None:
-        """Merge rows into the table as merge number ``merge``; numbers rise by one."""
+        parts = Counter(f.day for f in folders)
+        # Every folder has each key once, so days with a single one are in order as they are.
+        quiet = [f for f in folders if parts[f.day] == 1]
+        changed = [f for f in folders if parts[f.day] > 1]
+        rows = self._open(spark, quiet)
+        return rows.unionByName(self.latest(self._open(spark, changed))) if changed else rows
+
+    def merge(self, rows: DataFrame, merge: int, most_changes: int = MOST_CHANGES, unique: bool = False) -> None:
+        """Merge rows into the table as merge number ``merge``; numbers rise by one.
+
+        With ``unique``, the rows have each key once already.
+        """
         spark = rows.sparkSession
         _, folders = self.manifest(spark, merge)
-        self._write(self.latest(rows), CHANGES, merge)
+        self._write(rows.select(*self.schema.names) if unique else self.latest(rows), CHANGES, merge)
         folders = folders + self._written(spark, CHANGES, merge)
         if len({f.written for f in folders if f.kind == CHANGES}) > most_changes:
             touched = {f.day for f in folders if f.kind == CHANGES}

@@ -68,3 +68,15 @@ def test_delta_stream_finds_anchors_of_past_days(spark, scratch_dir):
     delta.delta_batch(spark.createDataFrame(rows, schema), 0, f"{scratch_dir}/whole")
     fired = [sorted((r.trigger_seq, r.alarm_count) for r in spark.read.parquet(f"{scratch_dir}/{name}/firings").collect()) for name in ("split", "whole")]
     assert fired == [[(2, 2), (4, 3)]] * 2
+
+
+def test_days_merged_once_are_read_as_they_are(spark, scratch_dir):
+    store, first = MergedStore(f"{scratch_dir}/store", SCHEMA, ("k", "at"), ("n",), "at"), dt.datetime(2019, 2, 1)
+    rows = [(f"k{k}", first + dt.timedelta(days=k % 2), k, 0) for k in range(6)]
+    store.merge(spark.createDataFrame(rows, SCHEMA), 0, unique=True)
+    whole = store.read(spark)
+    assert "Exchange" not in whole._jdf.queryExecution().toString()
+    assert sorted(map(tuple, whole.collect())) == rows
+    changed = ("k0", first, 9, 1)
+    store.merge(spark.createDataFrame([changed], SCHEMA), 1)
+    assert sorted(map(tuple, store.read(spark).collect())) == [changed, *rows[1:]]
