@@ -6,11 +6,12 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from alarmlens.operators.lateness import fill_event_time, window_firings, with_status
-from alarmlens.operators.watermarks import running_kth_largest, top_n_state, top_n_watermark, watermarks
+from alarmlens.operators.watermarks import _top_n_batches, running_kth_largest, top_n_state, top_n_watermark, watermarks
 from tests.models import bounded_model, firings_model, last_n_model, statuses_model, top_n_model
 
 EPOCH = dt.datetime(2019, 2, 1)
@@ -162,3 +163,31 @@ def test_fill_event_time(spark):
     assert got == {2: (100, False), 4: (100, True), 5: (50, False), 6: (100, True), 7: (50, True),
                    8: (300, False), 9: (300, True)}
     assert sorted(r["arrival_seq"] for r in quarantine.collect()) == [1, 3]
+
+
+def test_top_n_gives_each_batch_back_before_it_reads_the_next():
+    rng = np.random.default_rng(5)
+    schema = pa.schema({"route": pa.string(), "_t": pa.int64(), "_k": pa.int32(), "_first": pa.int64()})
+    rows = [{"route": str(rng.choice(["a", "b"])), "_t": int(rng.integers(0, 500))} for _ in range(90)]
+    size, first, top = {"a": 3, "b": 2}, {"a": 40, "b": 10}, {"a": {90, 70}, "b": {80, 60}}
+    carries = [{"route": r, "_k": size[r], "_first": first[r], "_t": t} for r in "ab" for t in top[r]]
+    read, found = 0, []
+
+    def batches():
+        nonlocal read
+        for batch in pa.Table.from_pylist(carries + rows, schema).to_batches(max_chunksize=7):
+            read += 1
+            yield batch
+
+    for given, batch in enumerate(_top_n_batches(["route"], ["route", "_t"])(batches()), start=1):
+        assert read == given
+        found += [tuple(row.values()) for row in batch.to_pylist()]
+    expected, last = [], {"a": 40, "b": 60}
+    for row in rows:
+        route = row["route"]
+        top[route].add(row["_t"])
+        largest = sorted(top[route], reverse=True)[: size[route]]
+        now = max(first[route], largest[-1]) if len(largest) == size[route] else first[route]
+        expected.append((route, row["_t"], now, last[route]))
+        last[route] = now
+    assert found == expected
