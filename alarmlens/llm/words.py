@@ -14,8 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text whose words are found together.
-SLICE_BYTES = 1 << 20
+# Bytes of text whose words are found together. The work arrays take up to about
+# 60 bytes for each, in every Python worker.
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

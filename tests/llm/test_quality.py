@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from alarmlens.llm import quality
+from alarmlens.llm.words import WordHasher, word_slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -62,3 +66,14 @@ def test_clean_texts_of_other_scripts_are_kept(spark):
     rows += [(prose(pick, "en", 300), "en") for _ in range(9)] + [(junk, "ru")]
     docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(len(rows) - 1))
+
+
+def test_words_of_long_columns_need_small_work_arrays():
+    texts = pa.array(["some words of a text " * 50] * 4000)
+    tracemalloc.start()
+    hasher = WordHasher()
+    n_words = sum(len(hasher(words)) for words in word_slices(texts))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_words == 4000 * 250
+    assert most < 30e6
